@@ -1,0 +1,60 @@
+"""The sparse matrix of doctors by diagnoses, on which the iterative models run.
+
+Its rows, the doctors, grow with the data and stay on the cluster. As in MLlib, a model's
+parameters are small vectors, here with one entry per diagnosis, that travel with each pass.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardbook.operators.joins import join_group_facts
+from wardbook.operators.ordering import number_rows
+from wardbook.workspace import checkpointed
+
+# More than any classification of diseases has, and a few megabytes per parameter vector.
+MOST_DIAGNOSES = 250_000
+
+
+class CaseMix:
+    """One row per doctor: ``doctor``, the sums of the cells' columns, and the row's ``entries``.
+
+    ``cells`` has a row per doctor and diagnosis, with its number of ``stays``. An entry is a
+    diagnosis's ``place`` in the parameter vectors, and those stays.
+    """
+
+    def __init__(self, cells: DataFrame):
+        cells = checkpointed(cells)
+        sums = [F.sum(name).alias(name) for name in cells.drop("doctor", "diagnosis").columns]
+        numbered = number_rows(cells.groupBy("diagnosis").agg(*sums), [], ["diagnosis"], "place")
+        self.diagnoses = numbered.withColumn("place", (F.col("place") - 1).cast("int"))
+        self.width = self.diagnoses.count()
+        if self.width > MOST_DIAGNOSES:
+            raise ValueError(f"{self.width} diagnoses are too many for one model; clean the labels")
+
+        self.doctors = checkpointed(
+            join_group_facts(cells, self.diagnoses.select("diagnosis", "place"), ["diagnosis"])
+            .groupBy("doctor")
+            .agg(*sums, F.sort_array(F.collect_list(F.struct("place", "stays"))).alias("entries"))
+        )
+
+    def times(self, vector: np.ndarray) -> Column:
+        """Per doctor, the sum of stays times the vector's entry over the doctor's diagnoses."""
+        values = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+        return F.aggregate(
+            "entries", F.lit(0.0), lambda total, entry: total + entry.stays * values[entry.place]
+        )
+
+    def transposed_times(self, per_doctor: Column) -> np.ndarray:
+        """Per diagnosis, the sum of stays times ``per_doctor`` over the diagnosis's doctors."""
+        entries = self.doctors.withColumn("factor", per_doctor).select("factor", F.inline("entries"))
+        return self.vector(entries.groupBy("place").agg(F.sum(F.col("stays") * F.col("factor"))))
+
+    def vector(self, values: DataFrame) -> np.ndarray:
+        """A parameter vector from ``(place, value)`` rows, at most one for each diagnosis."""
+        places, numbers = values.toArrow().columns
+        vector = np.zeros(self.width)
+        vector[places.to_numpy()] = numbers.to_numpy()
+        return vector
