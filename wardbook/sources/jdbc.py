@@ -56,10 +56,10 @@ class JdbcDatabase:
     def publish(self, stays: DataFrame, table: str) -> None:
         """Replace ``table`` by the stays. The old table serves until the new one is complete."""
         staged = self._stage(stays.to(STAY_SCHEMA), plain_name(table))
-        swap = [self._dialect.renameTable(staged, table)]
+        swap = [self._renaming(staged, table)]
         if self._exists(table):
             retired = f"{staged}_old"
-            swap = [self._dialect.renameTable(table, retired), *swap, f"DROP TABLE {retired}"]
+            swap = [self._renaming(table, retired), *swap, f"DROP TABLE {retired}"]
         self._execute(f"CREATE UNIQUE INDEX {staged}_key ON {staged} ({self._key()})", *swap)
 
     def read(self, table: str, id_cuts: Sequence[int] | None = None) -> DataFrame:
@@ -113,6 +113,11 @@ class JdbcDatabase:
             return []
         return [low + (high - low) * n // self.connections for n in range(1, self.connections)]
 
+    def _renaming(self, table: str, new_name: str) -> str:
+        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+            return f"RENAME TABLE {table} TO {new_name}"
+        return f"ALTER TABLE {table} RENAME TO {new_name}"
+
     def _key(self) -> str:
         return self._dialect.quoteIdentifier(KEY)
 
