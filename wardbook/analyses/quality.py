@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_label, month_start
+from wardbook.functions.labels import label_key
 from wardbook.functions.stays import followup_gap, net_amount, rating_in_range, stay_days
-from wardbook.operators.joins import join_group_facts, join_null_safe
-from wardbook.operators.spellings import shown_spellings, with_label_keys
+from wardbook.operators.joins import join_group_facts
+from wardbook.operators.spellings import merge_spellings, with_label_keys
 from wardbook.schema import KEY
 
 SAME_STAY_COLUMNS = ("admit_date", "discharge_date", "diagnosis", "doctor", "billing_amount")
@@ -57,20 +58,34 @@ def duplicate_stay_entries(stays: DataFrame) -> DataFrame:
 def audit_sample(stays: DataFrame, per_diagnosis: int = 20, seed: int = 0) -> DataFrame:
     """A random sample from every diagnosis, with the weights that scale it back to all stays.
 
-    The stays with the smallest hashes of ``seed`` and id are drawn, so the sample does not depend
-    on row order or partitioning. Each task shuffles only its own best few per diagnosis.
+    The stays with the smallest *lots*, hashes of ``seed`` and id, are drawn, so the sample does not
+    depend on row order or partitioning. To avoid sorting the table, a diagnosis's lots are dealt
+    into as many piles as there are draws: no drawn lot can exceed the largest of the piles' least.
     """
-    by_lot = Window.partitionBy("diagnosis").orderBy(F.xxhash64(F.lit(seed), KEY), KEY)
-    drawn = (
-        with_label_keys(stays.select(KEY, "diagnosis"), "diagnosis")
-        .withColumn("draw_no", F.row_number().over(by_lot))
-        .where(F.col("draw_no") <= per_diagnosis)
+    lot, group_stays = F.col("lot"), F.col("group_stays")
+    lots = stays.select(KEY, "diagnosis", F.xxhash64(F.lit(seed), KEY).alias("lot"))
+    piles = lots.groupBy("diagnosis", F.pmod(lot, F.lit(per_diagnosis)).alias("pile")).agg(
+        F.min(lot).alias("least_lot"), F.count("*").alias("stays")
+    )
+    diagnoses = (
+        merge_spellings(piles, "diagnosis", "pile", least_lot=F.min)
+        .groupBy(F.col("diagnosis").alias("shown"))
+        .agg(
+            F.when(F.count("*") == per_diagnosis, F.max("least_lot")).alias("highest_drawn"),
+            F.sum("stays").alias("group_stays"),
+        )
+        .withColumn("diagnosis", label_key("shown"))
     )
-    group_stays = F.col("label_rows")
-    return join_null_safe(drawn, shown_spellings(stays, "diagnosis"), ["diagnosis"]).select(
-        F.col("shown").alias("diagnosis"),
-        F.col("draw_no").cast("long"),
-        KEY,
-        group_stays.alias("group_stays"),
-        (group_stays / F.least(group_stays, F.lit(per_diagnosis))).alias("weight"),
+    return (
+        join_group_facts(with_label_keys(lots, "diagnosis"), diagnoses, ["diagnosis"])
+        .where(lot <= F.coalesce("highest_drawn", lot))
+        .withColumn("draw_no", F.row_number().over(Window.partitionBy("shown").orderBy(lot, KEY)))
+        .where(F.col("draw_no") <= per_diagnosis)
+        .select(
+            F.col("shown").alias("diagnosis"),
+            F.col("draw_no").cast("long"),
+            KEY,
+            group_stays,
+            (group_stays / F.least(group_stays, F.lit(per_diagnosis))).alias("weight"),
+        )
     )

@@ -13,14 +13,13 @@ WELL_QUOTED_LINE = rf"^(?>{FIELD})(?:,(?>{FIELD}))*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null when its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    """The texts of the line's fields; null when its quoting is broken."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(WELL_QUOTED_LINE), quoted_fields
+        line.rlike(WELL_QUOTED_LINE), F.transform(as_written, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -17,24 +17,27 @@ class MalformedDateError(ValueError):
     """An admission or discharge date cannot be read."""
 
 
+def without_missing_tokens(cells: DataFrame) -> DataFrame:
+    """Turn the missing-value tokens of the stay columns into nulls."""
+    return cells.withColumns({name: cell_text(F.col(name)) for name in STAY_COLUMNS})
+
+
 def typed_rows(cells: DataFrame) -> DataFrame:
-    """Convert the stay columns, and list each row's ``faults`` (null when it is sound).
+    """Convert the stay columns, and list each row's ``faults`` (empty when it is sound).
 
-    A fault reads ``column: problem``. Other columns pass through.
+    Missing values must be null already. A fault reads ``column: problem``. Other columns pass
+    through.
     """
     text = {name: F.col(f"{name}_text") for name in STAY_COLUMNS}
-    faults = F.concat_ws(
-        "; ",
-        *(
-            F.concat(F.lit(f"{name}: "), _problem(name, text[name], F.col(name)))
-            for name in STAY_COLUMNS
-            if name != LENIENT_DATE
-        ),
+    problems = (
+        _problem(name, text[name], F.col(name), prefix=f"{name}: ")
+        for name in STAY_COLUMNS
+        if name != LENIENT_DATE
     )
     return (
-        cells.withColumns({f"{name}_text": cell_text(F.col(name)) for name in STAY_COLUMNS})
+        cells.withColumns({f"{name}_text": F.col(name) for name in STAY_COLUMNS})
         .withColumns({name: _typed(name, text[name]) for name in STAY_COLUMNS})
-        .select(*cells.columns, F.nullif(faults, F.lit("")).alias("faults"))
+        .select(*cells.columns, F.concat_ws("; ", *problems).alias("faults"))
     )
 
 
@@ -92,10 +95,11 @@ def _typed(name: str, text: Column) -> Column:
     return parse_date(text) if name in DATES else parse_number(text, STAY_SCHEMA[name].dataType)
 
 
-def _problem(name: str, text: Column, value: Column) -> Column:
+def _problem(name: str, text: Column, value: Column, prefix: str = "") -> Column:
     if name in LABEL_LENGTHS:
-        return F.when(F.length(text) > LABEL_LENGTHS[name], "too_long")
+        return F.when(F.length(text) > LABEL_LENGTHS[name], f"{prefix}too_long")
     lost = text.isNotNull() & value.isNull()
     if name in DATES:
-        return F.when(lost, "malformed_date")
-    return F.when(lost, F.when(text.rlike(PLAIN_DECIMAL), "out_of_range").otherwise("not_a_number"))
+        return F.when(lost, f"{prefix}malformed_date")
+    too_large = F.when(text.rlike(PLAIN_DECIMAL), f"{prefix}out_of_range")
+    return F.when(lost, too_large.otherwise(f"{prefix}not_a_number"))

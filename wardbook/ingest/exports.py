@@ -7,8 +7,8 @@ header, and every file may order and spell its columns in its own way.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import cell_text
-from wardbook.functions.csv_fields import split_fields, unquote
+from wardbook.functions.csv_fields import split_fields
+from wardbook.ingest.conform import without_missing_tokens
 from wardbook.operators.joins import join_group_facts
 from wardbook.schema import STAY_COLUMNS
 
@@ -82,13 +82,9 @@ def scan_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns({name: F.when(fits, F.get("fields", F.col(name))) for name in STAY_COLUMNS})
     )
-    return fields.select(
-        "file_id",
-        "line_no",
-        *(cell_text(unquote(F.col(name))).alias(name) for name in STAY_COLUMNS),
-        (~fits).alias("malformed"),
-    )
+    cells = fields.select("file_id", "line_no", *STAY_COLUMNS, (~fits).alias("malformed"))
+    return without_missing_tokens(cells)
 
 
 def _column_name(field: Column) -> Column:
-    return F.translate(F.lower(unquote(field)), " ", "_")
+    return F.translate(F.lower(field), " ", "_")

@@ -37,8 +37,12 @@ def describe_columns(table: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def preview_rows(stays: DataFrame, rows: int = 6) -> DataFrame:
-    """The stays with the smallest ids, which does not depend on how the table is stored."""
-    return stays.orderBy(KEY).limit(rows)
+    """The stays with the smallest ids, which does not depend on how the table is stored.
+
+    The ids are found first, so the other columns are read only from the pages that hold them.
+    """
+    last_id = stays.select(KEY).orderBy(KEY).limit(rows).agg(F.max(KEY)).scalar()
+    return stays.where(F.col(KEY) <= last_id).orderBy(KEY).limit(rows)
 
 
 def _profile(name: str) -> Column:

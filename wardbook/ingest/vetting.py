@@ -82,7 +82,7 @@ def _record_faults(records: DataFrame) -> DataFrame:
         _fault("bad_line", F.format_string("line %d: broken quoting or surplus fields", "line_no")),
     ).otherwise(_fault("bad_value", F.format_string("line %d: %s", "line_no", "faults")))
     return (
-        records.where(malformed | F.isnotnull("faults"))
+        records.where(malformed | (F.col("faults") != ""))
         .groupBy("file_id")
         .agg(F.min_by(fault, F.struct(~malformed, "line_no")).alias("fault"))
     )

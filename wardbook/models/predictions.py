@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.labels import label_key
 from wardbook.functions.stays import rating_in_range, stay_days
 from wardbook.schema import LABELS
+from wardbook.workspace import checkpointed
 
 HASHED_FEATURES = 2**16
 MOST_ITERATIONS = 50
@@ -41,26 +42,24 @@ class Predictor:
 
     def fit(self, stays: DataFrame, discharged_before: date) -> PipelineModel:
         """Fit on the stays that ended before the given day. The model can be saved and loaded."""
-        features = self._named_features()
-        examples = (
-            stays.where(F.col("discharge_date") < discharged_before)
-            .withColumns({**features, "label": self.outcome().cast("double")})
-            .select(*features, "label")
-            .where(F.isnotnull("label"))
-        )
-        count = examples.count()
-        if count == 0:
-            examples = examples.unionByName(_featureless_examples(stays), allowMissingColumns=True)
         hasher = FeatureHasher(
-            inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+            inputCols=list(self._named_features()),
+            outputCol="features",
+            numFeatures=HASHED_FEATURES,
         )
+        examples = self._examples(stays.where(F.col("discharge_date") < discharged_before))
+        training = checkpointed(hasher.transform(examples).select("features", "label", "weight"))
+        taught_by = training.agg(F.sum("weight")).first()[0]
+        if not taught_by:
+            training, taught_by = hasher.transform(_featureless(examples)), 1
         regression = self.estimator(
-            regParam=self.ridge / max(count, 1),
+            weightCol="weight",
+            regParam=self.ridge / taught_by,
             standardization=False,
             maxIter=MOST_ITERATIONS,
             tol=TOLERANCE,
         )
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+        return PipelineModel([hasher, regression.fit(training)])
 
     def score(self, model: PipelineModel, stays: DataFrame) -> DataFrame:
         """Add the prediction to each stay."""
@@ -70,10 +69,24 @@ class Predictor:
     def _named_features(self) -> dict[str, Column]:
         return {f"feature_{name}": feature for name, feature in self.features().items()}
 
+    def _examples(self, stays: DataFrame) -> DataFrame:
+        """Stays with equal features as one weighted example, which leaves the best fit the same."""
+        features = self._named_features()
+        outcomes = stays.withColumns({**features, "outcome": self.outcome().cast("double")})
+        classes = ["outcome"] if self.estimator is LogisticRegression else []
+        return (
+            outcomes.where(F.isnotnull("outcome"))
+            .groupBy(*features, *classes)
+            .agg(F.avg("outcome").alias("label"), F.count("*").alias("weight"))
+        )
 
-def _featureless_examples(stays: DataFrame) -> DataFrame:
+
+def _featureless(examples: DataFrame) -> DataFrame:
     """Outcomes 0 and 1 without features, which give a constant model when there is no history."""
-    return stays.sparkSession.range(2).select(F.col("id").cast("double").alias("label"))
+    outcomes = examples.sparkSession.range(2).select(
+        F.col("id").cast("double").alias("label"), F.lit(1).alias("weight")
+    )
+    return examples.limit(0).unionByName(outcomes, allowMissingColumns=True)
 
 
 def _labels() -> dict[str, Column]:
@@ -85,10 +98,6 @@ def _length_band() -> Column:
     return F.when(stay_days() >= 0, F.floor(F.log1p(stay_days()) * 4).cast("string"))
 
 
-def _known_at_admission() -> dict[str, Column]:
-    return {**_labels(), "month": F.month("admit_date").cast("string")}
-
-
 def _known_before_billing() -> dict[str, Column]:
     return {
         **_labels(),
@@ -117,7 +126,7 @@ def _from_log_scale() -> Column:
 
 LENGTH_OF_STAY = Predictor(
     column="predicted_days",
-    features=_known_at_admission,
+    features=_labels,
     outcome=lambda: F.when(stay_days() >= 0, F.log1p(stay_days())),
     estimator=LinearRegression,
     prediction=_from_log_scale,

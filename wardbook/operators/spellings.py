@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.labels import label_key
+from wardbook.operators.joins import join_null_safe
 from wardbook.workspace import checkpointed
 
 
@@ -68,8 +69,9 @@ def with_shown_labels(report: DataFrame, source: DataFrame, *labels: str) -> Dat
     """Replace the label keys of an aggregated report by their shown spellings in ``source``."""
     columns = report.columns
     for label in labels:
+        # A plain join would push a not-null test on the key down to every row of the source.
         report = (
-            report.join(shown_spellings(source, label), label, "left")
+            join_null_safe(report, shown_spellings(source, label), [label], "left")
             .withColumn(label, F.col("shown"))
             .select(columns)
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.ingest.conform import typed_rows
+from wardbook.ingest.conform import typed_rows, without_missing_tokens
 from wardbook.ingest.vetting import vet_exports
 from wardbook.operators.joins import broadcast_if_small, join_group_facts
 from wardbook.plans.append import APPEND_LOG
@@ -52,8 +52,8 @@ def load_with_quarantine(staged: DataFrame, database: Database) -> DataFrame:
     Every row goes to exactly one of the two. Quarantined rows keep their raw cells and gain
     ``reasons``. Of the sound rows that share a patient id, the first entered is loaded.
     """
-    rows = materialized(typed_rows(staged))
-    sound = F.isnull("faults") & F.isnotnull(KEY)
+    rows = materialized(typed_rows(without_missing_tokens(staged)))
+    sound = (F.col("faults") == "") & F.isnotnull(KEY)
     repeated_ids = (
         rows.where(sound)
         .groupBy(KEY)
@@ -63,7 +63,8 @@ def load_with_quarantine(staged: DataFrame, database: Database) -> DataFrame:
     candidates = join_group_facts(rows.where(sound), repeated_ids, [KEY], how="left")
     is_first = F.col("row_id") == F.coalesce("first_row", "row_id")
 
-    faulty = rows.where(~sound).select("row_id", F.coalesce("faults", F.lit(f"{KEY}: missing")))
+    reason = F.when(F.col("faults") == "", f"{KEY}: missing").otherwise(F.col("faults"))
+    faulty = rows.where(~sound).select("row_id", reason)
     repeats = candidates.where(~is_first).select(
         "row_id", F.format_string(f"{KEY}: repeats row %d", "first_row")
     )

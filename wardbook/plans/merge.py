@@ -1,8 +1,11 @@
 """Bringing the change feed into stored tables: the current stays, and all their versions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.dates import zoneless
 from wardbook.operators.changes import CHANGE_ORDER, is_void
 from wardbook.operators.joins import broadcast_if_small
 from wardbook.operators.ordering import number_rows
@@ -52,6 +55,13 @@ def stay_versions(stays: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def stays_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The stays as they stood at a moment, so that any report of that day can be run again."""
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= zoneless(moment))
+    lasting = F.isnull("valid_to") | (F.col("valid_to") > zoneless(moment))
+    return history.where(begun & lasting & ~is_void()).select(*STAY_COLUMNS)
+
+
 def publish_history(stays: DataFrame, changes: DataFrame, database: Database) -> DataFrame:
     """Replace ``stay_history`` by :func:`stay_versions`, and return it."""
     with database.next_release() as draft:

@@ -1,14 +1,16 @@
 """The jobs as queries over a data folder. Each run publishes to a scratch database of its own."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.analyses.highlights import highlights
 from wardbook.functions.stays import FOLLOWUP_DUE_DAYS
 from wardbook.ingest.profile import describe_columns
 from wardbook.plans import ad_hoc, append, bed_flow, dashboard, end_to_end, load, merge
 from wardbook.schema import STAYS_TABLE
+from wardbook.sources.csv_folder import write_csv_folder
 from wardbook.sources.database import Database
 from wardbook.sources.inputs import (
     read_changes,
@@ -18,6 +20,7 @@ from wardbook.sources.inputs import (
     read_stays,
 )
 from wardbook.sources.jdbc import JdbcDatabase
+from wardbook.workspace import scratch_folder
 
 SCAN_FOLLOWUPS_OF_2023 = {
     "first_day": date(2023, 1, 1),
@@ -68,6 +71,11 @@ def stay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.publish_history(stays, changes, Database.scratch(spark, "history"))
 
 
+def stays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as it stood at the start of May 2025, taken from the stored history."""
+    return merge.stays_as_of(stay_history(spark, data_dir), datetime(2025, 5, 1))
+
+
 def bed_flow_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly bed counts, then correct them by the change feed."""
     stays, changes = read_stays(spark, data_dir), read_changes(spark, data_dir)
@@ -80,6 +88,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(read_stays(spark, data_dir), database)
 
 
+def dashboard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard, and pick out the highest and lowest entry of each panel."""
+    database = Database.scratch(spark, "highlights")
+    dashboard.refresh_dashboard(read_stays(spark, data_dir), database)
+    return highlights(database.current().read)
+
+
 def bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of admissions and discharges per month and bed type, and read it back."""
     return dashboard.rebuild_bed_table(read_stays(spark, data_dir), Database.scratch(spark, "beds"))
@@ -121,11 +136,19 @@ def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stays to the session's relational database, and read them back from it."""
-    stays, target = read_stays(spark, data_dir), JdbcDatabase.from_settings(spark)
+    stays = read_stays(spark, data_dir)
+    target = JdbcDatabase.from_settings(spark) or JdbcDatabase.embedded(spark)
     target.publish(stays, STAYS_TABLE)
     return target.read(STAYS_TABLE, target.even_cuts(stays))
 
 
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the stays as a folder of CSV files, and load that folder into a new table."""
+    folder = scratch_folder(spark, "csv_export")
+    write_csv_folder(read_stays(spark, data_dir), folder)
+    return load.load_csv_folder(folder, Database.scratch(spark, "csv_import"))
+
+
 def _copy_of_stays(spark: SparkSession, data_dir: str, purpose: str) -> Database:
     database = Database.scratch(spark, purpose)
     load.store_stays(read_stays(spark, data_dir), database)

@@ -56,7 +56,10 @@ def number_lines(text: DataFrame, files_before: int = 0) -> DataFrame:
 
 
 def write_csv_folder(stays: DataFrame, folder: str) -> None:
-    """Export stays to a new folder, as CSV files that load back into the same rows."""
+    """Export stays to a new folder, as CSV files that load back into the same rows.
+
+    The format cannot carry a label that is a missing-value token or that has a line break.
+    """
     # Floats would otherwise be written with an exponent when very large or very small.
     feedback = F.col("feedback").cast("string")
     plain_feedback = F.when(~feedback.contains("E"), feedback).when(

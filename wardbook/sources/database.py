@@ -13,6 +13,7 @@ takes one writer at a time; a job that finds its release number taken fails with
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -134,10 +135,10 @@ class Draft(Release):
 
     def _parts_without(self, table: str, files: set[str]) -> list[str]:
         """The table's parts less some files; a folder that loses one is listed file by file."""
-        folders = {file.split("/")[0] for file in files}
-        whole = [part for part in self.parts[table] if part.split("/")[0] not in folders]
+        folders = {_folder(file) for file in files}
+        whole = [part for part in self.parts[table] if _folder(part) not in folders]
         stored = ("/".join(path.split("/")[-2:]) for path in self.read(table).inputFiles())
-        return whole + sorted({file for file in stored if file.split("/")[0] in folders} - files)
+        return whole + sorted({file for file in stored if _folder(file) in folders} - files)
 
 
 class Database:
@@ -177,6 +178,25 @@ class Database:
         for table in previous.parts.keys() - draft.parts.keys():
             catalog.forget_table(self.spark, f"{self.name}.{table}")
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has grown many parts, ordered by its first column, the key.
+
+        Each file then holds a narrow range of keys, so later upserts touch few files.
+        """
+        with self.next_release() as draft:
+            rows = draft.read(table)
+            draft.replace(table, rows.orderBy(rows[0]))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only earlier releases or stopped jobs used, for a retention policy."""
+        release = self.current()
+        used = {f"{table}/{_folder(p)}" for table, parts in release.parts.items() for p in parts}
+        return [
+            f"{self.folder}/{name}"
+            for name in TextFolder(self.spark, self.folder).names("[a-z]*/[0-9]*-*")
+            if name not in used and int(re.search(r"/(\d+)-", name)[1]) <= release.number
+        ]
+
     def register(self) -> None:
         """Name the latest release's tables in the catalog, as a new session may need to."""
         self._register(self.current())
@@ -189,3 +209,8 @@ class Database:
                 name = f"{self.name}.{table}"
                 catalog.point_table(self.spark, name, release.schema(table), location)
                 self._registered[table] = location
+
+
+def _folder(part: str) -> str:
+    """A part is a folder, or one file of a folder."""
+    return part.split("/")[0]

@@ -25,6 +25,12 @@ class TextFolder:
         """Whether the folder is there."""
         return self._files.exists(self._folder)
 
+    def names(self, pattern: str) -> list[str]:
+        """The paths that match the pattern, relative to the folder."""
+        matches = self._files.globStatus(self._path(pattern)) or []
+        prefix = f"{self.address}/"
+        return [match.getPath().toString().removeprefix(prefix) for match in matches]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file whose name sorts last, if any matches."""
         matches = self._files.globStatus(self._path(pattern))

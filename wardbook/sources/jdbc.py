@@ -34,18 +34,19 @@ class JdbcDatabase:
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "JdbcDatabase":
-        """The database named by ``spark.wardbook.jdbc.url``, ``.user``, ``.password`` and so on.
-
-        A local session without those gets an embedded Derby database that only it can see.
-        """
+    def from_settings(cls, spark: SparkSession) -> "JdbcDatabase | None":
+        """The database named by ``spark.wardbook.jdbc.url``, ``.user`` and so on, if any is."""
         properties = {
             name.removeprefix(SETTINGS): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS)
         }
-        if url := properties.pop("url", None):
-            return cls(spark, url, properties)
+        url = properties.pop("url", None)
+        return cls(spark, url, properties) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "JdbcDatabase":
+        """A Derby database inside a local session's process, for trying things without a server."""
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {SETTINGS}url to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
