@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests import awkward
 from tests.support import write_data_folder
 from wardbook.operators import joins, ordering, turns
 from wardbook.sources.database import Database
+from wardbook.sources.files import TextFolder
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +42,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """A supplied data folder that is large enough to judge estimates and models."""
+    """A supplied data folder that is large enough to assess estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +58,12 @@ def empty_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Each of the small data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """An empty database."""
@@ -63,13 +71,48 @@ def database(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
+def settings(spark):
+    """A function that changes a session setting for the length of the test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_huge(settings, monkeypatch):
     """Lower every size limit so far that a few rows take the paths meant for very large inputs."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
     monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "PROBE_HITS", 3)
     monkeypatch.setattr(ordering, "LARGE_GROUP_ROWS", 3)
     monkeypatch.setattr(turns, "QUEUE_HEAD_CLAIMS", 5)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_size(request):
+    """Run the test with the usual size limits, and again as if its rows were very many."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A context in which a job must die at the worst moment: all written, nothing published."""
+
+    def die(*arguments):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(TextFolder, "add", die)
+            yield
+
+    return context

@@ -38,8 +38,13 @@ def stay(patient_id: int | None, **values) -> dict:
 def change(change_id: int, change_type: str, at: str, patient_id: int, **values) -> dict:
     """A change that arrived at once, unless ``values`` has another ``received_at``."""
     moment = datetime.fromisoformat(at)
-    times = {"changed_at": moment, "received_at": moment}
-    return {"change_id": change_id, "change_type": change_type, **times, **stay(patient_id, **values)}
+    return {
+        "change_id": change_id,
+        "change_type": change_type,
+        "changed_at": moment,
+        "received_at": moment,
+        **stay(patient_id, **values),
+    }
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -59,6 +64,19 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
+    """Write text files, given their lines by file name."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def shown(label: str) -> str:
+    """A DuckDB select item that gives a label column in its shown spelling."""
+    return f"min({label}) OVER (PARTITION BY strip_accents(lower({label}))) AS {label}"
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:

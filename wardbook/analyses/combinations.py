@@ -17,7 +17,8 @@ def dashboard_filter_cube(stays: DataFrame) -> DataFrame:
     """
     labels = ["diagnosis", "bed_occupancy", "test"]
     measures = ["billed_total", "insured_total", "days_total", "days_count"]
-    finest = merge_crossed_spellings(summarize(stays, ["Years", *labels], measures), labels, "Years")
+    cells = summarize(stays, ["Years", *labels], measures)
+    finest = merge_crossed_spellings(cells, labels, "Years")
     totals = finest.cube("Years", *labels).agg(
         F.grouping_id().alias("rolled_up"),
         F.sum("stay_count").alias("patients"),
@@ -42,7 +43,8 @@ def diagnosis_test_lift(stays: DataFrame) -> DataFrame:
     return (
         fill_grid(diagnoses, tests)
         .join(observed, labels, "left")
-        .select(*labels, F.coalesce("count", F.lit(0)).alias("observed"), expected.alias("expected"))
+        .fillna({"count": 0})
+        .select(*labels, F.col("count").alias("observed"), expected.alias("expected"))
         .withColumn("lift", F.col("observed") / F.col("expected"))
     )
 

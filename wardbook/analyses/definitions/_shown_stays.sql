@@ -1,5 +1,5 @@
 -- The stays with each label in its shown spelling, and the quantities that reports share.
--- Reports round a quotient exactly by cutting it one digit further with // and rounding that.
+-- A quotient is rounded exactly by cutting it one digit further with // and rounding that.
 SELECT * REPLACE (
            min(diagnosis) OVER (PARTITION BY strip_accents(lower(diagnosis))) AS diagnosis,
            min(bed_occupancy) OVER (PARTITION BY strip_accents(lower(bed_occupancy)))

@@ -47,9 +47,9 @@ def billing_quantiles(stays: DataFrame, accuracy: int = 1000) -> DataFrame:
     Each estimate is a real bill, whose rank is off by at most 1/``accuracy`` of the group.
     """
     estimates = F.percentile_approx("billing_amount", list(BILL_QUANTILES.values()), accuracy)
-    groups = stays.groupBy(year_of("admit_date").alias("Years"), label_key("diagnosis").alias("key"))
     return (
-        groups.agg(
+        stays.groupBy(year_of("admit_date").alias("Years"), label_key("diagnosis").alias("key"))
+        .agg(
             F.min("diagnosis").alias("spelling"),
             F.count("billing_amount").alias("bills"),
             estimates.cast("array<long>").alias("estimates"),

@@ -49,7 +49,8 @@ class CaseMix:
 
     def transposed_times(self, per_doctor: Column) -> np.ndarray:
         """Per diagnosis, the sum of stays times ``per_doctor`` over the diagnosis's doctors."""
-        entries = self.doctors.withColumn("factor", per_doctor).select("factor", F.inline("entries"))
+        doctors = self.doctors.withColumn("factor", per_doctor)
+        entries = doctors.select("factor", F.inline("entries"))
         return self.vector(entries.groupBy("place").agg(F.sum(F.col("stays") * F.col("factor"))))
 
     def vector(self, values: DataFrame) -> np.ndarray:

@@ -40,10 +40,8 @@ MODEL_ERROR = 0.1
 
 def forecast_admissions(stays: DataFrame, origin: date, days: int = 84) -> DataFrame:
     """Daily admissions per bed type from ``origin`` on, beside the actual ones where known."""
-    cells = stays.groupBy("bed_occupancy", "admit_date").count()
-    counts = checkpointed(
-        merge_spellings(cells, "bed_occupancy", "admit_date").dropna().toDF("series", "day", "count")
-    )
+    cells = stays.groupBy("bed_occupancy", "admit_date").count().toDF("series", "day", "count")
+    counts = checkpointed(merge_spellings(cells, "series", "day").dropna())
     bed_types = counts.where(F.col("day") < origin).select("series").distinct()
     forecasts = forecast_days(counts, bed_types, origin, days)
     return forecasts.toDF("bed_occupancy", "forecast_date", "actual_admissions", "forecast")

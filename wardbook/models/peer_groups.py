@@ -27,8 +27,10 @@ def doctor_peer_groups(stays: DataFrame, groups: int = 12, least_stays: int = 20
     each profile is a group.
     """
     labels = ["doctor", "diagnosis"]
-    mix = CaseMix(merge_crossed_spellings(stays.groupBy(*labels).agg(F.count("*").alias("stays")), labels).dropna())
-    doctors = mix.doctors.where(F.col("stays") >= least_stays).withColumnRenamed("stays", "patients")
+    cells = stays.groupBy(*labels).agg(F.count("*").alias("stays"))
+    mix = CaseMix(merge_crossed_spellings(cells, labels).dropna())
+    busy = mix.doctors.where(F.col("stays") >= least_stays)
+    doctors = busy.withColumnRenamed("stays", "patients")
 
     by_lot = _profiles(doctors).distinct().orderBy(F.xxhash64("places", "shares"))
     candidates = _dense(by_lot.limit(groups * SEED_CANDIDATES_PER_GROUP), mix.width)
@@ -90,8 +92,9 @@ def _nearest_centre(mix: CaseMix, doctors: DataFrame, centres: np.ndarray) -> Da
 def _group_means(members: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """The mean profile of each group, or zeros for an empty one."""
     units = F.rint(F.col("stays") / F.col("patients") / SHARE_UNIT).cast("long")
-    sums = members.select("peer_group", "patients", F.inline("entries")).groupBy("peer_group", "place")
-    group, place, total = (column.to_numpy() for column in sums.agg(F.sum(units)).toArrow().columns)
+    entries = members.select("peer_group", "patients", F.inline("entries"))
+    sums = entries.groupBy("peer_group", "place").agg(F.sum(units))
+    group, place, total = (column.to_numpy() for column in sums.toArrow().columns)
     means = np.zeros(shape)
     means[group, place] = total
     # A profile sums to 1, so a group's total is its size.

@@ -1,4 +1,4 @@
-"""The models as queries over a data folder, each judged on stays that it did not learn from."""
+"""The models as queries over a data folder, each tried on stays that it did not learn from."""
 
 from datetime import date
 

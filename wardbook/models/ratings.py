@@ -36,12 +36,13 @@ def doctor_rating_effects(stays: DataFrame, ridge: float = 10.0) -> DataFrame:
 
     excess, damped_stays = F.col("stars") - F.col("stays") * mean, F.col("stays") + ridge
     diagonal = mix.vector(mix.diagnoses.select("place", damped_stays))
-    diagnosis_effects = _conjugate_gradients(
-        lambda effects: diagonal * effects - mix.transposed_times(mix.times(effects) / damped_stays),
-        mix.vector(mix.diagnoses.select("place", excess))
-        - mix.transposed_times(excess / damped_stays),
-        diagonal,
-    )
+    target = mix.vector(mix.diagnoses.select("place", excess))
+    target -= mix.transposed_times(excess / damped_stays)
+
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        return diagonal * effects - mix.transposed_times(mix.times(effects) / damped_stays)
+
+    diagnosis_effects = _conjugate_gradients(multiply, target, diagonal)
     return mix.doctors.select(
         "doctor",
         F.col("stays").alias("ratings"),

@@ -6,7 +6,8 @@
 -- The exact quotient in units of 1/scale, with halves going away from zero.
 CREATE OR REPLACE TEMPORARY FUNCTION exact_ratio(n DECIMAL(28, 0), d DECIMAL(28, 0), scale INT)
 RETURNS DOUBLE
-RETURN bigint(sign(n) * sign(d)) * ((2 * scale * abs(n) + abs(d)) DIV nullif(2 * abs(d), 0)) / scale;
+RETURN bigint(sign(n) * sign(d))
+       * ((2 * scale * abs(n) + abs(d)) DIV nullif(2 * abs(d), 0)) / scale;
 
 DROP TABLE IF EXISTS month_totals;
 CREATE TABLE month_totals USING parquet AS

@@ -37,16 +37,17 @@ def number_lines(text: DataFrame, files_before: int = 0) -> DataFrame:
     the lines of earlier blocks. Only the per-block counts are shuffled.
     """
     text = materialized(text.withColumn("place", F.monotonically_increasing_id()))
-    block = ["file_name", "block_start"]
+    block = ["file_url", "block_start"]
     blocks = text.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    in_file = Window.partitionBy("file_name").orderBy("block_start")
-    blocks = blocks.withColumns(
-        {
-            "shift": F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1,
-            "opens_file": (F.row_number().over(in_file) == 1).cast("int"),
-        }
+    in_file = Window.partitionBy("file_url").orderBy("block_start")
+    encoded_name = F.replace(F.substring_index("file_url", "/", -1), F.lit("+"), F.lit("%2B"))
+    blocks = blocks.select(
+        *block,
+        F.url_decode(encoded_name).alias("file_name"),
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
+        (F.row_number().over(in_file) == 1).cast("int").alias("opens_file"),
     )
-    blocks = running_totals(blocks, [], block, {"file_no": "opens_file"})
+    blocks = running_totals(blocks, [], ["file_name", *block], {"file_no": "opens_file"})
     return join_group_facts(text, blocks, block).select(
         (F.col("file_no") + files_before).alias("file_id"),
         "file_name",
@@ -76,7 +77,7 @@ def write_csv_folder(stays: DataFrame, folder: str) -> None:
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_url"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
