@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_data_folder
-from wardbook.operators import joins, ordering, turns
+from tests.support import tiny_size_limits, write_data_folder
 from wardbook.sources.database import Database
-from wardbook.sources.files import TextFolder
+from wardbook.sources.files import Folder
+
+# Tests run a great many tiny jobs, for which the JVM's optimising compiler never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +24,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -85,14 +90,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_huge(settings, monkeypatch):
-    """Lower every size limit so far that a few rows take the paths meant for very large inputs."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "PROBE_HITS", 3)
-    monkeypatch.setattr(ordering, "LARGE_GROUP_ROWS", 3)
-    monkeypatch.setattr(turns, "QUEUE_HEAD_CLAIMS", 5)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_huge(spark):
+    """Run the test with :func:`tiny_size_limits`."""
+    with tiny_size_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -112,7 +113,7 @@ def stop_before_publishing(monkeypatch):
     @contextmanager
     def context():
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(TextFolder, "add", die)
+            patch.setattr(Folder, "add", die)
             yield
 
     return context

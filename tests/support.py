@@ -1,18 +1,21 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook import schema
 from wardbook.definitions import definitions
+from wardbook.operators import joins, ordering, turns
 
 SCHEMAS = {
     "stays": schema.STAY_SCHEMA,
@@ -25,6 +28,23 @@ SCHEMAS = {
 HEADER = ",".join(schema.STAY_COLUMNS)
 
 
+@contextmanager
+def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit so far that a few rows take the paths meant for very large inputs."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_ROWS", 2)
+        patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(joins, "PROBE_HITS", 3)
+        patch.setattr(ordering, "LARGE_GROUP_ROWS", 3)
+        patch.setattr(turns, "QUEUE_HEAD_CLAIMS", 5)
+        spark.conf.set(coalescing, False)
+        try:
+            yield
+        finally:
+            spark.conf.unset(coalescing)
+
+
 def stay(patient_id: int | None, **values) -> dict:
     """A stay with the given values, dates as ISO text, and nulls elsewhere."""
     days = {
@@ -92,8 +112,7 @@ def defined_result(query: str, data_dir: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in their own order."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(rows).columns)))
 
 
 def sorted_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -103,15 +122,14 @@ def sorted_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
         exact_first = sorted(range(len(row)), key=lambda place: is_float[place])
         return [(row[place] is not None, row[place]) for place in exact_first]
 
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = _arrow(rows)
     is_float = [pa.types.is_floating(field.type) for field in table.schema]
     return sorted(tuples(table), key=order)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and values must agree, in any row order."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _arrow(actual), _arrow(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
@@ -119,6 +137,10 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
 
 
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)

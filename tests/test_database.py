@@ -75,11 +75,25 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, database):
     publish(database, "one", spark.range(3, 6))
     with database.next_release() as draft:
         draft.append("one", spark.range(3))
-        assert database.obsolete_folders() == []
+        assert database.obsolete_paths() == []
     database.compact("one")
     assert ids(database.read("one")) == list(range(6))
     assert len(database.current().parts["one"]) == 1
-    assert [Path(urlparse(old).path).is_dir() for old in database.obsolete_folders()] == [True] * 2
+    obsolete = [Path(urlparse(old).path) for old in database.obsolete_paths()]
+    assert [path.parent.name for path in obsolete] == ["one", "one", "_releases", "_releases"]
+    assert all(path.exists() for path in obsolete)
+
+
+def test_many_appends_merge_their_small_folders_and_spare_the_large(spark, database, monkeypatch):
+    monkeypatch.setattr("wardbook.sources.database.MOST_FOLDERS", 4)
+    publish(database, "one", spark.range(8, 10_000))
+    (large,) = database.current().parts["one"]
+    for number in range(8):
+        with database.next_release() as draft:
+            assert ids(draft.append("one", spark.range(number, number + 1))) == [number]
+    parts = database.current().parts["one"]
+    assert large in parts and len(parts) <= 4
+    assert ids(database.read("one")) == list(range(10_000))
 
 
 def test_the_catalog_follows_new_columns_and_dropped_tables(spark, database):

@@ -24,7 +24,7 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", sorted(PANELS.keys() - {"top_rated_doctors"}))
+@pytest.mark.parametrize("name", sorted(set(PANELS) - {"top_rated_doctors"}))
 def test_a_panel_reads_a_few_columns_once(spark, sample_dir, plan_of, name):
     plan = plan_of(getattr(panels, name)(read_stays(spark, sample_dir)))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -32,6 +32,11 @@ def test_a_panel_reads_a_few_columns_once(spark, sample_dir, plan_of, name):
     assert not re.search("Python|Join|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", PANELS)
+def test_no_panel_sorts_in_order_to_aggregate(spark, sample_dir, plan_of, name):
+    assert "SortAggregate" not in plan_of(getattr(panels, name)(read_stays(spark, sample_dir)))
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     def pushed(name):
         return str(re.findall(r"PushedFilters: .*", plan_of(QUERIES[name](spark, sample_dir))))

@@ -60,7 +60,7 @@ def test_highlights_are_each_panels_extremes(published):
         entries = sorted((" / ".join(map(str, row[1:])), row[0]) for row in rows if None not in row)
         highest, lowest = (pick(entries, key=lambda entry: entry[1]) for pick in (max, min))
         expected.append((panel, figure, *highest, *lowest))
-    assert HEADLINES.keys() == dashboard.PANELS.keys()
+    assert HEADLINES.keys() == set(dashboard.PANELS)
     assert sorted_tuples(highlights(published.read)) == sorted(expected)
 
 

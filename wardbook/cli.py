@@ -135,9 +135,9 @@ def export_jdbc(database: Database, given: Namespace) -> None:
 
 
 def compact(database: Database, given: Namespace) -> None:
-    """Rewrite a table in key order, and print the folders that are no longer needed."""
+    """Rewrite a table in key order, and print the paths that are no longer needed."""
     database.compact(given.table)
-    print(*database.obsolete_folders(), sep="\n")
+    print(*database.obsolete_paths(), sep="\n")
 
 
 def query(database: Database, given: Namespace) -> DataFrame:

@@ -48,8 +48,8 @@ def judge_batches(rows: DataFrame, batch: str, stored: DataFrame | None = None)
 
     claims = checkpointed(_contested_claims(ids.where(has_id).drop("count"), stored))
     barred = batches.where(unsound).select("batch").union(claims.where("is_stored").select("batch"))
-    contenders = claims.join(barred.distinct(), "batch", "left_anti")
-    holders = contenders.join(refused_batches(contenders), "batch", "left_anti").select(
+    contenders = _without_batches(claims, barred.distinct())
+    holders = _without_batches(contenders, refused_batches(contenders)).select(
         "key", F.col("batch").alias("holder")
     )
     clashes = (
@@ -97,3 +97,7 @@ def _contested_claims(claims: DataFrame, stored: DataFrame | None) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     return join_group_facts(claims, contested, ["key"]).drop("holders")
+
+
+def _without_batches(claims: DataFrame, batches: DataFrame) -> DataFrame:
+    return join_group_facts(claims, batches, ["batch"], "left_anti")

@@ -36,9 +36,9 @@ def join_group_facts(
 ) -> DataFrame:
     """Give each row the facts of its group, without gathering any large group in one task.
 
-    ``facts`` has at most one row per group, and ``how`` is ``inner`` or ``left``. Null is a key
-    like any other. Few facts are broadcast. Of many, only those of the hot groups are, so that
-    their rows never move, and the other groups are joined by shuffle.
+    ``facts`` has at most one row per group, and ``how`` is ``inner``, ``left`` or ``left_anti``.
+    Null is a key like any other. Few facts are broadcast. Of many, only those of the hot groups
+    are, so that their rows never move, and the other groups are joined by shuffle.
     """
     facts = checkpointed(facts)
     if facts.count() <= BROADCAST_ROWS:
@@ -65,7 +65,8 @@ class KeySet:
     """The keys of a delivery, measured once and then used to pick rows out of large tables.
 
     The key range is pushed into the table's scan, and a small set is broadcast so that the table
-    is not shuffled. ``rows`` are read several times and should be stored or checkpointed.
+    is not shuffled. ``rows`` are read several times and should be stored or checkpointed. The
+    tables should hold each key once; where a key can be hot, use :func:`join_group_facts`.
     """
 
     def __init__(self, rows: DataFrame, key: str):

@@ -6,6 +6,7 @@ alone and then corrected by what the slices before and after it hold.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from wardbook.operators import joins
 from wardbook.workspace import checkpointed
 
 LARGE_GROUP_ROWS = 100_000
+SLICES_PER_LARGE_GROUP = 4
 
 
 def running_totals(
@@ -30,22 +32,25 @@ def running_totals(
     ``next_values`` maps each new column to the column that it copies from the next row.
     Without ``groups``, all rows are one group.
     """
-    next_values = next_values or {}
-    columns = [*rows.columns, *totals, *next_values]
+    wanted = _WindowColumns(order, totals, next_values or {})
+    columns = [*rows.columns, *wanted.totals, *wanted.next_values]
     if not groups:
         rows, groups = rows.withColumn("_everything", F.lit(0)), ["_everything"]
     rows = checkpointed(rows)
 
     large = _large_groups(rows, groups)
-    if large.isEmpty():
-        return _windowed(rows, groups, order, totals, next_values).select(columns)
+    rows_in_large = large.agg(F.sum("_rows")).first()[0]
+    if not rows_in_large:
+        return wanted.within(rows, groups).select(columns)
+
+    slices = min(
+        SLICES_PER_LARGE_GROUP * rows_in_large // LARGE_GROUP_ROWS,
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
     small_rows = joins.join_null_safe(rows, F.broadcast(large), groups, "left_anti")
     large_rows = joins.join_null_safe(rows, F.broadcast(large), groups, "left_semi")
-    return (
-        _windowed(small_rows, groups, order, totals, next_values)
-        .select(columns)
-        .unionByName(_sliced(large_rows, groups, order, totals, next_values).select(columns))
-    )
+    sliced = wanted.across_slices(large_rows, groups, slices)
+    return wanted.within(small_rows, groups).select(columns).union(sliced.select(columns))
 
 
 def number_rows(
@@ -64,56 +69,54 @@ def _large_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The groups to slice. One that misses the limit holds a negligible share of the rows."""
     sizes = rows.groupBy(*groups).agg(F.count("*").alias("_rows"))
     largest_first = sizes.where(F.col("_rows") > LARGE_GROUP_ROWS).orderBy(F.desc("_rows"), *groups)
-    return checkpointed(largest_first.limit(joins.BROADCAST_ROWS).select(*groups))
+    return checkpointed(largest_first.limit(joins.BROADCAST_ROWS))
 
 
-def _windowed(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, str],
-    next_values: Mapping[str, str],
-) -> DataFrame:
-    in_order = Window.partitionBy(*groups).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
-        "*",
-        *(F.sum(source).over(so_far).alias(name) for name, source in totals.items()),
-        *(F.lead(source).over(in_order).alias(name) for name, source in next_values.items()),
-        F.lead(F.lit(False), default=True).over(in_order).alias("_is_last"),
-    )
-
+class _WindowColumns(NamedTuple):
+    """The columns to add, and the two ways of adding them."""
 
-def _sliced(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, str],
-    next_values: Mapping[str, str],
-) -> DataFrame:
-    # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    rows = checkpointed(
-        rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    slice_keys = [*groups, "_slice"]
-    slices = rows.groupBy(*slice_keys).agg(
-        *(F.sum(source).alias(name) for name, source in totals.items()),
-        *(F.min_by(source, F.struct(*order)).alias(name) for name, source in next_values.items()),
-    )
+    order: Sequence[str]
+    totals: Mapping[str, str]
+    next_values: Mapping[str, str]
 
-    # At most one row per large group plus one per shuffle partition, so it can be broadcast.
-    in_order = Window.partitionBy(*groups).orderBy("_slice")
-    carried = slices.select(
-        *slice_keys,
-        *((F.sum(name).over(in_order) - F.col(name)).alias(f"_before_{name}") for name in totals),
-        *(F.lead(name).over(in_order).alias(f"_after_{name}") for name in next_values),
-    )
+    def within(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """By a plain window, which also marks the row that ``_is_last`` in its group."""
+        ordered = Window.partitionBy(*groups).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            "*",
+            *(F.sum(of).over(so_far).alias(name) for name, of in self.totals.items()),
+            *(F.lead(of).over(ordered).alias(name) for name, of in self.next_values.items()),
+            F.lead(F.lit(False), default=True).over(ordered).alias("_is_last"),
+        )
 
-    corrections = {name: F.col(name) + F.col(f"_before_{name}") for name in totals}
-    for name in next_values:
-        corrections[name] = F.when(~F.col("_is_last"), F.col(name)).otherwise(
-            F.col(f"_after_{name}")
+    def across_slices(self, rows: DataFrame, groups: Sequence[str], slices: int) -> DataFrame:
+        """By a window per slice, each slice in a task of its own."""
+        # Range bounds come from a sample, so the slices are fixed before they are read twice.
+        ranges = rows.repartitionByRange(slices, *groups, *self.order)
+        rows = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
+        keys = [*groups, "_slice"]
+        windowed = self.within(rows.repartitionById(slices, "_slice"), keys)
+
+        corrections = {name: F.col(name) + F.col(f"_before_{name}") for name in self.totals}
+        for name in self.next_values:
+            after = F.col(f"_after_{name}")
+            corrections[name] = F.when(F.col("_is_last"), after).otherwise(F.col(name))
+        neighbours = F.broadcast(self._neighbours(rows, groups))
+        return joins.join_null_safe(windowed, neighbours, keys).withColumns(corrections)
+
+    def _neighbours(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """What lies before and after each slice: at most a row per large group and per slice."""
+        place = F.struct(*self.order)
+        slices = rows.groupBy(*groups, "_slice").agg(
+            *(F.sum(of).alias(name) for name, of in self.totals.items()),
+            *(F.min_by(of, place).alias(name) for name, of in self.next_values.items()),
+        )
+        ordered = Window.partitionBy(*groups).orderBy("_slice")
+        before = {name: F.sum(name).over(ordered) - F.col(name) for name in self.totals}
+        return slices.select(
+            *groups,
+            "_slice",
+            *(total.alias(f"_before_{name}") for name, total in before.items()),
+            *(F.lead(name).over(ordered).alias(f"_after_{name}") for name in self.next_values),
         )
-    within_slices = _windowed(rows, slice_keys, order, totals, next_values)
-    joined = joins.join_null_safe(within_slices, F.broadcast(carried), slice_keys)
-    return joined.withColumns(corrections)

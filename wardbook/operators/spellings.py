@@ -56,12 +56,16 @@ def with_label_keys(rows: DataFrame, *labels: str) -> DataFrame:
 
 
 def shown_spellings(source: DataFrame, label: str) -> DataFrame:
-    """One row per label: its key (under the column's name), ``shown`` and ``label_rows``."""
+    """One row per label: its key, under the column's own name, and its ``shown`` spelling."""
+    # Catalyst would fuse a second aggregate with the first, and then sort every row by its key.
+    smallest_first = Window.partitionBy(label).orderBy("shown")
     return (
-        source.groupBy(F.col(label).alias("spelling"))
-        .count()
-        .groupBy(label_key("spelling").alias(label))
-        .agg(F.min("spelling").alias("shown"), F.sum("count").alias("label_rows"))
+        source.select(F.col(label).alias("shown"))
+        .distinct()
+        .withColumn(label, label_key("shown"))
+        .withColumn("place", F.row_number().over(smallest_first))
+        .where(F.col("place") == 1)
+        .drop("place")
     )
 
 

@@ -26,7 +26,8 @@ def append_batches(pending: DataFrame, database: Database) -> DataFrame:
         draft.create(STAYS_TABLE, STAY_SCHEMA)
         stored = draft.read(STAYS_TABLE)
         if APPEND_LOG in draft:
-            pending = _unlogged(pending, draft.read(APPEND_LOG))
+            logged = draft.read(APPEND_LOG).select("batch_id")
+            pending = join_group_facts(pending, logged, ["batch_id"], "left_anti")
 
         added = F.when(F.col("accepted"), F.col("batch_rows")).otherwise(0)
         verdicts = judge_batches(pending, "batch_id", stored).withColumn("added", added)
@@ -48,8 +49,3 @@ def unify_labels(stays: DataFrame, pending: DataFrame, database: Database) -> Da
         spellings = draft.replace(LABEL_SPELLINGS, canonical_spellings(stays, pending))
         draft.replace(CANONICAL_PENDING, respell(pending, spellings))
         return spellings
-
-
-def _unlogged(pending: DataFrame, log: DataFrame) -> DataFrame:
-    marked = join_group_facts(pending, log.select("batch_id", "accepted"), ["batch_id"], "left")
-    return marked.where(F.isnull("accepted")).drop("accepted")

@@ -1,6 +1,6 @@
 """Publishing the dashboard: sixteen panels, the derived bed table and the chart data."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from wardbook.sources.database import Database, Draft, Release
 from wardbook.workspace import checkpointed, side_by_side
 
 BED_TABLE = "bed_occupancy_analysis"
+TEST_POINTS = "diagnosis_test_points"
+BILLING_SLICES = "billing_year_slices"
 
 _DAYS = [name for name in MEASURES if name.startswith("days_")]
 _RATINGS = [name for name in MEASURES if name.startswith("rating_")]
@@ -24,24 +26,31 @@ SUMMARIES = {
     "doctors": (["Years", "doctor"], [*_DAYS, *_RATINGS]),
 }
 
-# Each panel, and whether it reads a summary or the stays themselves.
-PANELS = {
-    "top_rated_doctors": (panels.top_rated_doctors, "stays"),
-    "followup_timeline": (panels.followup_timeline, "stays"),
-    "monthly_admissions": (panels.monthly_admissions, "months"),
-    "seasonal_admissions": (panels.seasonal_admissions, "months"),
-    "bed_occupancy": (panels.bed_occupancy, "months"),
-    "top_diagnoses": (panels.top_diagnoses, "diagnoses"),
-    "length_of_stay": (panels.length_of_stay, "diagnoses"),
-    "tests_by_diagnosis": (panels.tests_by_diagnosis, "diagnoses"),
-    "test_counts": (panels.test_counts, "diagnoses"),
-    "lab_supply_by_year": (panels.lab_supply_by_year, "diagnoses"),
-    "billing_by_diagnosis": (panels.billing_by_diagnosis, "diagnoses"),
-    "insurance_coverage": (panels.insurance_coverage, "diagnoses"),
-    "net_revenue": (panels.net_revenue, "diagnoses"),
-    "followup_compliance": (panels.followup_compliance, "diagnoses"),
-    "doctor_workload": (panels.doctor_workload, "doctors"),
-    "doctor_recovery_time": (panels.doctor_recovery_time, "doctors"),
+# The panels, by whether they read the stays themselves or one of the summaries.
+PANELS_BY_SOURCE = {
+    "stays": [panels.top_rated_doctors, panels.followup_timeline],
+    "months": [panels.bed_occupancy, panels.monthly_admissions, panels.seasonal_admissions],
+    "diagnoses": [
+        panels.tests_by_diagnosis,
+        panels.billing_by_diagnosis,
+        panels.top_diagnoses,
+        panels.length_of_stay,
+        panels.test_counts,
+        panels.lab_supply_by_year,
+        panels.insurance_coverage,
+        panels.net_revenue,
+        panels.followup_compliance,
+    ],
+    "doctors": [panels.doctor_workload, panels.doctor_recovery_time],
+}
+PANELS = [panel.__name__ for group in PANELS_BY_SOURCE.values() for panel in group]
+
+# The further tables that are cut from a stored panel, so that nothing is computed twice.
+CHART_DATA = {
+    "bed_occupancy": lambda rows: {BED_TABLE: rows, **charts.bed_matrices(rows)},
+    "tests_by_diagnosis": lambda rows: {TEST_POINTS: charts.diagnosis_test_points(rows)},
+    "billing_by_diagnosis": lambda rows: {BILLING_SLICES: charts.billing_year_slices(rows)},
+    "doctor_workload": charts.workload_slices,
 }
 
 
@@ -57,24 +66,17 @@ def refresh_dashboard(stays: DataFrame, database: Database) -> DataFrame:
 
 def write_dashboard(stays: DataFrame, draft: Draft) -> None:
     """The work of :func:`refresh_dashboard`, for a job that publishes the draft itself."""
-    summaries = {
-        name: partial(checkpointed, summarize(stays, keys, measures))
-        for name, (keys, measures) in SUMMARIES.items()
-    }
-    inputs = {"stays": stays, **side_by_side(draft.spark, summaries)}
-    draft.replace_all({name: panel(inputs[source]) for name, (panel, source) in PANELS.items()})
-
-    # Charts are cut from the stored panels, so nothing is computed twice.
-    bed_flow = draft.read("bed_occupancy")
-    draft.replace_all(
-        {
-            BED_TABLE: bed_flow,
-            "diagnosis_test_points": charts.diagnosis_test_points(draft.read("tests_by_diagnosis")),
-            "billing_year_slices": charts.billing_year_slices(draft.read("billing_by_diagnosis")),
-            **charts.bed_matrices(bed_flow),
-            **charts.workload_slices(draft.read("doctor_workload")),
-        }
-    )
+
+    def write_panel(rows: DataFrame, panel: Callable[[DataFrame], DataFrame]) -> None:
+        stored = draft.replace(panel.__name__, panel(rows))
+        if chart_data := CHART_DATA.get(panel.__name__):
+            draft.replace_all(chart_data(stored))
+
+    def write_panels_of(source: str) -> None:
+        rows = checkpointed(summarize(stays, *SUMMARIES[source])) if source in SUMMARIES else stays
+        side_by_side(draft.spark, partial(write_panel, rows), PANELS_BY_SOURCE[source])
+
+    side_by_side(draft.spark, write_panels_of, PANELS_BY_SOURCE)
 
 
 def rebuild_bed_table(stays: DataFrame, database: Database) -> DataFrame:

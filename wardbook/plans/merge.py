@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import zoneless
-from wardbook.operators.changes import CHANGE_ORDER, is_void
+from wardbook.operators.changes import CHANGE_HEADING, CHANGE_ORDER, is_void
 from wardbook.operators.joins import broadcast_if_small
 from wardbook.operators.ordering import number_rows
 from wardbook.plans.incremental import take_news
@@ -37,7 +37,7 @@ def stay_versions(stays: DataFrame, changes: DataFrame) -> DataFrame:
 
     The stored row is version 0, and the patient's distinct changes follow from 1.
     """
-    distinct = changes.select(KEY, *CHANGE_ORDER, "change_type", *VALUE_COLUMNS).distinct()
+    distinct = changes.select(*CHANGE_HEADING, *VALUE_COLUMNS).distinct()
     changed = number_rows(distinct, [KEY], CHANGE_ORDER, "version", {"valid_to": "changed_at"})
 
     first_changes = checkpointed(changes.groupBy(KEY).agg(F.min("changed_at").alias("valid_to")))

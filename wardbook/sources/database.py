@@ -17,7 +17,6 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +24,12 @@ from pyspark.sql.types import StructType
 
 from wardbook.operators.joins import KeySet
 from wardbook.sources import catalog
-from wardbook.sources.files import TextFolder
+from wardbook.sources.files import Folder
 from wardbook.workspace import scratch_folder, side_by_side
 
+RELEASES = "_releases"
+MOST_FOLDERS = 32
+
 
 class Release:
     """The tables of a database at one moment, with the notes that jobs keep on their progress."""
@@ -90,11 +92,11 @@ class Draft(Release):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
-        writes = {table: partial(self.replace, table, rows) for table, rows in tables.items()}
-        side_by_side(self.spark, writes)
+        side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name, and return the added rows as stored."""
+        self._merge_small_folders(table)
         part = f"{self.number:06d}-{uuid.uuid4().hex[:12]}"
         self._aligned(table, rows).write.parquet(f"{self.folder}/{table}/{part}")
         self.parts[table].append(part)
@@ -126,6 +128,16 @@ class Draft(Release):
             raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema)
 
+    def _merge_small_folders(self, table: str) -> None:
+        """Keep a table that is appended to for years quick to list, at little cost in writing."""
+        parts = self.parts.get(table, [])
+        folders = {_folder(part) for part in parts}
+        if len(folders) >= MOST_FOLDERS:
+            by_size = sorted(folders, key=Folder(self.spark, f"{self.folder}/{table}").size_of)
+            small = by_size[: len(folders) // 2 + 1]
+            self.parts[table] = [part for part in parts if _folder(part) not in small]
+            self.append(table, self._read_parts(table, [p for p in parts if _folder(p) in small]))
+
     def _files_holding(self, table: str, keys: KeySet) -> set[str]:
         if self.is_new(table):
             return set()
@@ -147,8 +159,8 @@ class Database:
     def __init__(self, spark: SparkSession, folder: str, name: str = "hospital"):
         self.spark = spark
         self.name = catalog.plain_name(name)
-        self.folder = TextFolder(spark, folder).address
-        self._releases = TextFolder(spark, f"{self.folder}/_releases")
+        self.folder = Folder(spark, folder).address
+        self._releases = Folder(spark, f"{self.folder}/{RELEASES}")
         self._registered: dict[str, str] = {}
 
     @classmethod
@@ -187,15 +199,17 @@ class Database:
             rows = draft.read(table)
             draft.replace(table, rows.orderBy(rows[0]))
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that only earlier releases or stopped jobs used, for a retention policy."""
+    def obsolete_paths(self) -> list[str]:
+        """What only earlier releases or stopped jobs used, for a retention policy to remove."""
         release = self.current()
         used = {f"{table}/{_folder(p)}" for table, parts in release.parts.items() for p in parts}
-        return [
-            f"{self.folder}/{name}"
-            for name in TextFolder(self.spark, self.folder).names("[a-z]*/[0-9]*-*")
+        folders = [
+            name
+            for name in Folder(self.spark, self.folder).names("[a-z]*/[0-9]*-*")
             if name not in used and int(re.search(r"/(\d+)-", name)[1]) <= release.number
         ]
+        releases = [f"{RELEASES}/{name}" for name in self._releases.names("*.json")[:-1]]
+        return [f"{self.folder}/{name}" for name in folders + releases]
 
     def register(self) -> None:
         """Name the latest release's tables in the catalog, as a new session may need to."""

@@ -1,12 +1,12 @@
-"""Small text files on whatever file system Spark is configured for."""
+"""Folders and small text files on whatever file system Spark is configured for."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class TextFolder:
-    """A folder of small text files, each of which appears whole or not at all."""
+class Folder:
+    """A folder. Text files that are added to it appear whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._jvm = spark._jvm
@@ -31,6 +31,10 @@ class TextFolder:
         prefix = f"{self.address}/"
         return [match.getPath().toString().removeprefix(prefix) for match in matches]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file whose name sorts last, if any matches."""
         matches = self._files.globStatus(self._path(pattern))

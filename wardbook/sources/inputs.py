@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wardbook import schema
 from wardbook.sources.csv_folder import read_csv_folder, watch_csv_folder
-from wardbook.sources.files import TextFolder
+from wardbook.sources.files import Folder
 
 DELIVERY_BYTES = 256 * 2**30
 
@@ -87,7 +87,7 @@ def _file_or_folder(data_dir: str, name: str) -> str:
 
 
 def _holds_csv_files(spark: SparkSession, data_dir: str) -> bool:
-    return TextFolder(spark, f"{data_dir}/exports").exists()
+    return Folder(spark, f"{data_dir}/exports").exists()
 
 
 def _named_by_id(lines: DataFrame) -> DataFrame:

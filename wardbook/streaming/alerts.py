@@ -49,16 +49,16 @@ def start_billing_alerts(
         columns = "change_id bigint, patient_id bigint, billing_amount int, usual_bill double"
         draft.create(BILLING_ALERTS, columns)
 
-    def apply(draft: Draft, delivery: DataFrame) -> None:
-        bills = with_label_keys(delivery.where(F.col("change_type") == BILL), *case)
+    def apply(draft: Draft, bills: DataFrame) -> None:
         alerts = (
-            join_group_facts(bills, draft.read(USUAL_BILLS), case)
+            join_group_facts(with_label_keys(bills, *case), draft.read(USUAL_BILLS), case)
             .where(bill > F.col("usual_bill") * factor)
             .select("change_id", KEY, bill, "usual_bill")
         )
         append_unseen(draft, BILLING_ALERTS, alerts)
 
-    return follow(changes, database, BILLING_ALERTS, prepare, apply, every)
+    bills = changes.where(F.col("change_type") == BILL).select("change_id", KEY, bill, *case)
+    return follow(bills, database, BILLING_ALERTS, prepare, apply, every)
 
 
 def start_followup_alerts(
@@ -73,27 +73,24 @@ def start_followup_alerts(
     ``followups_awaited``. A patient is judged anew whenever a change of theirs arrives, so a
     follow-up that was made in time withdraws the alert however late it is reported.
     """
+    events = changes.select(KEY, "change_type", "changed_at")
 
     def prepare(draft: Draft) -> None:
         columns = "patient_id bigint, discharged_at timestamp_ntz, due_at timestamp_ntz"
         draft.create(FOLLOWUP_ALERTS, columns)
         draft.create(FOLLOWUPS_AWAITED, columns)
-        draft.create(FOLLOWUP_EVENTS, _followup_events(changes).schema)
+        draft.create(FOLLOWUP_EVENTS, events.schema)
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
         is_due = F.col("due_at") < _advance_clock(draft, delivery)
-        patients = KeySet(draft.append(FOLLOWUP_EVENTS, _followup_events(delivery).distinct()), KEY)
-        judged = _without_followup(patients.matching(draft.read(FOLLOWUP_EVENTS)), due_days)
+        relevant = delivery.where(F.col("change_type").isin(DISCHARGE, FOLLOWUP, VOID))
+        patients = KeySet(draft.append(FOLLOWUP_EVENTS, relevant), KEY)
+        judged = _without_followup(draft.read(FOLLOWUP_EVENTS), patients, due_days)
         open_cases = checkpointed(judged.union(patients.others(draft.read(FOLLOWUPS_AWAITED))))
         draft.upsert(FOLLOWUP_ALERTS, open_cases.where(is_due), patients)
         draft.replace(FOLLOWUPS_AWAITED, open_cases.where(~is_due))
 
-    return follow(changes, database, FOLLOWUP_ALERTS, prepare, apply, every)
-
-
-def _followup_events(changes: DataFrame) -> DataFrame:
-    relevant = changes.where(F.col("change_type").isin(DISCHARGE, FOLLOWUP, VOID))
-    return relevant.select(KEY, "change_type", "changed_at")
+    return follow(events, database, FOLLOWUP_ALERTS, prepare, apply, every)
 
 
 def _advance_clock(draft: Draft, delivery: DataFrame) -> Column:
@@ -107,15 +104,12 @@ def _advance_clock(draft: Draft, delivery: DataFrame) -> Column:
     return clock()
 
 
-def _without_followup(events: DataFrame, due_days: int) -> DataFrame:
-    """The patients with no follow-up or void between their first discharge and its due time."""
+def _without_followup(events: DataFrame, patients: KeySet, due_days: int) -> DataFrame:
+    """Those patients with no follow-up or void between their first discharge and its due time."""
     is_discharge = F.col("change_type") == DISCHARGE
-    discharges = (
-        events.where(is_discharge)
-        .groupBy(KEY)
-        .agg(F.min("changed_at").alias("discharged_at"))
-        .withColumn("due_at", F.col("discharged_at") + F.make_dt_interval(F.lit(due_days)))
-    )
+    firsts = events.where(is_discharge).groupBy(KEY).agg(F.min("changed_at").alias("discharged_at"))
+    due_at = F.col("discharged_at") + F.make_dt_interval(F.lit(due_days))
+    discharges = checkpointed(patients.matching(firsts).withColumn("due_at", due_at))
     settled = join_group_facts(events.where(~is_discharge), discharges, [KEY]).where(
         F.col("changed_at").between(F.col("discharged_at"), F.col("due_at"))
     )

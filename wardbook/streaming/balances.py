@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.functions.dates import month_label, month_start
 from wardbook.functions.stays import net_amount
+from wardbook.operators.changes import CHANGE_HEADING
 from wardbook.plans.incremental import (
     add_label_totals,
     add_totals,
@@ -32,6 +33,7 @@ def start_beds_in_use(
     """
     by_day = f"{BEDS_IN_USE}_by_day"
     keys = ["bed_occupancy", "admit_date"]
+    values = [*keys, "discharge_date"]
 
     def add(draft: Draft, signed_stays: DataFrame, spelled_in: DataFrame) -> None:
         increments = (
@@ -50,16 +52,18 @@ def start_beds_in_use(
         add(draft, stays.withColumn("sign", F.lit(1)), stays)
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        ledger, columns = f"{BEDS_IN_USE}_ledger", [*keys, "discharge_date"]
-        add(draft, signed_corrections(draft, ledger, stays, delivery, columns), delivery)
+        corrections = signed_corrections(draft, f"{BEDS_IN_USE}_ledger", stays, delivery, values)
+        add(draft, corrections, delivery)
 
-    return follow(changes, database, BEDS_IN_USE, prepare, apply, every)
+    moves = changes.select(*CHANGE_HEADING, *values)
+    return follow(moves, database, BEDS_IN_USE, prepare, apply, every)
 
 
 def start_net_revenue(
     stays: DataFrame, changes: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``monthly_revenue``: per admission month, the stays and their uninsured billing."""
+    values = ["admit_date", "billing_amount", "health_insurance_amount"]
 
     def add(draft: Draft, signed_stays: DataFrame) -> None:
         sign, net = F.col("sign"), net_amount()
@@ -85,8 +89,7 @@ def start_net_revenue(
         add(draft, stays.withColumn("sign", F.lit(1)))
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        ledger = f"{MONTHLY_REVENUE}_ledger"
-        columns = ["admit_date", "billing_amount", "health_insurance_amount"]
-        add(draft, signed_corrections(draft, ledger, stays, delivery, columns))
+        add(draft, signed_corrections(draft, f"{MONTHLY_REVENUE}_ledger", stays, delivery, values))
 
-    return follow(changes, database, MONTHLY_REVENUE, prepare, apply, every)
+    amounts = changes.select(*CHANGE_HEADING, *values)
+    return follow(amounts, database, MONTHLY_REVENUE, prepare, apply, every)

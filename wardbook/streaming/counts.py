@@ -84,7 +84,7 @@ def start_rolling_test_demand(
         draft.create(TEST_DEMAND, "window_start date, test string, tests_ordered bigint")
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        orders = delivery.where((F.col("change_type") == ADMIT) & F.isnotnull("test")).select(
+        orders = delivery.where(F.col("change_type") == ADMIT).select(
             "change_id", F.to_date("changed_at").alias("day"), "test"
         )
         increments = (
@@ -99,4 +99,5 @@ def start_rolling_test_demand(
         demand = add_label_totals(draft.read(TEST_DEMAND), increments, keys, spellings)
         draft.replace(TEST_DEMAND, demand)
 
-    return follow(changes, database, TEST_DEMAND, prepare, apply, every)
+    tests = changes.select("change_id", "change_type", "changed_at", "test").dropna(subset="test")
+    return follow(tests, database, TEST_DEMAND, prepare, apply, every)

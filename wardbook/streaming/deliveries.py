@@ -23,6 +23,8 @@ def follow(
     What ``apply`` writes is published together with the delivery's number. After a stop Spark
     offers the last delivery again, and the number tells whether it was published. The job looks
     for input ``every`` so often, such as ``"1 minute"``; by default it catches up and ends.
+
+    Spark prunes nothing inside a delivery, so ``stream`` should hold just what ``apply`` needs.
     """
     note = f"{job}_delivery"
     with database.next_release() as draft:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -53,12 +53,9 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     return reader.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(
-    spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Run independent Spark actions at once, since small ones would each leave the cluster idle."""
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> None:
+    """Run a Spark job for each item at once, since small jobs would each leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    for future in running:
+        future.result()
