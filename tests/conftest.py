@@ -13,9 +13,6 @@ from tests.support import tiny_size_limits, write_data_folder
 from wardbook.sources.database import Database
 from wardbook.sources.files import Folder
 
-# Tests run a great many tiny jobs, for which the JVM's optimising compiler never pays off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +21,6 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

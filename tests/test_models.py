@@ -159,7 +159,7 @@ def test_raking_weights_are_products_that_meet_both_margins(spark, any_dir):
 
     cells = local(weights)
     margins = np.hstack(
-        [pd.get_dummies(cells[name], dummy_na=True, dtype=float) for name in weights.columns[:2]]
+        [pd.get_dummies(cells[name].map(repr), dtype=float) for name in weights.columns[:2]]
     )
     assert margins.T @ (cells.weight * cells.rated) == pytest.approx(margins.T @ cells.patients)
     log_factors = np.linalg.lstsq(margins, np.log(cells.weight))[0]

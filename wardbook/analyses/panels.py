@@ -249,7 +249,8 @@ def top_rated_doctors(stays: DataFrame, rating: float = TOP_RATING) -> DataFrame
 
     Needs the stays themselves. A doctor's list is built from one row per diagnosis.
     """
-    rated = with_label_keys(stays.where(F.col("feedback") == rating), "doctor", "diagnosis")
+    is_top = F.col("feedback") == F.lit(rating).cast("float")
+    rated = with_label_keys(stays.where(is_top), "doctor", "diagnosis")
     pairs = rated.groupBy("doctor", "diagnosis").count().withColumn("key", F.col("diagnosis"))
     entries = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "diagnosis")))
     listed = F.array_join(F.sort_array(entries).getField("diagnosis"), ",")

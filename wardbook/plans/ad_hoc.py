@@ -7,6 +7,8 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -16,7 +18,7 @@ from wardbook.functions.labels import register_label_key
 from wardbook.sources.catalog import create_database
 from wardbook.sources.database import Database
 
-SCRIPTS = Path(__file__).parent / "scripts"
+SCRIPTS = files(__package__) / "scripts"
 ANALYST_REPORT = SCRIPTS / "analyst_report.sql"
 LATE_FOLLOWUPS = SCRIPTS / "late_followups.sql"
 
@@ -37,7 +39,9 @@ def run_sql(
     return spark.sql(text, dict(parameters or {}))
 
 
-def run_script(path: str | Path, tables: Mapping[str, DataFrame], results: Database) -> list[str]:
+def run_script(
+    path: str | Traversable, tables: Mapping[str, DataFrame], results: Database
+) -> list[str]:
     """Run a file of statements in order, in one session, and return the names of its results.
 
     Every statement that returns rows becomes a table of ``results``. It is named by a
@@ -46,10 +50,11 @@ def run_script(path: str | Path, tables: Mapping[str, DataFrame], results: Datab
     database ``<results.name>_work``.
     """
     spark = results.spark
+    script = (Path(path) if isinstance(path, str) else path).read_text(encoding="utf-8")
     names, waiting = [], {}
     with _working_in(results), results.next_release() as draft:
         _offer(spark, tables)
-        for statement in split_statements(Path(path).read_text(encoding="utf-8")):
+        for statement in split_statements(script):
             # Consecutive SELECTs cannot affect each other, so they are stored side by side.
             if not _without_comments(statement).upper().startswith("SELECT"):
                 draft.replace_all(waiting)
