@@ -1,22 +1,12 @@
--- levenshtein counts bytes, so it only shortlists; a link is confirmed character by character.
 WITH RECURSIVE spellings AS (
     SELECT doctor, strip_accents(lower(doctor)) AS name, count(*) AS patients
     FROM stays WHERE doctor IS NOT NULL GROUP BY ALL
-), one_way AS (
-    SELECT DISTINCT a.name AS one, b.name AS other
-    FROM spellings a JOIN spellings b ON levenshtein(a.name, b.name) <= 4
-    WHERE list_bool_or([
-        left(a.name, i) || substr(a.name, i + 2) = b.name
-            OR (length(a.name) = length(b.name) AND left(a.name, i) = left(b.name, i)
-                AND substr(a.name, i + 2) = substr(b.name, i + 2))
-        FOR i IN range(length(a.name))
-    ])
+), links AS MATERIALIZED (
+    FROM ${_one_edit_apart} WHERE column_name = 'doctor'
 ), reached(name, other) AS (
     SELECT name, name FROM spellings
     UNION
-    SELECT name, links.other
-    FROM reached JOIN (FROM one_way UNION SELECT other, one FROM one_way) links
-        ON reached.other = links.one
+    SELECT name, links.other FROM reached JOIN links ON reached.other = links.one
 )
 SELECT doctor, patients,
        first_value(doctor) OVER (PARTITION BY root ORDER BY patients DESC, doctor) AS cluster_name,

@@ -1,4 +1,4 @@
-"""Stored stays that pass every constraint and are still implausible, and samples for review."""
+"""Faults that no constraint catches, in the stays and in the feed, and samples for review."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from wardbook.functions.dates import month_label, month_start
 from wardbook.functions.labels import label_key
 from wardbook.functions.stays import followup_gap, net_amount, rating_in_range, stay_days
-from wardbook.operators.joins import join_group_facts
+from wardbook.operators.changes import ADMIT, BILL, DISCHARGE, FOLLOWUP
+from wardbook.operators.joins import KeySet, join_group_facts
 from wardbook.operators.spellings import merge_spellings, with_label_keys
 from wardbook.schema import KEY
+from wardbook.workspace import checkpointed
 
 SAME_STAY_COLUMNS = ("admit_date", "discharge_date", "diagnosis", "doctor", "billing_amount")
 
+# The type of change that first enters each of these values.
+ENTERED_BY = {
+    ADMIT: KEY,
+    DISCHARGE: "discharge_date",
+    BILL: "billing_amount",
+    FOLLOWUP: "followup_date",
+}
+
 
 def findings() -> dict[str, Column]:
     """What can be wrong with a stay, by name. A condition that is null is no finding."""
@@ -55,6 +65,33 @@ def duplicate_stay_entries(stays: DataFrame) -> DataFrame:
     return entries.select(KEY, "first_patient_id", "entries")
 
 
+def lost_changes(stays: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that must have been made but never arrived, so that they can be asked for again.
+
+    Every change carries the whole stay. When it shows a value that the stored stay lacks, and the
+    patient has no change of the type that enters that value, one was lost. ``noticed_at`` is the
+    time of the first change that gives this away.
+    """
+    shows = F.array(
+        *(
+            F.struct(F.lit(kind).alias("lost_type"), F.isnotnull(column).alias("shown"))
+            for kind, column in ENTERED_BY.items()
+        )
+    )
+    unexplained = checkpointed(
+        changes.select(KEY, "change_type", "changed_at", F.inline(shows))
+        .groupBy(KEY, "lost_type")
+        .agg(
+            F.min(F.when(F.col("shown"), F.col("changed_at"))).alias("noticed_at"),
+            F.bool_or(F.col("change_type") == F.col("lost_type")).alias("arrived"),
+        )
+        .where(F.isnotnull("noticed_at") & ~F.col("arrived"))
+        .drop("arrived")
+    )
+    stored = KeySet(unexplained, KEY).matching(stays).select(KEY, F.inline(shows)).where("shown")
+    return unexplained.join(stored, [KEY, "lost_type"], "left_anti")
+
+
 def audit_sample(stays: DataFrame, per_diagnosis: int = 20, seed: int = 0) -> DataFrame:
     """A random sample from every diagnosis, with the weights that scale it back to all stays.
 

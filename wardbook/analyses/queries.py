@@ -16,6 +16,7 @@ from wardbook.analyses import (
     quality,
     revenue,
     trends,
+    typos,
 )
 from wardbook.sources.database import Database
 from wardbook.sources.inputs import read_changes, read_stays
@@ -176,7 +177,12 @@ def case_mix_adjusted_stay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doctor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that belong to one doctor."""
-    return doctors.doctor_name_clusters(read_stays(spark, data_dir))
+    return typos.doctor_name_clusters(read_stays(spark, data_dir))
+
+
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare labels that look like slips of a common one, with the label that was meant."""
+    return typos.label_corrections(read_stays(spark, data_dir))
 
 
 def overdue_followups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +226,11 @@ def duplicate_stay_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_stay_entries(read_stays(spark, data_dir))
 
 
+def lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions, discharges, bills and follow-ups that the change feed never delivered."""
+    return quality.lost_changes(read_stays(spark, data_dir), read_changes(spark, data_dir))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random stays of every diagnosis, with weights."""
     return quality.audit_sample(read_stays(spark, data_dir))

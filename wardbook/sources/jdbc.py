@@ -13,7 +13,7 @@ from wardbook.sources.catalog import plain_name
 from wardbook.workspace import runs_on_one_machine
 
 SETTINGS = "spark.wardbook.jdbc."
-ROWS_PER_REQUEST = 10_000
+ROWS_PER_FETCH = 10_000
 STAGING_ATTEMPTS = 3
 
 
@@ -77,7 +77,7 @@ class JdbcDatabase:
             *(f"{key} >= {low:d} AND {key} < {high:d}" for low, high in pairwise(cuts)),
             f"{key} >= {cuts[-1]:d}",
         ]
-        options = {"fetchsize": str(ROWS_PER_REQUEST), **self._properties}
+        options = {"fetchsize": str(ROWS_PER_FETCH), **self._properties}
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         return rows.to(STAY_SCHEMA)
 
@@ -93,11 +93,7 @@ class JdbcDatabase:
         A task that commits and is then lost gets run again, which doubles its rows. The count
         shows that, and the write starts over.
         """
-        options = {
-            "batchsize": str(ROWS_PER_REQUEST),
-            "numPartitions": str(self.connections),
-            **self._properties,
-        }
+        options = {"numPartitions": str(self.connections), **self._properties}
         expected = stays.count()
         for _ in range(STAGING_ATTEMPTS):
             staged = f"{table}_{uuid.uuid4().hex[:8]}"
