@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -31,18 +31,20 @@ HEADER = ",".join(schema.STAY_COLUMNS)
 @contextmanager
 def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit so far that a few rows take the paths meant for very large inputs."""
-    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "BROADCAST_ROWS", 2)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "16b",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as afterwards:
+        patch.setattr(joins, "MOST_HOT_GROUPS", 2)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "PROBE_HITS", 3)
         patch.setattr(ordering, "LARGE_GROUP_ROWS", 3)
         patch.setattr(turns, "QUEUE_HEAD_CLAIMS", 5)
-        spark.conf.set(coalescing, False)
-        try:
-            yield
-        finally:
-            spark.conf.unset(coalescing)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            afterwards.callback(spark.conf.unset, name)
+        yield
 
 
 def stay(patient_id: int | None, **values) -> dict:

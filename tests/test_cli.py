@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import HEADER, change, sorted_tuples, stay, write_data_folder, write_files
+from tests.support import HEADER, change, frame, sorted_tuples, stay, write_data_folder, write_files
 from wardbook.cli import main
+from wardbook.sources.jdbc import JdbcDatabase
 
 
 @pytest.fixture
@@ -45,3 +46,20 @@ def test_query_and_stream(wardbook, database, tmp_path, awkward_dir):
     wardbook("stream", "net_revenue", feed, "--stays", f"{awkward_dir}/stays.parquet")
     yearly, monthly = (database.read(name).groupBy() for name in ("net_revenue", "monthly_revenue"))
     assert yearly.sum("net_revenue").first() == monthly.sum("net_revenue").first()
+
+
+def test_profile_before_loading(wardbook, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": ["Feedback,Doctor", "4.5,NA", "4,Oak"]})
+    rows = [line.replace(" ", "") for line in wardbook("profile", folder).splitlines()]
+    assert {"|1|feedback|2|2|decimal|", "|1|doctor|2|1|text|", "|1|test|2|0|empty|"} < set(rows)
+
+
+def test_take_over_from_a_relational_database(spark, settings, wardbook):
+    with pytest.raises(SystemExit, match="jdbc.url"):
+        wardbook("import-jdbc", "legacy")
+    relational, stays = JdbcDatabase.embedded(spark), frame(spark, "stays", [stay(1, doctor="Oak")])
+    relational.publish(stays, "legacy")
+    settings("spark.wardbook.jdbc.url", relational.url)
+    assert "Oak" in wardbook("import-jdbc", "legacy")
+    wardbook("export-jdbc", "mirror")
+    assert sorted_tuples(relational.read("mirror")) == sorted_tuples(stays)

@@ -7,6 +7,7 @@ import pytest
 from wardbook.analyses import panels
 from wardbook.ingest.conform import typed_rows
 from wardbook.ingest.exports import scan_records
+from wardbook.operators.joins import broadcast_if_small
 from wardbook.plans.dashboard import PANELS
 from wardbook.registry import QUERIES
 from wardbook.sources.inputs import read_exports, read_stays
@@ -45,6 +46,12 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(admit_date,2023-01-01)" in pushed("sql_query")
 
 
+@pytest.mark.parametrize(("threshold", "hinted"), [("1kb", True), ("799b", False), ("-1", False)])
+def test_broadcasts_keep_to_the_session_threshold(spark, settings, plan_of, threshold, hinted):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("broadcast" in plan_of(broadcast_if_small(spark.range(100)), "extended")) == hinted
+
+
 def test_parsing_stays_compiled_and_needs_no_shuffle(spark, settings, sample_dir, plan_of):
     settings("spark.sql.adaptive.enabled", False)
     plan = plan_of(typed_rows(scan_records(read_exports(spark, sample_dir))), "codegen")

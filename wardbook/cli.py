@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from wardbook.ingest.profile import describe_columns
+from wardbook.ingest.exports import scan_records
+from wardbook.ingest.profile import describe_columns, preview_rows, profile_sheets
 from wardbook.models import predictions
 from wardbook.plans import ad_hoc
 from wardbook.plans.append import append_batches
 from wardbook.plans.dashboard import refresh_dashboard, row_counts
 from wardbook.plans.end_to_end import csv_to_dashboard
-from wardbook.plans.load import LOAD_REPORT, load_csv_folder
+from wardbook.plans.load import LOAD_REPORT, load_csv_folder, store_stays
 from wardbook.plans.merge import merge_changes
 from wardbook.registry import QUERIES
 from wardbook.schema import CHANGE_SCHEMA, PENDING_SCHEMA, STAY_SCHEMA, STAYS_TABLE
@@ -62,6 +63,12 @@ def load(database: Database, given: Namespace) -> DataFrame:
     return database.read(LOAD_REPORT).dropna(subset="reason").orderBy("file_id")
 
 
+def profile(database: Database, given: Namespace) -> DataFrame:
+    """Look at a folder of CSV exports before loading: filled cells and apparent types."""
+    cells = scan_records(read_csv_folder(database.spark, given.csv_folder))
+    return profile_sheets(cells, "file_id").orderBy("file_id", "column_name")
+
+
 def append(database: Database, given: Namespace) -> DataFrame:
     """Append the batches in a Parquet input, and list the refused ones."""
     pending = database.spark.read.schema(PENDING_SCHEMA).parquet(given.batches)
@@ -128,10 +135,12 @@ def export_csv(database: Database, given: Namespace) -> None:
 
 def export_jdbc(database: Database, given: Namespace) -> None:
     """Replace a table in the relational database that spark.wardbook.jdbc.* names."""
-    target = JdbcDatabase.from_settings(database.spark)
-    if target is None:
-        raise SystemExit("set spark.wardbook.jdbc.url")
-    target.publish(database.read(STAYS_TABLE), given.table)
+    _relational(database).publish(database.read(STAYS_TABLE), given.table)
+
+
+def import_jdbc(database: Database, given: Namespace) -> DataFrame:
+    """Replace the stays by a table, keyed by patient_id, of that relational database."""
+    return preview_rows(store_stays(_relational(database).read(given.table), database))
 
 
 def compact(database: Database, given: Namespace) -> None:
@@ -154,6 +163,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.rows, truncate=False)
 
 
+def _relational(database: Database) -> JdbcDatabase:
+    if relational := JdbcDatabase.from_settings(database.spark):
+        return relational
+    raise SystemExit("set spark.wardbook.jdbc.url")
+
+
 def _tables(database: Database) -> dict[str, DataFrame]:
     release = database.current()
     return {table: release.read(table) for table in release.parts}
@@ -177,6 +192,7 @@ def _parser() -> ArgumentParser:
 
     add(run, "csv_folder")
     add(load, "csv_folder")
+    add(profile, "csv_folder")
     add(append, "batches")
     add(merge, "changes")
     add(dashboard)
@@ -190,6 +206,7 @@ def _parser() -> ArgumentParser:
     add(score, "outcome", "model_folder")
     add(export_csv, "csv_folder")
     add(export_jdbc, "table")
+    add(import_jdbc, "table")
     add(compact, "table")
     add(query, "query", "data_dir")
     return parser

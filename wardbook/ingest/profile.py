@@ -10,13 +10,13 @@ from wardbook.schema import KEY, STAY_COLUMNS
 APPARENT_TYPES = ["empty", "integer", "decimal", "text"]
 
 
-def profile_sheets(staged: DataFrame) -> DataFrame:
+def profile_sheets(cells: DataFrame, sheet: str = "sheet_id") -> DataFrame:
     """Per sheet and column: the rows, the filled cells, and the narrowest type that holds them."""
-    sheets = staged.groupBy("sheet_id").agg(
+    sheets = cells.groupBy(sheet).agg(
         F.count("*").alias("total_rows"), *(_profile(name).alias(name) for name in STAY_COLUMNS)
     )
-    return sheets.unpivot(["sheet_id", "total_rows"], None, "column_name", "profile").select(
-        "sheet_id", "column_name", "total_rows", "profile.*"
+    return sheets.unpivot([sheet, "total_rows"], None, "column_name", "profile").select(
+        sheet, "column_name", "total_rows", "profile.*"
     )
 
 

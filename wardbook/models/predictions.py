@@ -22,7 +22,7 @@ from wardbook.schema import LABELS
 from wardbook.workspace import checkpointed
 
 HASHED_FEATURES = 2**16
-MOST_ITERATIONS = 50
+MOST_ITERATIONS = 20
 TOLERANCE = 1e-4
 
 # No stay or bill is larger than a 32-bit integer, whose logarithm this exceeds.

@@ -1,18 +1,28 @@
-"""Joins that broadcast only what has been counted, and that spread hot keys over many tasks."""
+"""Joins that broadcast only what has been counted, and that spread hot keys over many tasks.
+
+Spark cannot know the size of an aggregate before it has run, and by then it has shuffled the other
+side of the join too. So the small side is computed and counted first, and is broadcast if it is
+within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from wardbook.workspace import checkpointed
 
-# The most rows that are ever broadcast. They hold a few numbers or labels each: tens of megabytes.
-BROADCAST_ROWS = 250_000
+# The most groups that get special treatment. Any other holds a negligible share of the rows.
+MOST_HOT_GROUPS = 50_000
+
+# A group is hot when a probe of one row in 1,000 hits it 20 times: about 20,000 rows and up.
+PROBE_FRACTION = 0.001
+PROBE_HITS = 20
 
-# A group is hot when a probe of one row in 10,000 hits it ten times: about 100,000 rows and up.
-PROBE_FRACTION = 1e-4
-PROBE_HITS = 10
+# What a value is taken to weigh in a broadcast.
+NUMBER_BYTES = 8
+LABEL_BYTES = 64
 
 GRID_BLOCKS = 16
 
@@ -28,7 +38,7 @@ def join_null_safe(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark stored or checkpointed ``rows`` for broadcast, but only if their count allows it."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def join_group_facts(
@@ -38,47 +48,53 @@ def join_group_facts(
 
     ``facts`` has at most one row per group, and ``how`` is ``inner``, ``left`` or ``left_anti``.
     Null is a key like any other. Few facts are broadcast. Of many, only those of the hot groups
-    are, so that their rows never move, and the other groups are joined by shuffle.
+    are, so that their rows never move, and the other groups are joined by shuffle. A random probe
+    finds the hot groups; it steers how rows are joined, never which.
     """
     facts = checkpointed(facts)
-    if facts.count() <= BROADCAST_ROWS:
+    if _is_small(facts):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
-    hot = _hot_groups(rows, keys)
+
+    hot = hot_groups(rows.select(*keys).sample(PROBE_FRACTION, seed=0), keys, PROBE_HITS)
     if hot.isEmpty():
         return join_null_safe(rows, facts, keys, how)
-    hot_rows = join_null_safe(rows, F.broadcast(hot), keys, "left_semi")
-    hot_facts = join_null_safe(facts, F.broadcast(hot), keys, "left_semi")
-    other_rows = join_null_safe(rows, F.broadcast(hot), keys, "left_anti")
+    hot_rows, other_rows = split_groups(rows, hot, keys)
+    hot_facts, _ = split_groups(facts, hot, keys)
     return join_null_safe(hot_rows, F.broadcast(hot_facts), keys, how).unionByName(
         join_null_safe(other_rows, facts, keys, how)
     )
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The largest groups. A probe finds them, since they steer the join but not its result."""
-    seen = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys)
-    repeated = seen.agg(F.count("*").alias("_seen")).where(F.col("_seen") >= PROBE_HITS)
-    return checkpointed(repeated.orderBy(F.desc("_seen")).limit(BROADCAST_ROWS).select(*keys))
+def hot_groups(rows: DataFrame, keys: Sequence[str], least_rows: int) -> DataFrame:
+    """The keys and ``hot_rows`` of the largest groups that have at least ``least_rows`` rows."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("hot_rows"))
+    largest_first = sizes.where(F.col("hot_rows") >= least_rows).orderBy(F.desc("hot_rows"), *keys)
+    return checkpointed(largest_first.limit(MOST_HOT_GROUPS))
+
+
+def split_groups(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows of the :func:`hot_groups`, and all other rows."""
+    return [join_null_safe(rows, F.broadcast(hot), keys, how) for how in ("left_semi", "left_anti")]
 
 
 class KeySet:
     """The keys of a delivery, measured once and then used to pick rows out of large tables.
 
-    The key range is pushed into the table's scan, and a small set is broadcast so that the table
-    is not shuffled. ``rows`` are read several times and should be stored or checkpointed. The
-    tables should hold each key once; where a key can be hot, use :func:`join_group_facts`.
+    The condition ``in_range`` is pushed into a table's scan, and a small set is broadcast so that
+    the table is not shuffled. ``rows`` are read several times and should be stored or checkpointed.
+    The tables should hold each key once; where a key can be hot, use :func:`join_group_facts`.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         keys = rows.select(key).dropna()
         count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         self.key = key
-        self._keys = F.broadcast(keys) if count <= BROADCAST_ROWS else keys.distinct()
-        self._in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
+        self.in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
+        self._keys = F.broadcast(keys) if count <= _most_to_broadcast(keys) else keys.distinct()
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is in the set."""
-        return table.where(self._in_range).join(self._keys, self.key, "left_semi")
+        return table.where(self.in_range).join(self._keys, self.key, "left_semi")
 
     def others(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is not in the set."""
@@ -98,3 +114,23 @@ def fill_grid(down: DataFrame, across: DataFrame) -> DataFrame:
         .join(across.withColumn("_block", block), "_block")
         .drop("_block")
     )
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. Counting stops as soon as they are too many."""
+    return not rows.select().offset(_most_to_broadcast(rows)).take(1)
+
+
+def _most_to_broadcast(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if threshold.startswith("-"):
+        return 0
+    most_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(threshold)
+    return most_bytes // _weight(rows.schema)
+
+
+def _weight(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return sum(_weight(field.dataType) for field in data_type)
+    return LABEL_BYTES if isinstance(data_type, StringType) else NUMBER_BYTES

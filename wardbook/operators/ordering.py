@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators import joins
+from wardbook.operators.joins import hot_groups, join_null_safe, split_groups
 from wardbook.workspace import checkpointed
 
-LARGE_GROUP_ROWS = 100_000
+LARGE_GROUP_ROWS = 50_000
 SLICES_PER_LARGE_GROUP = 4
 
 
@@ -38,8 +38,8 @@ def running_totals(
         rows, groups = rows.withColumn("_everything", F.lit(0)), ["_everything"]
     rows = checkpointed(rows)
 
-    large = _large_groups(rows, groups)
-    rows_in_large = large.agg(F.sum("_rows")).first()[0]
+    large = hot_groups(rows, groups, LARGE_GROUP_ROWS)
+    rows_in_large = large.agg(F.sum("hot_rows")).first()[0]
     if not rows_in_large:
         return wanted.within(rows, groups).select(columns)
 
@@ -47,8 +47,7 @@ def running_totals(
         SLICES_PER_LARGE_GROUP * rows_in_large // LARGE_GROUP_ROWS,
         int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
-    small_rows = joins.join_null_safe(rows, F.broadcast(large), groups, "left_anti")
-    large_rows = joins.join_null_safe(rows, F.broadcast(large), groups, "left_semi")
+    large_rows, small_rows = split_groups(rows, large, groups)
     sliced = wanted.across_slices(large_rows, groups, slices)
     return wanted.within(small_rows, groups).select(columns).union(sliced.select(columns))
 
@@ -65,13 +64,6 @@ def number_rows(
     return running_totals(counted, groups, order, {name: "_one"}, next_values).drop("_one")
 
 
-def _large_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The groups to slice. One that misses the limit holds a negligible share of the rows."""
-    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_rows"))
-    largest_first = sizes.where(F.col("_rows") > LARGE_GROUP_ROWS).orderBy(F.desc("_rows"), *groups)
-    return checkpointed(largest_first.limit(joins.BROADCAST_ROWS))
-
-
 class _WindowColumns(NamedTuple):
     """The columns to add, and the two ways of adding them."""
 
@@ -103,7 +95,7 @@ class _WindowColumns(NamedTuple):
             after = F.col(f"_after_{name}")
             corrections[name] = F.when(F.col("_is_last"), after).otherwise(F.col(name))
         neighbours = F.broadcast(self._neighbours(rows, groups))
-        return joins.join_null_safe(windowed, neighbours, keys).withColumns(corrections)
+        return join_null_safe(windowed, neighbours, keys).withColumns(corrections)
 
     def _neighbours(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         """What lies before and after each slice: at most a row per large group and per slice."""

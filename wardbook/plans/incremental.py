@@ -1,7 +1,7 @@
 """Steps shared by the jobs that update stored tables from a delivery of changes.
 
 What a job has seen so far is kept in tables and published with its results, so the two can never
-disagree, and the work for a delivery follows the size of the delivery.
+disagree. Nothing is recomputed: a delivery only looks up its own keys in those tables.
 """
 
 from collections.abc import Sequence

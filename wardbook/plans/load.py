@@ -42,8 +42,9 @@ def load_exports(lines: DataFrame, database: Database) -> DataFrame:
 def write_exports(lines: DataFrame, draft: Draft) -> DataFrame:
     """The work of :func:`load_exports`, for a job that publishes the draft itself."""
     vetted = vet_exports(lines)
+    stays = _replace_stays(draft, vetted.stays)
     draft.replace(LOAD_REPORT, vetted.report)
-    return _replace_stays(draft, vetted.stays)
+    return stays
 
 
 def load_with_quarantine(staged: DataFrame, database: Database) -> DataFrame:
@@ -80,8 +81,8 @@ def load_with_quarantine(staged: DataFrame, database: Database) -> DataFrame:
 
 
 def _replace_stays(draft: Draft, stays: DataFrame) -> DataFrame:
-    """Start the table over. What was appended to or merged into the old one no longer applies."""
-    for table in (STAYS_TABLE, APPEND_LOG, MERGED_CHANGES):
+    """Start the table over. The records of what went into the old one no longer apply."""
+    for table in (STAYS_TABLE, LOAD_REPORT, APPEND_LOG, MERGED_CHANGES):
         draft.drop(table)
     draft.create(STAYS_TABLE, STAY_SCHEMA)
     return draft.append(STAYS_TABLE, stays)

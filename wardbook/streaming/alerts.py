@@ -106,7 +106,7 @@ def _advance_clock(draft: Draft, delivery: DataFrame) -> Column:
 
 def _without_followup(events: DataFrame, patients: KeySet, due_days: int) -> DataFrame:
     """Those patients with no follow-up or void between their first discharge and its due time."""
-    is_discharge = F.col("change_type") == DISCHARGE
+    events, is_discharge = events.where(patients.in_range), F.col("change_type") == DISCHARGE
     firsts = events.where(is_discharge).groupBy(KEY).agg(F.min("changed_at").alias("discharged_at"))
     due_at = F.col("discharged_at") + F.make_dt_interval(F.lit(due_days))
     discharges = checkpointed(patients.matching(firsts).withColumn("due_at", due_at))
