@@ -102,8 +102,9 @@ def shown(label: str) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, columns in SCHEMAS.items():
+            rows = connection.read_parquet(f"{data_dir}/{name}.parquet")
+            rows.project(", ".join(columns.names)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

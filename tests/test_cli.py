@@ -1,9 +1,12 @@
 """A working day on the command line. All records here are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import HEADER, change, frame, sorted_tuples, stay, write_data_folder, write_files
 from wardbook.cli import main
+from wardbook.registry import QUERIES
 from wardbook.sources.jdbc import JdbcDatabase
 
 
@@ -63,3 +66,8 @@ def test_take_over_from_a_relational_database(spark, settings, wardbook):
     assert "Oak" in wardbook("import-jdbc", "legacy")
     wardbook("export-jdbc", "mirror")
     assert sorted_tuples(relational.read("mirror")) == sorted_tuples(stays)
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []

@@ -1,4 +1,4 @@
-"""Column expressions against hand-worked values and plain Python."""
+"""Column expressions against hand-worked values and plain Python. Bad texts are made up."""
 
 import csv
 import io

@@ -37,6 +37,13 @@ def test_a_data_folder_may_hold_the_csv_files_themselves(spark, tmp_path):
     assert tuples(read_exports(spark, str(tmp_path))) == [(1, "a.csv", 1, HEADER)]
 
 
+def test_a_folder_without_exports_does_not_empty_the_table(spark, database, tmp_path):
+    load.store_stays(frame(spark, "stays", [stay(9)]), database)
+    with pytest.raises(FileNotFoundError, match="no CSV exports"):
+        load.load_csv_folder(write_files(tmp_path / "in", {"notes.txt": ["hello"]}), database)
+    assert stored_ids(database) == [9]
+
+
 def test_each_refused_file_is_reported_with_its_reason(database, tmp_path):
     backwards = ",".join(reversed(HEADER.upper().replace("_", " ").split(",")))
     files = {

@@ -19,6 +19,7 @@ from tests.support import (
     stay,
     write_files,
 )
+from wardbook.session import DEFAULT_SETTINGS
 from wardbook.sources.csv_folder import watch_csv_folder
 from wardbook.sources.inputs import read_stays, watch_parquet
 from wardbook.streaming import alerts, balances, counts, intake
@@ -45,8 +46,9 @@ class Feed:
         self.stream = watch_parquet(spark, str(self.folder), SCHEMAS[name])
 
     def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.name, rows), self.folder / f"{number}.parquet")
+        number, hidden = len(list(self.folder.iterdir())), self.folder / ".incoming"
+        pq.write_table(arrow_table(self.name, rows), hidden)
+        hidden.rename(self.folder / f"{number}.parquet")
 
 
 def forget_last_commit(database):
@@ -144,3 +146,26 @@ def test_beds_are_published_from_the_start_and_after_every_delivery(spark, datab
     stale = change(1, "correct", "2025-04-01", 1, bed_occupancy="ICU")
     feed.deliver([stale, change(3, "void", "2025-04-03", 1)])
     assert beds() == [("ICU", 1)]
+
+
+def test_a_running_stream_follows_its_feed_with_state_on_disk(spark, settings, database, tmp_path):
+    for name, value in DEFAULT_SETTINGS.items():
+        if ".streaming." in name:
+            settings(name, value)
+    feed = Feed(spark, tmp_path)
+    running = intake.start_current_stays(feed.stream, database, every="100 milliseconds")
+
+    def patients_after(*changes):
+        before = database.current().number
+        feed.deliver(changes)
+        while database.current().number == before:
+            running.processAllAvailable()
+        return [row[0] for row in sorted_tuples(database.read(intake.CURRENT_STAYS))]
+
+    try:
+        admissions = [change(patient, "admit", "2025-04-01", patient) for patient in (1, 2)]
+        assert patients_after(*admissions) == [1, 2]
+        assert patients_after(change(4, "void", "2025-04-03", 1)) == [2]
+        assert patients_after(change(3, "bill", "2025-04-02", 1)) == [2]
+    finally:
+        running.stop()

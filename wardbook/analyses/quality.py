@@ -54,15 +54,24 @@ def duplicate_stay_entries(stays: DataFrame) -> DataFrame:
     """Stays entered under several ids, each with its set's first id and size.
 
     Entries are the same stay when dates, diagnosis, doctor and bill are all filled and equal.
+    Nearly all sets are pairs, whose two ids the aggregate already knows. Only larger sets are
+    joined back to the stays, which usually spares the table a second shuffle.
     """
     complete = with_label_keys(stays.dropna(subset=SAME_STAY_COLUMNS), "diagnosis", "doctor")
-    repeated = (
+    sets = checkpointed(
         complete.groupBy(*SAME_STAY_COLUMNS)
-        .agg(F.min(KEY).alias("first_patient_id"), F.count("*").alias("entries"))
+        .agg(
+            F.min(KEY).alias("first_patient_id"),
+            F.max(KEY).alias("last_patient_id"),
+            F.count("*").alias("entries"),
+        )
         .where(F.col("entries") > 1)
     )
-    entries = join_group_facts(complete, repeated, SAME_STAY_COLUMNS)
-    return entries.select(KEY, "first_patient_id", "entries")
+    is_pair, columns = F.col("entries") == 2, [KEY, "first_patient_id", "entries"]
+    both_ids = F.explode(F.array("first_patient_id", "last_patient_id"))
+    in_pairs = sets.where(is_pair).withColumn(KEY, both_ids)
+    in_larger_sets = join_group_facts(complete, sets.where(~is_pair), SAME_STAY_COLUMNS)
+    return in_pairs.select(columns).union(in_larger_sets.select(columns))
 
 
 def lost_changes(stays: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Load, check and analyse hospital admission records on Apache Spark."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -158,6 +159,8 @@ def query(database: Database, given: Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = given.command(Database(get_session(), given.database, given.name), given)
     if result is not None:
         result.show(given.rows, truncate=False)

@@ -29,12 +29,12 @@ def key_violations(stays: DataFrame, pending: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(rows: DataFrame, batch: str, stored: DataFrame | None = None) -> DataFrame:
+def decide_batches(rows: DataFrame, batch: str, stored: DataFrame | None = None) -> DataFrame:
     """Decide which batches may be appended, as if they took turns by ascending ``batch`` number.
 
     One row per batch: ``batch_rows``, ``null_ids``, ``repeated_ids``, ``stored_ids`` and
     ``accepted``. An id counts as stored if ``stored`` or an earlier accepted batch holds it.
-    All batches are judged together, and only the ids that are wanted twice take part in the turns.
+    All batches are decided together, and only the ids that are wanted twice take part in the turns.
     """
     ids = checkpointed(rows.groupBy(F.col(batch).alias("batch"), F.col(KEY).alias("key")).count())
     has_id = F.col("key").isNotNull()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.ingest.conform import typed_rows
 from wardbook.ingest.exports import header_findings, read_headers, scan_records
-from wardbook.ingest.keys import judge_batches
+from wardbook.ingest.keys import decide_batches
 from wardbook.operators.joins import join_group_facts
 from wardbook.schema import STAY_COLUMNS
 from wardbook.workspace import checkpointed, materialized
@@ -47,7 +47,7 @@ def vet_exports(lines: DataFrame, stored: DataFrame | None = None) -> VettedExpo
     readable = _rows_of(records, files.where(F.isnull("fault")))
     fault = F.coalesce("fault", _key_fault())
     report = checkpointed(
-        files.join(judge_batches(readable, "file_id", stored), "file_id", "left").select(
+        files.join(decide_batches(readable, "file_id", stored), "file_id", "left").select(
             "file_id",
             "file_name",
             "records",

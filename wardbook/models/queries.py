@@ -1,5 +1,6 @@
 """The models as queries over a data folder, each tried on stays that it did not learn from."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from wardbook.models import forecasts, peer_groups, predictions, ratings
 from wardbook.sources.inputs import read_stays
 from wardbook.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 TRAINING_END = date(2024, 7, 1)
 FORECAST_ORIGIN = date(2025, 1, 6)
 
@@ -69,5 +72,7 @@ def _fit_save_and_score(
     predictor: predictions.Predictor, stays: DataFrame, new_stays: DataFrame
 ) -> DataFrame:
     model = predictor.fit(stays, discharged_before=TRAINING_END)
-    model.save(scratch_folder(stays.sparkSession, f"{predictor.column}_model"))
+    folder = scratch_folder(stays.sparkSession, f"{predictor.column}_model")
+    model.save(folder)
+    log.info("saved the model to %s", folder)
     return predictor.score(model, new_stays)

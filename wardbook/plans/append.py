@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.ingest.canonical import canonical_spellings, respell
-from wardbook.ingest.keys import judge_batches
+from wardbook.ingest.keys import decide_batches
 from wardbook.operators.joins import join_group_facts
 from wardbook.operators.ordering import running_totals
 from wardbook.schema import STAY_SCHEMA, STAYS_TABLE
@@ -30,7 +30,7 @@ def append_batches(pending: DataFrame, database: Database) -> DataFrame:
             pending = join_group_facts(pending, logged, ["batch_id"], "left_anti")
 
         added = F.when(F.col("accepted"), F.col("batch_rows")).otherwise(0)
-        verdicts = judge_batches(pending, "batch_id", stored).withColumn("added", added)
+        verdicts = decide_batches(pending, "batch_id", stored).withColumn("added", added)
         log = (
             running_totals(verdicts, [], ["batch_id"], {"table_rows": "added"})
             .withColumn("table_rows", F.col("table_rows") + stored.count())

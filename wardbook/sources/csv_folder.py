@@ -16,8 +16,14 @@ CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of every CSV file in the folder."""
-    return number_lines(_with_origin(spark.read.text(folder, pathGlobFilter=CSV_FILES)))
+    """The numbered lines of every CSV file in the folder.
+
+    A folder without any is an error: it is likely the wrong one, and would load as an empty table.
+    """
+    text = spark.read.text(folder, pathGlobFilter=CSV_FILES)
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV exports")
+    return number_lines(_with_origin(text))
 
 
 def watch_csv_folder(

@@ -13,6 +13,7 @@ takes one writer at a time; a job that finds its release number taken fails with
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -27,6 +28,8 @@ from wardbook.sources import catalog
 from wardbook.sources.files import Folder
 from wardbook.workspace import scratch_folder, side_by_side
 
+log = logging.getLogger(__name__)
+
 RELEASES = "_releases"
 MOST_FOLDERS = 32
 
@@ -186,6 +189,7 @@ class Database:
         yield draft
         if (draft.parts, draft.notes) != (previous.parts, previous.notes):
             self._releases.add(f"{draft.number:012d}.json", draft.to_json())
+            log.info("published release %d of %s", draft.number, self.folder)
         self._register(draft)
         for table in previous.parts.keys() - draft.parts.keys():
             catalog.forget_table(self.spark, f"{self.name}.{table}")

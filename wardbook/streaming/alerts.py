@@ -70,7 +70,7 @@ def start_followup_alerts(
     """Keep ``followup_alerts``: patients with no follow-up within ``due_days`` of discharge.
 
     Time is the feed's own: the latest ``changed_at`` so far. Patients not yet due wait in
-    ``followups_awaited``. A patient is judged anew whenever a change of theirs arrives, so a
+    ``followups_awaited``. A patient is checked anew whenever a change of theirs arrives, so a
     follow-up that was made in time withdraws the alert however late it is reported.
     """
     events = changes.select(KEY, "change_type", "changed_at")
@@ -85,8 +85,8 @@ def start_followup_alerts(
         is_due = F.col("due_at") < _advance_clock(draft, delivery)
         relevant = delivery.where(F.col("change_type").isin(DISCHARGE, FOLLOWUP, VOID))
         patients = KeySet(draft.append(FOLLOWUP_EVENTS, relevant), KEY)
-        judged = _without_followup(draft.read(FOLLOWUP_EVENTS), patients, due_days)
-        open_cases = checkpointed(judged.union(patients.others(draft.read(FOLLOWUPS_AWAITED))))
+        unmet = _without_followup(draft.read(FOLLOWUP_EVENTS), patients, due_days)
+        open_cases = checkpointed(unmet.union(patients.others(draft.read(FOLLOWUPS_AWAITED))))
         draft.upsert(FOLLOWUP_ALERTS, open_cases.where(is_due), patients)
         draft.replace(FOLLOWUPS_AWAITED, open_cases.where(~is_due))
 
