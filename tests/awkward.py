@@ -12,7 +12,7 @@ LABELS = {
     "diagnosis": [
         *["Flu"] * 6,
         *["flu", "FLU", "Flú", "Flu ", "Édema", "edema", "E\u0301DEMA", "Zoster", "ague, late"],
-        *["Ёж", "еж", "None", "", "\U0001d538 wide", "\uff21 wide", None],
+        *["Ёж", "еж", "None", "", "two\r\nlines\\", "\U0001d538 wide", "\uff21 wide", None],
     ],
     "bed_occupancy": [
         *["General"] * 6,

@@ -145,6 +145,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert workspace.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.wardbook.shared")
+    settings("spark.wardbook.shared", str(tmp_path))
+    assert ids(workspace.checkpointed(spark.range(2))) == [0, 1]
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.wardbook.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

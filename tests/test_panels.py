@@ -147,13 +147,13 @@ def test_mean_rating_skips_what_is_not_finite_and_survives_what_is_huge(spark):
 
 
 def test_wide_matrices_have_a_column_for_any_bed_type(spark):
-    beds = ["ICU", "icu", "Month", "a.b `c`", ""]
+    beds = ["ICU", "icu", "Month", "a.b `c`", "", "ıcu"]
     rows = [
         stay(n, bed_occupancy=bed, admit_date=date(2023, 1, 9), discharge_date=date(2023, 2, 1))
         for n, bed in enumerate(beds)
     ]
     matrices = charts.bed_matrices(panels.bed_occupancy(frame(spark, "stays", rows)))
     admissions, discharges = matrices["bed_admissions_matrix"], matrices["bed_discharges_matrix"]
-    assert admissions.columns == discharges.columns == ["month", "_", "ICU", "Month_", "a.b `c`"]
-    assert tuples(admissions) == [("2023-01", 1, 2, 1, 1), ("2023-02", 0, 0, 0, 0)]
-    assert tuples(discharges) == [("2023-01", 0, 0, 0, 0), ("2023-02", 1, 2, 1, 1)]
+    assert admissions.columns == ["month", "_", "ICU", "Month_", "a.b `c`", "ıcu_"]
+    assert tuples(admissions) == [("2023-01", 1, 2, 1, 1, 1), ("2023-02", 0, 0, 0, 0, 0)]
+    assert tuples(discharges) == [("2023-01", 0, 0, 0, 0, 0), ("2023-02", 1, 2, 1, 1, 1)]

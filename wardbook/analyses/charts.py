@@ -110,8 +110,8 @@ def _distinct_headings(labels: Sequence[str]) -> list[str]:
     """The labels as column names, with underscores added to any that is empty or taken."""
     headings, taken = [], {""}
     for heading in labels:
-        while heading.casefold() in taken:
+        while heading.upper() in taken:
             heading += "_"
-        taken.add(heading.casefold())
+        taken.add(heading.upper())
         headings.append(heading)
     return headings

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.joins import join_group_facts
 from wardbook.operators.ordering import running_totals
-from wardbook.schema import STAY_COLUMNS
+from wardbook.schema import LABELS, STAY_COLUMNS
 from wardbook.workspace import materialized
 
 CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
@@ -65,14 +65,16 @@ def number_lines(text: DataFrame, files_before: int = 0) -> DataFrame:
 def write_csv_folder(stays: DataFrame, folder: str) -> None:
     """Export stays to a new folder, as CSV files that load back into the same rows.
 
-    The format cannot carry a label that is a missing-value token or that has a line break.
+    The format has two limits: a label that is a missing-value token loads as null, and a record is
+    one line, so a line break in a label is written as a space.
     """
     # Floats would otherwise be written with an exponent when very large or very small.
     feedback = F.col("feedback").cast("string")
     plain_feedback = F.when(~feedback.contains("E"), feedback).when(
         feedback.isNotNull(), F.format_string("%.60f", "feedback")
     )
-    stays.withColumn("feedback", plain_feedback).select(*STAY_COLUMNS).write.csv(
+    one_line = {label: F.regexp_replace(label, r"[\r\n]", " ") for label in LABELS}
+    stays.withColumns({"feedback": plain_feedback, **one_line}).select(*STAY_COLUMNS).write.csv(
         folder,
         header=True,
         escape='"',
