@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, change, defined_result, frame, stay, tuples
@@ -78,6 +79,13 @@ def test_bed_counts_do_not_depend_on_the_deliveries(spark, database, awkward_dir
     assert_same_rows(after_repeat, after_both)
 
 
+def test_totals_cannot_be_continued_from_other_stays(spark, database, awkward_dir, empty_dir):
+    no_changes = read_changes(spark, empty_dir)
+    bed_flow.update_bed_flow(read_stays(spark, empty_dir), no_changes, database)
+    with pytest.raises(ValueError, match="started from other stays"):
+        bed_flow.update_bed_flow(read_stays(spark, awkward_dir), no_changes, database)
+
+
 def test_history_answers_for_any_moment(spark, database):
     changes = [
         change(1, "correct", "2025-04-02", 1, doctor="B"),

@@ -63,9 +63,8 @@ def diagnosis_test_points(
 
     Diagnoses are coded from 0 by falling number of stays, and tests by their column order.
     """
-    ranked = number_rows(
-        crosstab.withColumn("rarity", -F.col("Total_tests")), [], ["rarity", "diagnosis"], "place"
-    )
+    falling = crosstab.withColumn("minus_total", -F.col("Total_tests"))
+    ranked = number_rows(falling, [], ["minus_total", "diagnosis"], "place")
     caption = [F.coalesce("diagnosis", F.lit("None")), "tests", "total_tests"]
     return ranked.unpivot(["diagnosis", "place"], list(tests), "tests", "total_tests").select(
         "diagnosis",

@@ -35,8 +35,8 @@ def doctor_scorecard(stays: DataFrame) -> DataFrame:
             F.min(candidate).getField("diagnosis").alias("main_diagnosis"),
         )
     )
-    workloads = doctors.groupBy("patients").count().withColumn("lightness", -F.col("patients"))
-    ranks = running_totals(workloads, [], ["lightness"], {"as_busy": "count"}).select(
+    workloads = doctors.groupBy("patients").count().withColumn("minus_patients", -F.col("patients"))
+    ranks = running_totals(workloads, [], ["minus_patients"], {"as_busy": "count"}).select(
         "patients", (F.col("as_busy") - F.col("count") + 1).alias("workload_rank")
     )
     return doctors.join(ranks, "patients").select(

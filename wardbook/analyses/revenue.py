@@ -86,7 +86,8 @@ def revenue_concentration(stays: DataFrame, buckets: int = 100) -> DataFrame:
     all_stays, all_net = amounts.agg(F.sum(count), F.sum(net * count)).first()
     all_stays = F.lit(all_stays).cast("long")
 
-    ranges = running_totals(amounts.withColumn("thrift", -net), [], ["thrift"], {"end": "count"})
+    falling = amounts.withColumn("minus_net", -net)
+    ranges = running_totals(falling, [], ["minus_net"], {"end": "count"})
     start, end, bucket = F.col("end") - count, F.col("end"), F.col("bucket")
 
     def bucket_of(position: Column) -> Column:

@@ -53,7 +53,7 @@ def label_corrections(stays: DataFrame, dominance: int = 10) -> DataFrame:
         .groupBy("column_name", label_key("spelling").alias("key"))
         .agg(F.min("spelling").alias("label"), F.sum("count").alias("stays"))
     )
-    entry = F.struct((-F.col("stays")).alias("rarity"), "label", "stays")
+    entry = F.struct((-F.col("stays")).alias("minus_stays"), "label", "stays")
     one_edit_away = with_openings(labels, "key").select(
         "column_name", "key", F.min(entry).over(Window.partitionBy("column_name", "opening"))
     )

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import month_label, month_start
-from wardbook.plans.incremental import add_label_totals, note_spellings, signed_corrections
+from wardbook.plans.incremental import (
+    add_label_totals,
+    note_spellings,
+    pin_stays,
+    signed_corrections,
+)
 from wardbook.sources.database import Database, Draft
 
 BED_FLOW = "bed_flow"
@@ -26,6 +31,7 @@ def update_bed_flow(stays: DataFrame, changes: DataFrame, database: Database) ->
     takes back the stay's previous version and adds its new one. The ``_change`` columns tell how
     far the counts have moved from the first ones. A change that comes again counts once.
     """
+    pin_stays(database, BED_FLOW, stays)
     if BED_FLOW not in database.current():
         with database.next_release() as draft:
             draft.create(BED_FLOW, BED_FLOW_SCHEMA)

@@ -4,6 +4,7 @@ What a job has seen so far is kept in tables and published with its results, so
 disagree. Nothing is recomputed: a delivery only looks up its own keys in those tables.
 """
 
+import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from wardbook.operators.changes import CHANGE_ORDER, is_void, latest_changes
 from wardbook.operators.joins import KeySet
 from wardbook.operators.spellings import with_label_keys, with_shown_labels
 from wardbook.schema import KEY
-from wardbook.sources.database import Draft
+from wardbook.sources.database import Database, Draft
 from wardbook.workspace import checkpointed
 
 
@@ -49,12 +50,23 @@ def take_news(
     return News(changes, patients.matching(known), patients)
 
 
+def pin_stays(database: Database, job: str, stays: DataFrame) -> None:
+    """Refuse to continue a job from other files than those that its totals started from.
+
+    Corrections would otherwise take back amounts that were never added.
+    """
+    files = hashlib.sha256("\n".join(sorted(stays.inputFiles())).encode()).hexdigest()
+    with database.next_release() as draft:
+        if draft.notes.setdefault(f"{job}_stays", files) != files:
+            raise ValueError(f"{job} started from other stays; pass those, or use a new database")
+
+
 def signed_corrections(
     draft: Draft, ledger: str, stays: DataFrame, delivery: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """The ``columns`` of the stays that a delivery adds (``sign`` 1) and takes back (-1).
 
-    ``stays`` must be the same rows on every call: the table as it was before any change.
+    ``stays`` is the table as it was before any change; see :func:`pin_stays`.
     """
     news = take_news(draft, ledger, delivery, columns, remember=True)
     first_changed = news.patients.matching(stays).join(news.superseded, KEY, "left_anti")

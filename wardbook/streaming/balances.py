@@ -1,7 +1,7 @@
 """Totals that start from the stored stays and follow every correction and void.
 
 A change takes back what the stay's previous version added, and adds the new one. ``stays`` is the
-table before the first change, and must be the same rows when a job is started again.
+table before the first change, and must be the same files when a job is started again.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from wardbook.plans.incremental import (
     add_label_totals,
     add_totals,
     note_spellings,
+    pin_stays,
     signed_corrections,
 )
 from wardbook.sources.database import Database, Draft
@@ -55,6 +56,7 @@ def start_beds_in_use(
         corrections = signed_corrections(draft, f"{BEDS_IN_USE}_ledger", stays, delivery, values)
         add(draft, corrections, delivery)
 
+    pin_stays(database, BEDS_IN_USE, stays)
     moves = changes.select(*CHANGE_HEADING, *values)
     return follow(moves, database, BEDS_IN_USE, prepare, apply, every)
 
@@ -91,5 +93,6 @@ def start_net_revenue(
     def apply(draft: Draft, delivery: DataFrame) -> None:
         add(draft, signed_corrections(draft, f"{MONTHLY_REVENUE}_ledger", stays, delivery, values))
 
+    pin_stays(database, MONTHLY_REVENUE, stays)
     amounts = changes.select(*CHANGE_HEADING, *values)
     return follow(amounts, database, MONTHLY_REVENUE, prepare, apply, every)
