@@ -119,6 +119,27 @@ def test_split_fields_refuses_broken_quoting(readings):
     assert readings(split_fields, broken) == dict.fromkeys(broken)
 
 
+def fields_by_hand(line):
+    """RFC 4180, one character at a time; None for broken quoting."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (character == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "plain"
+    return None if state == "quoted" else fields
+
+
+def test_split_fields_agrees_with_a_state_machine_on_all_short_lines(readings):
+    lines = ["".join(line) for size in range(9) for line in itertools.product('a,"', repeat=size)]
+    assert readings(split_fields, lines) == {line: fields_by_hand(line) for line in lines}
+
+
 def test_split_fields_takes_very_long_lines(readings):
     line = '"' + 'a""' * 50_000 + '"' + ",b" * 50_000
     assert readings(split_fields, [line])[line] == ['a"' * 50_000, *["b"] * 50_000]

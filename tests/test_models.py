@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, run_sql, shown, sorted_tuples, stay
-from wardbook.models import forecasts, peer_groups, predictions
+from wardbook.models import forecasts, peer_groups, predictions, raking
 from wardbook.models import queries as models
 from wardbook.models.queries import FORECAST_ORIGIN, TRAINING_END
 from wardbook.schema import LABELS
@@ -166,6 +166,18 @@ def test_raking_weights_are_products_that_meet_both_margins(spark, any_dir):
     assert np.exp(margins @ log_factors) == pytest.approx(cells.weight.to_numpy())
 
 
+def test_raking_copes_with_years_that_share_almost_no_bed_type(spark):
+    # The cells form a chain, so the margins leave each cell only patients / rated as its weight.
+    cells = [(2021, "a", 900, 100), (2021, "b", 7, 1), (2022, "b", 800, 800), (2023, "c", 2, 1)]
+    rows = [
+        stay(1, admit_date=date(year, 1, 1), bed_occupancy=bed, feedback=4 if n < rated else None)
+        for year, bed, patients, rated in cells
+        for n in range(patients)
+    ]
+    weights = sorted_tuples(raking.feedback_raking_weights(frame(spark, "stays", rows)))
+    assert [row[-1] for row in weights] == pytest.approx([9, 7, 1, 2], rel=1e-8)
+
+
 def assert_settled_groups(groups, stays, wanted):
     counts = pd.crosstab(stays.doctor, stays.diagnosis)
     counts = counts[counts.sum(axis=1) >= 20]

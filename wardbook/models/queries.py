@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.stays import stay_days
-from wardbook.models import forecasts, peer_groups, predictions, ratings
+from wardbook.models import forecasts, peer_groups, predictions, raking, ratings
 from wardbook.sources.inputs import read_stays
 from wardbook.workspace import scratch_folder
 
@@ -60,7 +60,7 @@ def doctor_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that let the rated stays stand for all stays."""
-    return ratings.feedback_raking_weights(read_stays(spark, data_dir))
+    return raking.feedback_raking_weights(read_stays(spark, data_dir))
 
 
 def doctor_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,17 @@
-"""Making ratings comparable: across doctors with different cases, and across who answers."""
+"""Ratings that are comparable across doctors who treat different cases."""
 
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import year_of
 from wardbook.functions.stays import rating_in_range
 from wardbook.models.case_mix import CaseMix
-from wardbook.operators.spellings import merge_crossed_spellings, merge_spellings
+from wardbook.operators.spellings import merge_crossed_spellings
 
 RELATIVE_TOLERANCE = 1e-10
 MOST_SOLVER_PASSES = 1_000
-MOST_RAKING_SWEEPS = 1_000_000
-
-# Years times bed types, which does not grow with the number of stays.
-MOST_RAKING_CELLS = 1_000_000
 
 
 def doctor_rating_effects(stays: DataFrame, ridge: float = 10.0) -> DataFrame:
@@ -51,28 +44,6 @@ def doctor_rating_effects(stays: DataFrame, ridge: float = 10.0) -> DataFrame:
     )
 
 
-def feedback_raking_weights(stays: DataFrame) -> DataFrame:
-    """Weights that let the rated stays stand for all stays, by year and by bed type at once.
-
-    The stays are reduced to one cell per year and bed type on the cluster. That small table is
-    then scaled to each of its two margins in turn until both fit.
-    """
-    counts = stays.groupBy("bed_occupancy", year_of("admit_date").alias("Years")).agg(
-        F.count("*").alias("patients"), F.count("feedback").alias("rated")
-    )
-    cells = (
-        merge_spellings(counts, "bed_occupancy", "Years")
-        .where(F.col("rated") > 0)
-        .select("Years", "bed_occupancy", "patients", "rated")
-        .limit(MOST_RAKING_CELLS + 1)
-        .toArrow()
-    )
-    if len(cells) > MOST_RAKING_CELLS:
-        raise ValueError(f"more than {MOST_RAKING_CELLS} pairs of year and bed type")
-    weights = pa.array(_rake(cells.to_pandas(), ["Years", "bed_occupancy"]), pa.float64())
-    return stays.sparkSession.createDataFrame(cells.append_column("weight", weights))
-
-
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
@@ -90,16 +61,3 @@ def _conjugate_gradients(
         previous_error, error = error, residual @ (residual / diagonal)
         direction = residual / diagonal + error / previous_error * direction
     raise ArithmeticError("the rating effects did not converge")
-
-
-def _rake(cells: pd.DataFrame, margins: list[str]) -> np.ndarray:
-    patients, rated = cells["patients"].to_numpy(float), cells["rated"].to_numpy(float)
-    groupings = [pd.factorize(cells[margin], use_na_sentinel=False)[0] for margin in margins]
-    weights = np.ones(len(cells))
-    for _ in range(MOST_RAKING_SWEEPS):
-        for groups in groupings:
-            shortfall = np.bincount(groups, patients) / np.bincount(groups, weights * rated)
-            weights = weights * shortfall[groups]
-        if np.allclose(shortfall, 1, rtol=0, atol=1e-13):
-            return weights
-    raise ArithmeticError("the raking weights did not converge")
