@@ -132,7 +132,8 @@ def _staged(rng: random.Random) -> list[dict]:
 
 
 def _field(rng: random.Random, text: str | None) -> str:
-    text = text or ""
+    """The text as a CSV field. A record is one line, so it cannot keep a line break."""
+    text = (text or "").replace("\r\n", " ")
     if '"' in text or "," in text or rng.random() < 0.1:
         return '"' + text.replace('"', '""') + '"'
     return text
