@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.operators.spellings import merge_spellings
+from wardbook.operators.spellings import merge_keyed_spellings
 
 
 def daily_bed_census(stays: DataFrame, report_date: date) -> DataFrame:
@@ -32,20 +32,21 @@ def doctor_peak_caseload(stays: DataFrame, report_date: date) -> DataFrame:
     was_empty = F.col("patients") == F.col("arrivals") - F.col("departures")
     runs = (
         spans.withColumn(
-            "run", F.count_if(was_empty).over(Window.partitionBy("doctor").orderBy("day"))
+            "run", F.count_if(was_empty).over(Window.partitionBy("label_key").orderBy("day"))
         )
-        .groupBy("doctor", "run")
+        .groupBy("label_key", "doctor", "run")
         .agg(
             F.sum("nights").alias("nights"),
             F.min(F.struct(-F.col("patients"), "day", "patients")).alias("peak"),
         )
     )
-    return runs.groupBy("doctor").agg(
+    doctors = runs.groupBy("label_key", "doctor").agg(
         F.min("peak").getField("patients").alias("peak_patients"),
         F.min("peak").getField("day").alias("peak_date"),
         F.sum("nights").alias("busy_days"),
         F.max("nights").alias("longest_busy_run"),
     )
+    return doctors.drop("label_key")
 
 
 def _occupied_spans(stays: DataFrame, label: str, report_date: date) -> DataFrame:
@@ -61,9 +62,9 @@ def _occupied_spans(stays: DataFrame, label: str, report_date: date) -> DataFram
             F.count_if(F.col("move") == 1).alias("departures"),
         )
     )
-    by_day = Window.partitionBy(label).orderBy("day")
+    by_day = Window.partitionBy("label_key").orderBy("day")
     return (
-        merge_spellings(cells, label, "day")
+        merge_keyed_spellings(cells, label, "day")
         .dropna(subset="day")
         .withColumns(
             {

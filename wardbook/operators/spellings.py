@@ -24,13 +24,19 @@ def merge_spellings(
     calendar terms or the like, which keeps a label's cells few. All remaining columns are summed
     unless ``merges`` names another aggregate for them.
     """
+    return merge_keyed_spellings(cells, label, *keys, **merges).drop("label_key")
+
+
+def merge_keyed_spellings(
+    cells: DataFrame, label: str, *keys: str, **merges: Callable[[str], Column]
+) -> DataFrame:
+    """:func:`merge_spellings` plus ``label_key``, by which later steps group without a shuffle."""
     measures = [name for name in cells.columns if name not in (label, *keys)]
     return (
-        cells.withColumn("_key", label_key(label))
-        .withColumn(label, F.min(label).over(Window.partitionBy("_key")))
-        .groupBy("_key", label, *keys)
+        cells.withColumn("label_key", label_key(label))
+        .withColumn(label, F.min(label).over(Window.partitionBy("label_key")))
+        .groupBy("label_key", label, *keys)
         .agg(*(merges.get(name, F.sum)(name).alias(name) for name in measures))
-        .drop("_key")
     )
 
 
