@@ -7,9 +7,9 @@ within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wardbook.workspace import checkpointed
 
@@ -20,9 +20,9 @@ MOST_HOT_GROUPS = 50_000
 PROBE_FRACTION = 0.001
 PROBE_HITS = 20
 
-# What a value is taken to weigh in a broadcast.
-NUMBER_BYTES = 8
-LABEL_BYTES = 64
+# What every value weighs in a broadcast, besides the content of a text or an array.
+SLOT_BYTES = 8
+_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, StructType)
 
 GRID_BLOCKS = 16
 
@@ -38,7 +38,7 @@ def join_null_safe(
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark stored or checkpointed ``rows`` for broadcast, but only if their count allows it."""
-    return F.broadcast(rows) if _is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_group_facts(
@@ -52,7 +52,7 @@ def join_group_facts(
     finds the hot groups; it steers how rows are joined, never which.
     """
     facts = checkpointed(facts)
-    if _is_small(facts):
+    if is_small(facts):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
 
     hot = hot_groups(rows.select(*keys).sample(PROBE_FRACTION, seed=0), keys, PROBE_HITS)
@@ -90,7 +90,7 @@ class KeySet:
         count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         self.key = key
         self.in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
-        self._keys = F.broadcast(keys) if count <= _most_to_broadcast(keys) else keys.distinct()
+        self._keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is in the set."""
@@ -116,21 +116,31 @@ def fill_grid(down: DataFrame, across: DataFrame) -> DataFrame:
     )
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows may be broadcast. Counting stops as soon as they are too many."""
-    return not rows.select().offset(_most_to_broadcast(rows)).take(1)
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. They are weighed only if their number leaves a doubt."""
+    allowed = _broadcast_bytes(rows.sparkSession)
+    if rows.select().offset(allowed // (SLOT_BYTES * len(rows.columns))).take(1):
+        return False
+    if not any(isinstance(field.dataType, _OF_ANY_SIZE) for field in rows.schema):
+        return True
+    weight = _weight(F.struct("*"), rows.schema)
+    return (rows.agg(F.sum(weight)).first()[0] or 0) <= allowed
 
 
-def _most_to_broadcast(rows: DataFrame) -> int:
-    spark = rows.sparkSession
+def _broadcast_bytes(spark: SparkSession) -> int:
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     if threshold.startswith("-"):
         return 0
-    most_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(threshold)
-    return most_bytes // _weight(rows.schema)
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(threshold)
 
 
-def _weight(data_type: DataType) -> int:
+def _weight(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(SLOT_BYTES).cast("long")
     if isinstance(data_type, StructType):
-        return sum(_weight(field.dataType) for field in data_type)
-    return LABEL_BYTES if isinstance(data_type, StringType) else NUMBER_BYTES
+        return sum(_weight(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        of_items = F.aggregate(value, slot, lambda w, one: w + _weight(one, data_type.elementType))
+        return F.coalesce(of_items, slot)
+    if isinstance(data_type, (StringType, BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
