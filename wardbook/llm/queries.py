@@ -1,13 +1,18 @@
 """Each corpus operator over the ``documents`` of a data folder, reported in a few plain columns."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import quality, secret_scan, sharding
+from wardbook.llm import decontamination, licenses, packing, quality, secret_scan, sharding
+from wardbook.llm.license_templates import PHRASES
 from wardbook.llm.spans import listed
-from wardbook.llm.tables import read_documents, whole_text
+from wardbook.llm.tables import read_benchmark, read_documents, whole_text
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +28,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or grants; ``score`` is their share of its words."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    phrases = F.filter("licenses", lambda match: match.template < len(PHRASES))
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.col("license_share").alias("score"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "containment", "item_ids")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal bytes."""
     return sharding.shard_by_bytes(read_documents(spark, data_dir), shards=8).select(
@@ -36,6 +67,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = pack_for_training(read_documents(spark, data_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """Pack with the standard tokenizer, from the folder that ``TOKENIZER_DIR`` names."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT_ID)
+
+
 def _span_report(docs: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans of the base kinds, and a list of all spans."""
 
