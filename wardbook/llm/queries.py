@@ -6,8 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import decontamination, licenses, packing, quality, secret_scan, sharding
+from wardbook.llm import (
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeats,
+    scoring,
+    secret_scan,
+    sharding,
+)
+from wardbook.llm.arrays import total
 from wardbook.llm.license_templates import PHRASES
+from wardbook.llm.pii_examples import seed_examples
 from wardbook.llm.spans import listed
 from wardbook.llm.tables import read_benchmark, read_documents, whole_text
 
@@ -18,7 +31,7 @@ END_OF_DOCUMENT_ID = 1
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document."""
     scanned = secret_scan.scan_secrets(read_documents(spark, data_dir))
-    return _span_report(scanned, [rule.kind for rule in secret_scan.BASE_RULES])
+    return _span_report(scanned, "spans", [rule.kind for rule in secret_scan.BASE_RULES])
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +60,18 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to earlier documents that share 50 bytes or more with it."""
+    lengths = F.transform("removed", lambda run: run.end - run.start)
+    return repeats.remove_repeats(read_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        total(lengths).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which."""
     docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
@@ -54,6 +79,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "containment", "item_ids")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models learnt from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return scoring.score_texts(read_documents(spark, data_dir), held_out)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document."""
+    docs = read_documents(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.fit_model(seed_examples(docs)))
+    return _span_report(found, "base_spans", pii.BASE_KINDS)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal bytes."""
     return sharding.shard_by_bytes(read_documents(spark, data_dir), shards=8).select(
@@ -67,6 +105,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and its number of links."""
+    return near_duplicates.jaccard_components(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = pack_for_training(read_documents(spark, data_dir))
@@ -79,11 +122,11 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT_ID)
 
 
-def _span_report(docs: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """Counts and a digest of the spans of the base kinds, and a list of all spans."""
+def _span_report(docs: DataFrame, base: str, base_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the ``base`` spans of the base kinds, and a list of all spans."""
 
     def of(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+        return F.filter(base, lambda span: span.kind.isin(*kinds))
 
     return docs.select(
         "doc_id",
