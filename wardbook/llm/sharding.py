@@ -106,13 +106,14 @@ def shard_by_bytes(
     ]
     splitters = _refine(sizes, bins, goals)
 
-    rows_before = number_array([0, *(rows for _, rows in splitters)], "long")
+    before = [0, *(rows for _, rows in splitters)]
+    first_slots = [rows - before[number - number % parts] for number, rows in enumerate(before)]
     in_range = F.row_number().over(Window.partitionBy(part).orderBy(place)) - 1
     return (
         placed.withColumn(part, _probes_up_to(F.col(place), [at for at, _ in splitters if at]))
         .repartitionById(shards * parts, part)
         .withColumn("shard", (F.col(part) / parts).cast("int"))
-        .withColumn("slot", rows_before[F.col(part)] + in_range)
+        .withColumn("slot", number_array(first_slots, "long")[F.col(part)] + in_range)
         .drop(place, part)
     )
 
