@@ -1,14 +1,24 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a chain's length, and the links never multiply.
+number of passes grows with the logarithm of a chain's length, and the links never multiply. Each
+task first contracts its own links to stars, which leaves the passes little or nothing to do.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.joins import join_group_facts
 from wardbook.workspace import checkpointed
 
+BATCHES_PER_CONTRACTION = 100
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map nodes to the smallest node that they are connected to, as ``(node, root)``.
@@ -19,16 +29,35 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = checkpointed(links.distinct())
+    links = checkpointed(_contracted(links.distinct()))
     while not _only_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Point each node at the least node that a bounded run of the task's links connects it to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, BATCHES_PER_CONTRACTION)):
+            ends = pa.concat_arrays([batch[side] for side in ("node", "root") for batch in run])
+            nodes = ends.unique().sort()
+            ends = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            stars = pa.record_batch([nodes, nodes.take(roots)], ["node", "root"])
+            yield stars.filter(roots != np.arange(len(nodes)))
+
+    return links.mapInArrow(contract, links.schema.toNullable())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the least node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return links.join(least, "root", "left").select(
+    return join_group_facts(links, least, ["root"], "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
