@@ -125,6 +125,25 @@ def test_a_short_steady_history_is_carried_forward(spark):
     assert list(rows.forecast) == pytest.approx([1] * 7)
 
 
+def test_a_fourth_year_of_history_shapes_the_season(spark):
+    days = [FORECAST_ORIGIN - timedelta(back) for back in range(1, 5 * 364)]
+
+    def first_day(admissions):
+        rows = (stay(1, admit_date=day, bed_occupancy="ICU") for day in admissions)
+        forecast = forecasts.forecast_admissions(frame(spark, "stays", rows), FORECAST_ORIGIN, 1)
+        return forecast.first().forecast
+
+    busy_week = [FORECAST_ORIGIN - 4 * A_YEAR + timedelta(day) for day in range(7)] * 10
+    assert first_day(days) == pytest.approx(1, abs=0.01)
+    assert first_day(days + busy_week) == pytest.approx(1 + 10 * 77 / 196 / 4, abs=0.02)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(predictions, "MOST_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        predictions.LENGTH_OF_STAY.fit(read_stays(spark, awkward_dir), TRAINING_END)
+
+
 def test_forecasts_are_finite_on_any_data(spark, any_dir):
     lab = local(models.forecast_lab_demand(spark, any_dir))
     values = np.append(lab.forecast, local(models.forecast_admissions(spark, any_dir)).forecast)
@@ -205,7 +224,7 @@ def test_peer_groups_do_not_depend_on_partitioning(spark, sample_dir):
 
 
 def test_a_group_that_falls_empty_is_started_again(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(peer_groups, "_spread_out", lambda profiles, groups: profiles[[0] * groups])
+    monkeypatch.setattr(peer_groups, "_spread_out", lambda profiles, groups: [0] * groups)
     groups = peer_groups.doctor_peer_groups(read_stays(spark, sample_dir), groups=4)
     assert_settled_groups(local(groups), shown_stays(sample_dir), 4)
 

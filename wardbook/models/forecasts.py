@@ -3,8 +3,8 @@
 A day's forecast is the product of three things:
 
 - the series' *level*, its mean over the last half year;
-- the *season*: in earlier years, the smoothed count around the same day relative to the level
-  then. A small series borrows this ratio from all series together;
+- the *season*: in all earlier years, the smoothed count around the same day relative to the level
+  then. A year counts as far as its level is known, and a small series borrows from all series;
 - the *weekday's* share of all counts.
 """
 
@@ -21,7 +21,6 @@ from wardbook.operators.spellings import merge_spellings
 from wardbook.workspace import checkpointed
 
 YEAR_DAYS = 364
-YEARS_BACK = 3
 LEVEL_DAYS = 182
 
 # Half the width of the smoothing triangle. Whole weeks weigh all weekdays alike.
@@ -30,7 +29,6 @@ SMOOTHING_DAYS = 14
 # A series trusts its own season as much as the pooled one when its past levels sum to this.
 POOLING_LEVEL = 50
 
-# The earliest counts, up to this share, may be mistyped years and do not start the history.
 STRAY_SHARE = 0.002
 
 # Stock covers this many standard deviations, of counting noise and a relative model error.
@@ -38,12 +36,14 @@ STOCK_DEVIATIONS = 2
 MODEL_ERROR = 0.1
 
 
-def forecast_admissions(stays: DataFrame, origin: date, days: int = 84) -> DataFrame:
+def forecast_admissions(
+    stays: DataFrame, origin: date, days: int = 84, stray_share: float = STRAY_SHARE
+) -> DataFrame:
     """Daily admissions per bed type from ``origin`` on, beside the actual ones where known."""
     cells = stays.groupBy("bed_occupancy", "admit_date").count().toDF("series", "day", "count")
     counts = checkpointed(merge_spellings(cells, "series", "day").dropna())
     bed_types = counts.where(F.col("day") < origin).select("series").distinct()
-    forecasts = forecast_days(counts, bed_types, origin, days)
+    forecasts = forecast_days(counts, bed_types, origin, days, stray_share)
     return forecasts.toDF("bed_occupancy", "forecast_date", "actual_admissions", "forecast")
 
 
@@ -52,6 +52,7 @@ def forecast_lab_demand(
     origin: date,
     weeks: int = 12,
     tests: Sequence[str] = tuple(STANDARD_TESTS.values()),
+    stray_share: float = STRAY_SHARE,
 ) -> DataFrame:
     """Weekly demand per test from the Monday ``origin`` on, and a stock that should cover it."""
     if origin.weekday() != 0:
@@ -70,17 +71,20 @@ def forecast_lab_demand(
     forecast = F.col("forecast")
     deviation = F.sqrt(forecast + (forecast * MODEL_ERROR) ** 2)
     return (
-        forecast_days(counts, names, origin, weeks * 7)
+        forecast_days(counts, names, origin, weeks * 7, stray_share)
         .groupBy(F.col("series").alias("test"), week_start("day").alias("week_start"))
         .agg(F.sum("actual").alias("actual_tests"), F.sum(forecast).alias("forecast"))
         .withColumn("stock_level", F.ceil(forecast + deviation * STOCK_DEVIATIONS))
     )
 
 
-def forecast_days(counts: DataFrame, series: DataFrame, origin: date, days: int) -> DataFrame:
+def forecast_days(
+    counts: DataFrame, series: DataFrame, origin: date, days: int, stray_share: float = STRAY_SHARE
+) -> DataFrame:
     """``series, day, actual, forecast`` for each of ``series`` and ``days`` days from ``origin``.
 
-    ``counts`` holds ``series, day, count``. Only days before ``origin`` shape the forecast.
+    ``counts`` holds ``series, day, count``. Only days before ``origin`` shape the forecast. The
+    earliest ``stray_share`` of the counts are taken for mistyped years; 0 trusts them all.
     """
     if not 0 < days <= YEAR_DAYS - SMOOTHING_DAYS:
         raise ValueError(f"a forecast reaches 1 to {YEAR_DAYS - SMOOTHING_DAYS} days ahead")
@@ -89,17 +93,17 @@ def forecast_days(counts: DataFrame, series: DataFrame, origin: date, days: int)
     history = counts.where(ahead < 0)
 
     start, *per_weekday = history.agg(
-        F.percentile(ahead, STRAY_SHARE, F.col("count")),
+        F.percentile(ahead, stray_share, F.col("count")),
         *(_count_where(F.pmod(ahead, F.lit(7)) == day) + 1 for day in range(7)),
     ).first()
     known_days = int(-start) if start else LEVEL_DAYS
-    years = [n for n in range(1, YEARS_BACK + 1) if n * YEAR_DAYS + LEVEL_DAYS <= known_days]
+    history = history.where(ahead >= -known_days)
     weekday = F.lit([7 * count / sum(per_weekday) for count in per_weekday])[ahead % 7]
 
     grid = (
-        series.join(_levels(history, years, min(known_days, LEVEL_DAYS)), "series", "left")
+        series.join(_levels(history, min(known_days, LEVEL_DAYS)), "series", "left")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .join(_same_days_before(history, years, days), ["series", "ahead"], "left")
+        .join(_same_days_before(history, known_days, days), ["series", "ahead"], "left")
         .join(counts.where(ahead.between(0, days - 1)), ["series", "ahead"], "left")
         .fillna(0)
     )
@@ -119,25 +123,26 @@ def _count_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
 
-def _levels(history: DataFrame, years: list[int], level_days: int) -> DataFrame:
-    """Each series' ``level`` now, and the sum of its levels so many ``years`` before."""
+def _levels(history: DataFrame, level_days: int) -> DataFrame:
+    """Each series' ``level`` now, and the sum of its levels at this time of earlier years."""
     days_ago = -F.col("ahead") - 1
     years_ago, in_window = F.floor(days_ago / YEAR_DAYS), days_ago % YEAR_DAYS < level_days
     return history.groupBy("series").agg(
         (_count_where(in_window & (years_ago == 0)) / level_days).alias("level"),
-        (_count_where(in_window & years_ago.isin(years)) / level_days).alias("level_then"),
+        (_count_where(in_window & (years_ago > 0)) / level_days).alias("level_then"),
     )
 
 
-def _same_days_before(history: DataFrame, years: list[int], days: int) -> DataFrame:
-    """For each day ahead, the smoothed counts so many ``years`` before it, summed."""
+def _same_days_before(history: DataFrame, known_days: int, days: int) -> DataFrame:
+    """For each day ahead, the smoothed counts on that day of all earlier years, summed."""
     reach = SMOOTHING_DAYS - 1
-    weight = (SMOOTHING_DAYS - F.abs("shift")) / SMOOTHING_DAYS**2
+    centre = F.col("ahead") + F.col("shift")
+    years_ago, day = -F.floor(centre / YEAR_DAYS), F.pmod(centre, F.lit(YEAR_DAYS))
+    level_known = F.least((known_days - years_ago * YEAR_DAYS) / LEVEL_DAYS, F.lit(1))
+    weight = level_known * (SMOOTHING_DAYS - F.abs("shift")) / SMOOTHING_DAYS**2
     return (
-        history.withColumn("years", F.explode(F.lit(years).cast("array<int>")))
-        .withColumn("ahead", F.col("ahead") + F.col("years") * YEAR_DAYS)
-        .where(F.col("ahead").between(-reach, days - 1 + reach))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        .groupBy("series", (F.col("ahead") + F.col("shift")).alias("ahead"))
+        history.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .where((years_ago > 0) & (day < days) & (level_known > 0))
+        .groupBy("series", day.alias("ahead"))
         .agg(F.sum(F.col("count") * weight).alias("count_then"))
     )

@@ -1,22 +1,27 @@
 """Doctors grouped by the mix of diagnoses they treat, by k-means on their sparse profiles.
 
 MLlib's k-means may leave groups empty, and its result depends on partitioning. Peer groups must be
-complete and the same on every run, so the passes are plain aggregations over whole numbers.
+complete and the same on every run, so the passes are plain sums of whole numbers. Each cell, a
+doctor's share in one diagnosis, carries the centres' values for that diagnosis.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.models.case_mix import CaseMix
+from wardbook.models.two_way import within
 from wardbook.operators.spellings import merge_crossed_spellings
+from wardbook.workspace import checkpointed, measured
 
 SEED_CANDIDATES_PER_GROUP = 20
-SETTLED_SHIFT = 1e-4
+SEED_DIMENSIONS = 4096
 MOST_PASSES = 1_000
 
-# Shares are summed as multiples of this, so that the order of summing cannot matter.
-SHARE_UNIT = 2.0**-32
+# A doctor changes group only for a centre that is nearer by more than this.
+NOTABLY_NEARER = 5e-4
+
+# Fractions are summed as multiples of this, so that the order of summing cannot matter.
+UNIT = 2.0**-36
 
 
 def doctor_peer_groups(stays: DataFrame, groups: int = 12, least_stays: int = 20) -> DataFrame:
@@ -27,41 +32,84 @@ def doctor_peer_groups(stays: DataFrame, groups: int = 12, least_stays: int = 20
     each profile is a group.
     """
     labels = ["doctor", "diagnosis"]
-    cells = stays.groupBy(*labels).agg(F.count("*").alias("stays"))
-    mix = CaseMix(merge_crossed_spellings(cells, labels).dropna())
-    busy = mix.doctors.where(F.col("stays") >= least_stays)
-    doctors = busy.withColumnRenamed("stays", "patients")
-
-    by_lot = _profiles(doctors).distinct().orderBy(F.xxhash64("places", "shares"))
-    candidates = _dense(by_lot.limit(groups * SEED_CANDIDATES_PER_GROUP), mix.width)
-    centres = _spread_out(candidates, groups) if len(candidates) else np.zeros((1, mix.width))
+    cells = checkpointed(
+        merge_crossed_spellings(stays.groupBy(*labels).count(), labels)
+        .dropna()
+        .withColumn("patients", within("doctor", "count"))
+        .where(F.col("patients") >= least_stays)
+        .select(*labels, "patients", (F.col("count") / F.col("patients")).alias("share"))
+    )
+    seeds = _seeds(cells, groups)
+    numbers, group = range(max(len(seeds), 1)), F.col("peer_group")
+    cells = cells.withColumn("peer_group", _moved(dict(zip(seeds, numbers)), F.lit(None)))
+
+    nearest = F.array_min("distances")
+    stays_put = F.coalesce(F.col("distance") <= nearest + NOTABLY_NEARER, F.lit(False))
+    chosen = F.when(stays_put, group).otherwise(F.array_position("distances", nearest) - 1)
     for _ in range(MOST_PASSES):
-        members = _nearest_centre(mix, doctors, centres)
-        means = _group_means(members, centres.shape)
-        if np.linalg.norm(means - centres, axis=1).max() <= SETTLED_SHIFT:
-            return members.select("doctor", "patients", "peer_group", "distance")
-        empty = np.flatnonzero(~means.any(axis=1))
-        if len(empty):
-            misfits = _profiles(members.orderBy(F.desc("distance"), "doctor").limit(len(empty)))
-            means[empty] = _dense(misfits, mix.width)
-        centres = means
+        cells, outcome = measured(
+            _with_distances(cells, numbers).withColumn("peer_group", chosen),
+            moving=F.count_if(~stays_put),
+            filled=F.collect_set(group),
+        )
+        if empty := sorted(set(range(len(seeds))) - set(outcome["filled"])):
+            doctors = cells.select("doctor", nearest.alias("nearest")).distinct()
+            misfits = doctors.orderBy(F.desc("nearest"), "doctor").take(len(empty))
+            restarts = {row.doctor: number for row, number in zip(misfits, empty)}
+            cells = cells.withColumn("peer_group", _moved(restarts, group))
+        elif not outcome["moving"]:
+            return cells.select("doctor", "patients", group, "distance").distinct()
     raise ArithmeticError("the peer groups did not settle")
 
 
-def _profiles(doctors: DataFrame) -> DataFrame:
-    shares = F.transform("entries", lambda entry: entry.stays / F.col("patients"))
-    return doctors.select(F.col("entries.place").alias("places"), shares.alias("shares"))
+def _units(fraction: Column) -> Column:
+    return F.rint(fraction / UNIT).cast("long")
+
+
+def _moved(groups: dict[str, int], otherwise: Column) -> Column:
+    cases = (F.when(F.col("doctor") == doctor, number) for doctor, number in groups.items())
+    return F.coalesce(*cases, otherwise).cast("long")
+
+
+def _with_distances(cells: DataFrame, numbers: range) -> DataFrame:
+    """Add the doctor's ``distances`` to the means of all groups, and ``distance`` to the own one."""
+    share, centres = F.col("share"), F.col("centres")
+    members = [_units(F.when(F.col("peer_group") == n, share).otherwise(0)) for n in numbers]
+    sums = F.array(*(within("diagnosis", part) * UNIT for part in members))
+    # A profile sums to 1, so a group's total is its size.
+    cells, totals = measured(
+        cells.withColumn("centres", sums),
+        sizes=F.array(*(F.rint(F.zeroifnull(F.sum(part)) * UNIT) for part in members)),
+        squares=F.array(
+            *(F.sum((part * centres[n]).cast("decimal(38,0)")) for n, part in enumerate(members))
+        ),
+    )
+
+    def distance(number: int) -> Column:
+        size = max(totals["sizes"][number], 1)
+        square = float(totals["squares"][number] or 0) * UNIT / size**2
+        own_part = within("doctor", _units(share * (share - 2 * centres[number] / size))) * UNIT
+        return F.sqrt(F.greatest(own_part + square, F.lit(0.0)))
+
+    cells = cells.withColumn("distances", F.array(*map(distance, numbers)))
+    return cells.withColumn("distance", F.get("distances", F.col("peer_group").cast("int")))
 
 
-def _dense(few_profiles: DataFrame, width: int) -> np.ndarray:
-    rows = few_profiles.collect()
-    vectors = np.zeros((len(rows), width))
-    for vector, row in zip(vectors, rows):
-        vector[row.places] = row.shares
-    return vectors
+def _seeds(cells: DataFrame, groups: int) -> list[str]:
+    """Doctors with distinct profiles, chosen among a few whose diagnoses are hashed to a vector."""
+    lots = cells.groupBy("doctor").agg(F.bit_xor(F.xxhash64("diagnosis", "share")).alias("lot"))
+    drawn = lots.groupBy("lot").agg(F.min("doctor").alias("doctor")).orderBy("lot")
+    doctors = [row.doctor for row in drawn.take(groups * SEED_CANDIDATES_PER_GROUP)]
+    place = F.array_position(F.lit(doctors).cast("array<string>"), F.col("doctor")) - 1
+    dimension = F.pmod(F.xxhash64("diagnosis"), F.lit(SEED_DIMENSIONS))
+    entries = cells.where(place >= 0).groupBy(place, dimension).agg(F.sum(_units(F.col("share"))))
+    places, dimensions, units = (column.to_numpy() for column in entries.toArrow())
+    profiles = np.zeros((len(doctors), SEED_DIMENSIONS))
+    profiles[places, dimensions] = units * UNIT
+    return [doctors[place] for place in _spread_out(profiles, groups)]
 
 
-def _spread_out(candidates: np.ndarray, groups: int) -> np.ndarray:
+def _spread_out(candidates: np.ndarray, groups: int) -> list[int]:
     """Starting centres: each is the candidate that brings the other candidates nearest."""
     squares = (candidates**2).sum(axis=1)
     distances = squares[:, None] + squares[None, :] - 2 * candidates @ candidates.T
@@ -71,31 +119,4 @@ def _spread_out(candidates: np.ndarray, groups: int) -> np.ndarray:
         remaining[chosen] = np.inf
         chosen.append(remaining.argmin())
         nearest = np.minimum(nearest, distances[chosen[-1]])
-    return candidates[chosen]
-
-
-def _nearest_centre(mix: CaseMix, doctors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``peer_group`` and ``distance``, touching only the diagnoses that a doctor treats."""
-    patients = F.col("patients")
-    own_square = F.aggregate(
-        "entries", F.lit(0.0), lambda total, entry: total + (entry.stays / patients) ** 2
-    )
-    rests = F.array(*(centre @ centre - 2 * mix.times(centre) / patients for centre in centres))
-    return doctors.withColumn("rests", rests).withColumns(
-        {
-            "peer_group": F.array_position("rests", F.array_min("rests")) - 1,
-            "distance": F.sqrt(F.greatest(own_square + F.array_min("rests"), F.lit(0.0))),
-        }
-    )
-
-
-def _group_means(members: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The mean profile of each group, or zeros for an empty one."""
-    units = F.rint(F.col("stays") / F.col("patients") / SHARE_UNIT).cast("long")
-    entries = members.select("peer_group", "patients", F.inline("entries"))
-    sums = entries.groupBy("peer_group", "place").agg(F.sum(units))
-    group, place, total = (column.to_numpy() for column in sums.toArrow().columns)
-    means = np.zeros(shape)
-    means[group, place] = total
-    # A profile sums to 1, so a group's total is its size.
-    return means / np.maximum(means.sum(axis=1, keepdims=True), 1)
+    return chosen

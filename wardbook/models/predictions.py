@@ -22,8 +22,10 @@ from wardbook.schema import LABELS
 from wardbook.workspace import checkpointed
 
 HASHED_FEATURES = 2**16
-MOST_ITERATIONS = 20
+
+# The tolerance ends a fit; one that takes this many iterations is an error.
 TOLERANCE = 1e-4
+MOST_ITERATIONS = 1_000
 
 # No stay or bill is larger than a 32-bit integer, whose logarithm this exceeds.
 LARGEST_LOG_OUTCOME = 22.0
@@ -59,7 +61,10 @@ class Predictor:
             maxIter=MOST_ITERATIONS,
             tol=TOLERANCE,
         )
-        return PipelineModel([hasher, regression.fit(training)])
+        fitted = regression.fit(training)
+        if fitted.summary.totalIterations >= MOST_ITERATIONS:
+            raise ArithmeticError(f"the model of {self.column} did not converge")
+        return PipelineModel([hasher, fitted])
 
     def score(self, model: PipelineModel, stays: DataFrame) -> DataFrame:
         """Add the prediction to each stay."""

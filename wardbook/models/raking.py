@@ -1,23 +1,24 @@
 """Weights that correct the ratings for who answers.
 
-A cell's weight is a factor for its year times one for its bed type. Given the years' factors, the
-bed types' follow from one window over the cells. So only the few year factors are unknown, and
-Newton's method finds them in a handful of passes where alternating scaling can need thousands.
+A cell's weight is a factor for its year times one for its bed type. Given the bed types' factors,
+the years' follow from one window over the cells. Newton's method finds the former in a handful of
+steps, where alternating scaling can need thousands. Both factors stay beside their cells.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import year_of
+from wardbook.models.two_way import column_effects, within
 from wardbook.operators.spellings import merge_spellings
-from wardbook.workspace import checkpointed
+from wardbook.workspace import measured
 
 MARGIN_TOLERANCE = 1e-11
-MOST_PASSES = 100
+STEP_TOLERANCE = 0.02
+MOST_STEPS = 100
 
-# Raising all year factors alike changes no weight; this keeps that direction solvable.
-RIDGE = 1e-12
+# Raising all bed factors alike changes no weight; this keeps that direction solvable.
+RIDGE = 1e-9
 
 
 def feedback_raking_weights(stays: DataFrame) -> DataFrame:
@@ -25,53 +26,25 @@ def feedback_raking_weights(stays: DataFrame) -> DataFrame:
 
     One row per admission year and bed type that has a rating. Other cells play no part.
     """
-    counts = stays.groupBy("bed_occupancy", year_of("admit_date").alias("Years")).agg(
+    year, bed = "Years", "bed_occupancy"
+    counts = stays.groupBy(bed, year_of("admit_date").alias(year)).agg(
         F.count("*").alias("patients"), F.count("feedback").alias("rated")
     )
-    cells = checkpointed(
-        merge_spellings(counts, "bed_occupancy", "Years")
-        .where(F.col("rated") > 0)
-        .select("Years", "bed_occupancy", "patients", "rated")
-    )
-    years = [row.Years for row in cells.select("Years").distinct().collect()]
-    if not years:
-        return cells.withColumn("weight", F.lit(1.0))
-    places = (F.when(F.col("Years").eqNullSafe(year), place) for place, year in enumerate(years))
-    cells = cells.withColumn("place", F.coalesce(*places))
-
-    log_factors = np.zeros(len(years))
-    for _ in range(MOST_PASSES):
-        weighted = _meeting_bed_totals(cells, np.exp(log_factors))
-        shortfall, response = _year_balance(weighted, len(years))
-        if np.all(np.abs(shortfall) <= MARGIN_TOLERANCE):
-            return weighted.drop("place")
-        step = np.linalg.solve(response + RIDGE * np.eye(len(years)), shortfall)
-        log_factors += step / max(1, np.abs(step).max())
+    patients, rated, weight = F.col("patients"), F.col("rated"), F.col("weight")
+    cells = merge_spellings(counts, bed, year).where(rated > 0)
+
+    # Until the end, a cell's weight is that of all its rated stays together.
+    cells = cells.withColumn("weight", rated * (within(bed, patients) / within(bed, rated)))
+    for _ in range(MOST_STEPS):
+        cells = cells.withColumn("weight", weight * within(year, patients) / within(year, weight))
+        cells, worst = measured(
+            cells.withColumn("miss", within(bed, patients) / within(bed, weight) - 1),
+            miss=F.zeroifnull(F.max(F.abs("miss"))),
+        )
+        if worst["miss"] <= MARGIN_TOLERANCE:
+            return cells.select(year, bed, patients, rated, (weight / rated).alias("weight"))
+        shortfalls = cells.withColumn("total", patients - weight)
+        steps = column_effects(shortfalls, year, bed, RIDGE, STEP_TOLERANCE)
+        damping = steps.agg(F.greatest(F.max(F.abs("effect")), F.lit(1.0))).first()[0]
+        cells = steps.withColumn("weight", weight * F.exp(F.col("effect") / damping)).drop("effect")
     raise ArithmeticError("the raking weights did not converge")
-
-
-def _in_bed_type(amount: Column | str) -> Column:
-    return F.sum(amount).over(Window.partitionBy("bed_occupancy"))
-
-
-def _meeting_bed_totals(cells: DataFrame, year_factors: np.ndarray) -> DataFrame:
-    """Add the ``weight`` that has these year factors and meets every bed type's total."""
-    factor = F.lit(year_factors)[F.col("place")]
-    bed_factor = _in_bed_type("patients") / _in_bed_type(factor * F.col("rated"))
-    return cells.withColumn("weight", factor * bed_factor)
-
-
-def _year_balance(weighted: DataFrame, years: int) -> tuple[np.ndarray, np.ndarray]:
-    """By what fraction each year's total falls short, and how it responds to each year's factor.
-
-    A year's factor raises its own total, and lowers those of the years that share its bed types.
-    """
-    fitted = F.col("weight") * F.col("rated")
-    own_parts = (F.when(F.col("place") == place, fitted).otherwise(0) for place in range(years))
-    shares = F.array(*(_in_bed_type(part) / _in_bed_type("patients") for part in own_parts))
-    overlaps = F.array(*(F.sum(fitted * F.col("shares")[n]) / F.sum(fitted) for n in range(years)))
-    shortfall = F.sum("patients") / F.sum(fitted) - 1
-
-    by_year = weighted.withColumn("shares", shares).groupBy("place")
-    rows = sorted(by_year.agg(shortfall.alias("short"), overlaps.alias("overlaps")).collect())
-    return np.array([row.short for row in rows]), np.eye(years) - [row.overlaps for row in rows]

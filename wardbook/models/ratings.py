@@ -1,63 +1,35 @@
 """Ratings that are comparable across doctors who treat different cases."""
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.stays import rating_in_range
-from wardbook.models.case_mix import CaseMix
+from wardbook.models.two_way import column_effects
 from wardbook.operators.spellings import merge_crossed_spellings
+from wardbook.workspace import measured
 
-RELATIVE_TOLERANCE = 1e-10
-MOST_SOLVER_PASSES = 1_000
+RELATIVE_TOLERANCE = 1e-9
 
 
 def doctor_rating_effects(stays: DataFrame, ridge: float = 10.0) -> DataFrame:
     """Each doctor's mean rating, and that rating net of the diagnoses the doctor treats.
 
     A rating is modelled as the overall mean plus a doctor's effect plus a diagnosis's effect, by
-    least squares with a ``ridge`` penalty that pulls effects with few ratings toward 0. A doctor's
-    best effect follows from the diagnoses' effects, so only those need to be solved for.
+    least squares with a ``ridge`` penalty that pulls effects with few ratings toward 0.
     """
     rating = F.when(rating_in_range(), F.col("feedback"))
-    labels = ["doctor", "diagnosis"]
-    cells = stays.groupBy(*labels).agg(F.count(rating).alias("stays"), F.sum(rating).alias("stars"))
-    mix = CaseMix(merge_crossed_spellings(cells, labels).dropna())
-    mean = mix.doctors.agg(F.sum("stars") / F.sum("stays")).first()[0] or 0.0
-
-    excess, damped_stays = F.col("stars") - F.col("stays") * mean, F.col("stays") + ridge
-    diagonal = mix.vector(mix.diagnoses.select("place", damped_stays))
-    target = mix.vector(mix.diagnoses.select("place", excess))
-    target -= mix.transposed_times(excess / damped_stays)
-
-    def multiply(effects: np.ndarray) -> np.ndarray:
-        return diagonal * effects - mix.transposed_times(mix.times(effects) / damped_stays)
-
-    diagnosis_effects = _conjugate_gradients(multiply, target, diagonal)
-    return mix.doctors.select(
-        "doctor",
-        F.col("stays").alias("ratings"),
-        (F.col("stars") / F.col("stays")).alias("mean_rating"),
-        ((excess - mix.times(diagnosis_effects)) / damped_stays + mean).alias("adjusted_rating"),
+    labels, weight = ["doctor", "diagnosis"], F.col("weight")
+    sums = stays.groupBy(*labels).agg(F.count(rating).alias("weight"), F.sum(rating).alias("stars"))
+    cells, overall = measured(
+        merge_crossed_spellings(sums, labels).dropna(), mean=F.sum("stars") / F.sum(weight)
+    )
+    mean = overall["mean"] or 0.0
+
+    centred = cells.withColumn("total", F.col("stars") - weight * mean)
+    fitted = column_effects(centred, *labels, ridge, RELATIVE_TOLERANCE)
+    own_effect = F.sum(F.col("total") - weight * F.col("effect")) / (F.sum(weight) + ridge)
+    return fitted.groupBy("doctor").agg(
+        F.sum(weight).alias("ratings"),
+        (F.sum("stars") / F.sum(weight)).alias("mean_rating"),
+        (own_effect + mean).alias("adjusted_rating"),
     )
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system, with one call of ``multiply``, a Spark job, per pass."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = residual @ direction
-    small_enough = error * RELATIVE_TOLERANCE**2
-    for _ in range(MOST_SOLVER_PASSES):
-        if error <= small_enough:
-            return solution
-        image = multiply(direction)
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous_error * direction
-    raise ArithmeticError("the rating effects did not converge")

@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from posixpath import normpath
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# The folders that this module has written since the innermost scratch scope began.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -41,16 +46,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardbook/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, what was :func:`checkpointed` or :func:`materialized` in it."""
+    folders = []
+    outer = _written.set(folders)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Suits narrow rows that are reused whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    _written.get([]).append(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return rows
+
+
+def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`checkpointed` rows and some aggregates over them, as a pass of an iteration needs."""
+    rows = checkpointed(rows)
+    return rows, rows.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
 
 
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet. Suits wide rows whose readers want a few columns."""
     reader = reader or rows.sparkSession
     folder = scratch_folder(reader, "rows")
+    _written.get([]).append(folder)
     rows.write.parquet(folder)
     return reader.read.schema(rows.schema).parquet(folder)
 
@@ -58,6 +85,9 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> None:
     """Run a Spark job for each item at once, since small jobs would each leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     for future in running:
         future.result()
