@@ -33,14 +33,20 @@ def bed_matrix_cells(bed_flow: DataFrame) -> DataFrame:
     )
 
 
-def bed_matrices(bed_flow: DataFrame) -> dict[str, DataFrame]:
-    """Both matrices in wide form, by table name: a row per month, a column per bed type."""
+def matrix_bed_types(bed_flow: DataFrame) -> list[str]:
+    """The bed types that become columns. More than a table can have are an error, never cut off."""
     known = bed_flow.dropna(subset=["month", "bed_occupancy"])
     most_columns = int(bed_flow.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = known.select("bed_occupancy").distinct().take(most_columns + 1)
     if len(found) > most_columns:
         raise ValueError(f"more than {most_columns} bed types; see spark.sql.pivotMaxValues")
-    bed_types = sorted(row.bed_occupancy for row in found)
+    return sorted(row.bed_occupancy for row in found)
+
+
+def bed_matrices(bed_flow: DataFrame, bed_types: list[str] | None = None) -> dict[str, DataFrame]:
+    """Both matrices in wide form, by table name: a row per month, a column per bed type."""
+    known = bed_flow.dropna(subset=["month", "bed_occupancy"])
+    bed_types = bed_types or matrix_bed_types(bed_flow)
 
     # Pivoting on positions keeps dots and backticks in a label from being read as syntax.
     position = F.array_position(F.lit(bed_types).cast("array<string>"), F.col("bed_occupancy"))

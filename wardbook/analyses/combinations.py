@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.analyses.summaries import summarize
 from wardbook.operators.joins import fill_grid
-from wardbook.operators.spellings import merge_crossed_spellings
+from wardbook.operators.spellings import merge_crossed_spellings, with_label_keys, with_shown_labels
 from wardbook.workspace import checkpointed
 
 
@@ -53,13 +53,20 @@ def frequent_care_patterns(stays: DataFrame, one_in: int = 2000) -> DataFrame:
     """The combinations of doctor, diagnosis and test that have at least ``one_in`` so many stays.
 
     The counts are exact. Partial aggregation already shrinks the shuffle to the combinations in
-    use, so a sketch would add error and a single merging task, and save little.
+    use, so a sketch would add error and a single merging task, and save little. Spellings are
+    looked up only for the combinations that pass, of which there are ``one_in`` at most.
     """
     labels = ["doctor", "diagnosis", "test"]
-    patterns = _complete_combinations(stays, labels)
-    all_stays = patterns.agg(F.sum("count")).scalar()
-    frequent = patterns.where(F.col("count") * one_in >= all_stays)
-    return frequent.withColumnRenamed("count", "estimated_stays")
+    cells = checkpointed(stays.groupBy(*labels).count())
+    complete = cells.dropna()
+    all_stays = complete.agg(F.sum("count")).first()[0] or 0
+    frequent = (
+        with_label_keys(complete, *labels)
+        .groupBy(*labels)
+        .agg(F.sum("count").alias("estimated_stays"))
+        .where(F.col("estimated_stays") * one_in >= all_stays)
+    )
+    return with_shown_labels(frequent, cells, *labels)
 
 
 def _complete_combinations(stays: DataFrame, labels: list[str]) -> DataFrame:

@@ -7,15 +7,15 @@ are exact before they are rounded. Every order ends in the group's keys, so it i
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.analyses.summaries import RATING_UNITS_PER_STAR, summarize, summarize_by_label
 from wardbook.functions.dates import SEASONS, month_label, season_of, year_of
 from wardbook.functions.exact import rounded_percent, rounded_ratio
 from wardbook.functions.labels import label_key, text_key
-from wardbook.functions.stays import FOLLOWUP_DUE_DAYS, STANDARD_TESTS, TOP_RATING, followup_gap
-from wardbook.operators.spellings import merge_spellings, with_label_keys, with_shown_labels
+from wardbook.functions.stays import FOLLOWUP_DUE_DAYS, STANDARD_TESTS, TOP_RATING
+from wardbook.operators.spellings import merge_spellings
 
 
 def monthly_admissions(stays: DataFrame) -> DataFrame:
@@ -179,19 +179,15 @@ def followup_compliance(stays: DataFrame) -> DataFrame:
 
 
 def followup_timeline(stays: DataFrame, due_days: int = FOLLOWUP_DUE_DAYS) -> DataFrame:
-    """How soon after discharge follow-ups happen, per diagnosis. Needs the stays themselves.
+    """How soon after discharge follow-ups happen, per diagnosis.
 
     A follow-up on the due day is neither early nor late; one before discharge is early.
     """
-    gap = followup_gap()
-    cells = stays.groupBy("diagnosis").agg(
-        F.sum(gap).alias("gap_total"),
-        F.count(gap).alias("Total_Followups"),
-        F.count_if(gap < due_days).alias("early"),
-        F.count_if(gap > due_days).alias("Late_Followups"),
-    )
+    limits = {"gap_early": due_days, "gap_late": due_days}
+    names = {"gap_count": "Total_Followups", "gap_early": "early", "gap_late": "Late_Followups"}
+    cells = summarize(stays, ["diagnosis"], ["gap_total", "gap_count"], **limits)
     return (
-        merge_spellings(cells, "diagnosis")
+        merge_spellings(cells.withColumnsRenamed(names), "diagnosis")
         .where(F.col("Total_Followups") > 0)
         .select(
             "diagnosis",
@@ -247,24 +243,25 @@ def doctor_recovery_time(stays: DataFrame) -> DataFrame:
 def top_rated_doctors(stays: DataFrame, rating: float = TOP_RATING) -> DataFrame:
     """Doctors by their number of top ratings, with the diagnoses behind those ratings.
 
-    Needs the stays themselves. A doctor's list is built from one row per diagnosis.
+    Stays with any rating supply spellings, so all are counted, by doctor and diagnosis.
     """
-    is_top = F.col("feedback") == F.lit(rating).cast("float")
-    rated = with_label_keys(stays.where(is_top), "doctor", "diagnosis")
-    pairs = rated.groupBy("doctor", "diagnosis").count().withColumn("key", F.col("diagnosis"))
-    entries = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "diagnosis")))
-    listed = F.array_join(F.sort_array(entries).getField("diagnosis"), ",")
-    doctors = (
-        with_shown_labels(pairs, stays, "diagnosis")
-        .groupBy("doctor")
+    cells = summarize(stays, ["doctor", "diagnosis"], rating_tops=rating)
+    for label in ("diagnosis", "doctor"):
+        cells = cells.withColumn(f"{label}_key", label_key(label))
+        cells = cells.withColumn(label, F.min(label).over(Window.partitionBy(f"{label}_key")))
+    entry = F.when(F.isnotnull("diagnosis"), F.struct("diagnosis_key", "diagnosis"))
+    listed = F.array_join(F.sort_array(F.collect_set(entry)).getField("diagnosis"), ",")
+    return (
+        cells.where(F.col("rating_tops") > 0)
+        .groupBy("doctor_key", "doctor")
         .agg(
-            F.when(F.count("key") > 0, listed).alias("diagnosis"),
+            F.when(F.count("diagnosis") > 0, listed).alias("diagnosis"),
             F.lit(float(rating)).alias("feedback"),
-            F.sum("count").alias("number_of_ratings"),
+            F.sum("rating_tops").alias("number_of_ratings"),
         )
+        .drop("doctor_key")
+        .orderBy(F.desc("number_of_ratings"), "doctor")
     )
-    named = with_shown_labels(doctors, stays, "doctor")
-    return named.orderBy(F.desc("number_of_ratings"), "doctor")
 
 
 def _stays_where(condition: Column) -> Column:

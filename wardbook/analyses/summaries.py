@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.cells import finite
 from wardbook.functions.dates import month_start, year_of
-from wardbook.functions.stays import net_amount, stay_days
+from wardbook.functions.stays import (
+    FOLLOWUP_DUE_DAYS,
+    TOP_RATING,
+    followup_gap,
+    net_amount,
+    stay_days,
+)
 from wardbook.operators.spellings import merge_spellings
 
 RATING_UNITS_PER_STAR = 10_000
@@ -44,23 +50,33 @@ MEASURES = {
     "net_count": lambda: F.count(net_amount()),
     "rating_units": lambda: F.sum(_rating_units()),
     "rating_count": lambda: F.count(finite(F.col("feedback"))),
+    "rating_tops": lambda top=TOP_RATING: F.count_if(F.col("feedback") == F.lit(top).cast("float")),
+    "gap_total": lambda: F.sum(followup_gap()),
+    "gap_count": lambda: F.count(followup_gap()),
+    "gap_early": lambda due_days=FOLLOWUP_DUE_DAYS: F.count_if(followup_gap() < due_days),
+    "gap_late": lambda due_days=FOLLOWUP_DUE_DAYS: F.count_if(followup_gap() > due_days),
 }
 
 # How partial results are merged, where it is not by adding them.
 MERGES = {"days_least": F.min, "days_most": F.max}
 
 
-def summarize(stays: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    stays: DataFrame, keys: Sequence[str], measures: Sequence[str] = (), **thresholds: float
+) -> DataFrame:
     """Group stays, or a finer summary of them, by ``keys``. Labels stay as they were typed.
 
-    The result always has ``stay_count``, by which it is recognised as a summary.
+    The result always has ``stay_count``, by which it is recognised as a summary. Measures that
+    compare with a number can be given with ``thresholds``; a summary keeps those it was made with.
     """
-    measures = ["stay_count", *measures]
+    measures = ["stay_count", *measures, *thresholds]
     if "stay_count" in stays.columns:
         merged = (MERGES.get(name, F.sum)(name).alias(name) for name in measures)
         return stays.groupBy(*keys).agg(*merged)
     groups = (DERIVED_KEYS[key]().alias(key) if key in DERIVED_KEYS else key for key in keys)
-    return stays.groupBy(*groups).agg(*(MEASURES[name]().alias(name) for name in measures))
+    totals = {name: MEASURES[name]() for name in measures}
+    totals |= {name: MEASURES[name](threshold) for name, threshold in thresholds.items()}
+    return stays.groupBy(*groups).agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def summarize_by_label(

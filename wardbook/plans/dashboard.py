@@ -1,7 +1,7 @@
 """Publishing the dashboard: sixteen panels, the derived bed table and the chart data."""
 
 from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +17,18 @@ BILLING_SLICES = "billing_year_slices"
 
 _DAYS = [name for name in MEASURES if name.startswith("days_")]
 _RATINGS = [name for name in MEASURES if name.startswith("rating_")]
+_GAPS = [name for name in MEASURES if name.startswith("gap_")]
 _AMOUNTS = [name for name in MEASURES if name.startswith(("billed_", "insured_", "net_"))]
 
 # The summaries that panels share, with their keys and measures. Each takes one scan.
 SUMMARIES = {
     "months": (["admit_month", "discharge_month", "bed_occupancy"], []),
-    "diagnoses": (["Years", "diagnosis", "test", "followed_up"], [*_DAYS, *_AMOUNTS]),
-    "doctors": (["Years", "doctor"], [*_DAYS, *_RATINGS]),
+    "diagnoses": (["Years", "diagnosis", "test", "followed_up"], [*_DAYS, *_AMOUNTS, *_GAPS]),
+    "doctors": (["Years", "doctor", "diagnosis"], [*_DAYS, *_RATINGS]),
 }
 
-# The panels, by whether they read the stays themselves or one of the summaries.
+# The panels, by the summary that they read.
 PANELS_BY_SOURCE = {
-    "stays": [panels.top_rated_doctors, panels.followup_timeline],
     "months": [panels.bed_occupancy, panels.monthly_admissions, panels.seasonal_admissions],
     "diagnoses": [
         panels.tests_by_diagnosis,
@@ -40,14 +40,14 @@ PANELS_BY_SOURCE = {
         panels.insurance_coverage,
         panels.net_revenue,
         panels.followup_compliance,
+        panels.followup_timeline,
     ],
-    "doctors": [panels.doctor_workload, panels.doctor_recovery_time],
+    "doctors": [panels.doctor_workload, panels.doctor_recovery_time, panels.top_rated_doctors],
 }
 PANELS = [panel.__name__ for group in PANELS_BY_SOURCE.values() for panel in group]
 
 # The further tables that are cut from a stored panel, so that nothing is computed twice.
 CHART_DATA = {
-    "bed_occupancy": lambda rows: {BED_TABLE: rows, **charts.bed_matrices(rows)},
     "tests_by_diagnosis": lambda rows: {TEST_POINTS: charts.diagnosis_test_points(rows)},
     "billing_by_diagnosis": lambda rows: {BILLING_SLICES: charts.billing_year_slices(rows)},
     "doctor_workload": charts.workload_slices,
@@ -67,14 +67,24 @@ def refresh_dashboard(stays: DataFrame, database: Database) -> DataFrame:
 def write_dashboard(stays: DataFrame, draft: Draft) -> None:
     """The work of :func:`refresh_dashboard`, for a job that publishes the draft itself."""
 
+    @cache
+    def summary(source: str) -> DataFrame:
+        return checkpointed(summarize(stays, *SUMMARIES[source]))
+
+    # Too many bed types are the only reason to refuse, so they are found before any other work.
+    bed_types = charts.matrix_bed_types(panels.bed_occupancy(summary("months")))
+    chart_data = {
+        "bed_occupancy": lambda rows: {BED_TABLE: rows, **charts.bed_matrices(rows, bed_types)},
+        **CHART_DATA,
+    }
+
     def write_panel(rows: DataFrame, panel: Callable[[DataFrame], DataFrame]) -> None:
         stored = draft.replace(panel.__name__, panel(rows))
-        if chart_data := CHART_DATA.get(panel.__name__):
-            draft.replace_all(chart_data(stored))
+        if further_tables := chart_data.get(panel.__name__):
+            draft.replace_all(further_tables(stored))
 
     def write_panels_of(source: str) -> None:
-        rows = checkpointed(summarize(stays, *SUMMARIES[source])) if source in SUMMARIES else stays
-        side_by_side(draft.spark, partial(write_panel, rows), PANELS_BY_SOURCE[source])
+        side_by_side(draft.spark, partial(write_panel, summary(source)), PANELS_BY_SOURCE[source])
 
     side_by_side(draft.spark, write_panels_of, PANELS_BY_SOURCE)
 
