@@ -13,6 +13,8 @@ from tests.support import tiny_size_limits, write_data_folder
 from wardbook.sources.database import Database
 from wardbook.sources.files import Folder
 
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +23,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The jobs are so short that the JVM's optimising compiler would never earn its cost.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILATION)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -35,16 +39,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest supplied data folder."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """A supplied data folder that is large enough to assess estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

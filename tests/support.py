@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook import schema
 from wardbook.definitions import definitions
-from wardbook.operators import joins, ordering, turns
+from wardbook.operators import joins, key_ranges, ordering
 
 SCHEMAS = {
     "stays": schema.STAY_SCHEMA,
@@ -40,7 +40,8 @@ def tiny_size_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "PROBE_HITS", 3)
         patch.setattr(ordering, "LARGE_GROUP_ROWS", 3)
-        patch.setattr(turns, "QUEUE_HEAD_CLAIMS", 5)
+        patch.setattr(key_ranges, "LEAST_RANGE_ROWS", 60)
+        patch.setattr(key_ranges, "RANGE_ROWS_PER_RANGE", 1)
         for name, value in settings.items():
             spark.conf.set(name, value)
             afterwards.callback(spark.conf.unset, name)

@@ -20,18 +20,19 @@ def wardbook(database, capsys):
 
 
 def test_load_update_and_export(wardbook, database, tmp_path):
-    exports = {"good.csv": [HEADER, "1,2023-01-05,2023-01-09,Flu", "2"], "bad.csv": [HEADER, "x"]}
+    exports = {"good.csv": [HEADER, "1,5.1.2023,9.1.2023,Flu", "2"], "bad.csv": [HEADER, "x"]}
     write_data_folder(
         tmp_path,
         pending_stays=[{"batch_id": 1, **stay(3)}, {"batch_id": 77, **stay(1)}],
         stay_changes=[change(1, "void", "2025-04-01", 2)],
     )
-    assert "patient_id: not_a_number" in wardbook("load", write_files(tmp_path / "in", exports))
+    refused = wardbook("load", write_files(tmp_path / "in", exports), "--date-format", "d.M.yyyy")
+    assert "patient_id: not_a_number" in refused
     assert "|77 " in wardbook("append", tmp_path / "pending_stays.parquet")
     wardbook("merge", tmp_path / "stay_changes.parquet")
-    assert database.folder in wardbook("compact", "stays")
     assert sorted_tuples(database.read("stays").select("patient_id")) == [(1,), (3,)]
 
+    assert "Winter" in wardbook("captions")
     assert "health_insurance_amount" in wardbook("describe", "stays")
     lookup = "SELECT diagnosis FROM stays WHERE patient_id = :id"
     assert "Flu" in wardbook("sql", lookup, "--parameters", '{"id": 1}')
@@ -57,7 +58,7 @@ def test_profile_before_loading(wardbook, tmp_path):
     assert {"|1|feedback|2|2|decimal|", "|1|doctor|2|1|text|", "|1|test|2|0|empty|"} < set(rows)
 
 
-def test_take_over_from_a_relational_database(spark, settings, wardbook):
+def test_take_over_from_a_relational_database(spark, settings, wardbook, tmp_path):
     with pytest.raises(SystemExit, match="jdbc.url"):
         wardbook("import-jdbc", "legacy")
     relational, stays = JdbcDatabase.embedded(spark), frame(spark, "stays", [stay(1, doctor="Oak")])
@@ -66,6 +67,9 @@ def test_take_over_from_a_relational_database(spark, settings, wardbook):
     assert "Oak" in wardbook("import-jdbc", "legacy")
     wardbook("export-jdbc", "mirror")
     assert sorted_tuples(relational.read("mirror")) == sorted_tuples(stays)
+    write_data_folder(tmp_path, stay_changes=[change(1, "void", "2025-04-01", 1)])
+    assert "deleted" in wardbook("sync-jdbc", "mirror", tmp_path / "stay_changes.parquet")
+    assert relational.read("mirror").isEmpty()
 
 
 def test_every_query_is_documented():

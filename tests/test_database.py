@@ -1,14 +1,13 @@
 """Publishing tables: all or nothing, without ever changing a file."""
 
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import sorted_tuples
 from wardbook import workspace
-from wardbook.operators.joins import KeySet
+from wardbook.operators import key_ranges
 from wardbook.sources import catalog
 from wardbook.sources.database import Database
 
@@ -22,8 +21,20 @@ def publish(database, table, rows):
         draft.replace(table, rows)
 
 
+def fill(database, table, rows):
+    with database.next_release() as draft:
+        draft.create(table, rows.schema, key="id")
+        draft.append(table, rows)
+
+
+@pytest.fixture
+def ranges_of_ten(monkeypatch):
+    monkeypatch.setattr(key_ranges, "LEAST_RANGE_ROWS", 10)
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS_PER_RANGE", 0)
+
+
 def test_a_stopped_job_publishes_nothing(spark, database):
-    publish(database, "one", spark.range(2))
+    fill(database, "one", spark.range(2))
     with pytest.raises(InterruptedError), database.next_release() as draft:
         draft.append("one", spark.range(2, 4))
         draft.replace("two", spark.range(1))
@@ -50,67 +61,51 @@ def test_the_second_of_two_writers_fails(spark, database):
 
 def test_append_matches_columns_by_name(spark, database):
     with database.next_release() as draft:
-        draft.create("pairs", "id bigint, name string")
+        draft.create("pairs", "id bigint, name string", key="id")
         draft.append("pairs", spark.sql("SELECT 'a' AS name, 1 AS id"))
         with pytest.raises(ValueError, match="has the columns"):
             draft.append("pairs", spark.range(1))
     assert sorted_tuples(database.read("pairs")) == [(1, "a")]
 
 
-def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, database):
-    publish(database, "one", spark.range(0, 8, numPartitions=4).withColumn("mark", F.lit("old")))
-    before = set(database.read("one").inputFiles())
-    for first in (0, 6):
+def test_a_delivery_reads_and_rewrites_only_its_partitions(spark, database, ranges_of_ten):
+    fill(database, "one", spark.range(100).withColumn("mark", F.lit("old")))
+    expected = dict.fromkeys(range(100), "old")
+    for low, high in ((2, 95), (14, 75), (3, 55)):
+        before = set(database.current().parts["one"].values())
+        delivery = spark.range(low, high + 1, high - low)
         with database.next_release() as draft:
-            rows = spark.range(first, first + 1).withColumn("mark", F.lit("new"))
-            draft.upsert("one", rows, KeySet(spark.range(first, first + 2), "id"))
-
-    expected = [(0, "new"), *((number, "old") for number in range(2, 6)), (6, "new")]
-    assert sorted_tuples(database.read("one")) == expected
-    assert sorted_tuples(spark.table(f"{database.name}.one")) == expected
-    assert len(before & set(database.read("one").inputFiles())) == 2
-
-
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, database):
-    publish(database, "one", spark.range(3, 6))
+            assert len(draft.look_up("one", delivery).inputFiles()) == 2
+            draft.upsert("one", spark.range(low, low + 1).withColumn("mark", F.lit("new")), delivery)
+        expected[low] = "new"
+        del expected[high]
+        assert (len(before), len(before - set(database.current().parts["one"].values()))) == (10, 2)
+        assert sorted_tuples(spark.table(f"{database.name}.one")) == sorted(expected.items())
+    assert sorted_tuples(database.read("one")) == sorted(expected.items())
+
+
+def test_a_range_is_cut_as_it_grows_and_dropped_when_empty(spark, database, ranges_of_ten):
+    fill(database, "one", spark.range(5))
+    fill(database, "one", spark.range(5, 40))
+    assert len(database.current().parts["one"]) == 4
     with database.next_release() as draft:
-        draft.append("one", spark.range(3))
-        assert database.obsolete_paths() == []
-    database.compact("one")
-    assert ids(database.read("one")) == list(range(6))
-    assert len(database.current().parts["one"]) == 1
-    obsolete = [Path(urlparse(old).path) for old in database.obsolete_paths()]
-    assert [path.parent.name for path in obsolete] == ["one", "one", "_releases", "_releases"]
-    assert all(path.exists() for path in obsolete)
-
-
-def test_many_appends_merge_their_small_folders_and_spare_the_large(spark, database, monkeypatch):
-    monkeypatch.setattr("wardbook.sources.database.MOST_FOLDERS", 4)
-    publish(database, "one", spark.range(8, 10_000))
-    (large,) = database.current().parts["one"]
-    for number in range(8):
-        with database.next_release() as draft:
-            assert ids(draft.append("one", spark.range(number, number + 1))) == [number]
-    parts = database.current().parts["one"]
-    assert large in parts and len(parts) <= 4
-    assert ids(database.read("one")) == list(range(10_000))
+        draft.upsert("one", spark.range(0), withdrawn=spark.range(25))
+    assert len(database.current().parts["one"]) == 2
+    fill(database, "one", spark.range(-(2**63), -(2**63) + 1))
+    assert ids(spark.table(f"{database.name}.one")) == [-(2**63), *range(25, 40)]
+    assert ids(database.current().read_up_to("one", 26)) == [-(2**63), 25, 26]
 
 
 def test_the_catalog_follows_new_columns_and_dropped_tables(spark, database):
     table = f"{database.name}.one"
+    fill(database, "one", spark.range(1))
+    assert spark.table(table).columns == ["id"]
     publish(database, "one", spark.range(1))
     publish(database, "one", spark.range(1).withColumn("more", F.lit(1)))
     assert spark.table(table).columns == ["id", "more"]
     with database.next_release() as draft:
         draft.drop("one")
-    assert not spark.catalog.tableExists(table)
-
-
-def test_the_catalog_never_shows_stale_rows(spark, database, monkeypatch):
-    publish(database, "one", spark.range(1))
-    monkeypatch.setattr(catalog, "LONGEST_LOCATION", 1)
-    publish(database, "one", spark.range(2))
-    assert not spark.catalog.tableExists(f"{database.name}.one")
+    assert not [entry for entry in spark.catalog.listTables(database.name) if entry.namespace]
 
 
 def test_a_folder_can_be_named_in_another_catalog_database(spark, database):
@@ -129,9 +124,9 @@ def test_somebody_elses_table_is_left_alone(spark, database):
 
 def test_a_folder_name_may_hold_spaces_and_quotes(spark, database, tmp_path):
     odd = Database(spark, str(tmp_path / "St. Anne's ward 7"), database.name)
-    publish(odd, "one", spark.range(0, 4, numPartitions=2))
+    fill(odd, "one", spark.range(0, 4, numPartitions=2))
     with odd.next_release() as draft:
-        draft.upsert("one", spark.range(9, 10), KeySet(spark.range(1), "id"))
+        draft.upsert("one", spark.range(9, 10), withdrawn=spark.range(1))
     assert ids(odd.read("one")) == ids(spark.table(f"{odd.name}.one")) == [1, 2, 3, 9]
 
 
@@ -145,6 +140,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert workspace.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_deletes_its_own_intermediates_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = workspace.checkpointed(spark.range(2))
+    before = set(shared.rglob("part-*"))
+    with workspace.scratch_scope(spark):
+        keepers = [workspace.checkpointed, workspace.materialized]
+        workspace.side_by_side(spark, lambda keep: keep(spark.range(2)), keepers)
+        assert set(shared.rglob("part-*")) > before
+    assert set(shared.rglob("part-*")) == before
+    assert ids(earlier) == [0, 1]
+
+
 def test_checkpoints_follow_the_sessions_setting(spark, settings, monkeypatch, tmp_path):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.wardbook.shared")
     settings("spark.wardbook.shared", str(tmp_path))

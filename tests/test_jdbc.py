@@ -3,9 +3,11 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, frame, stay
+from tests.support import assert_same_rows, change, frame, sorted_tuples, stay
+from wardbook.plans.sync import sync_changes
 from wardbook.sources import jdbc
 from wardbook.sources.jdbc import JdbcDatabase
 
@@ -60,11 +62,45 @@ def test_a_failed_publication_leaves_the_old_table(spark, target, table, double_
     assert_same_rows(target.read(table), old)
 
 
+@pytest.mark.parametrize("row", [stay(1), stay(None), stay(2, bed_occupancy="x" * 21)])
+def test_the_database_itself_refuses_bad_keys_and_long_labels(spark, target, table, row):
+    old = frame(spark, "stays", [stay(9)])
+    target.publish(old, table)
+    with pytest.raises(Py4JJavaError, match="SQLIntegrityConstraintViolation|SQLDataException"):
+        target.publish(frame(spark, "stays", [stay(1), row]), table)
+    assert_same_rows(target.read(table), old)
+
+
+def test_a_sync_sends_only_differences_and_can_be_repeated(spark, target, table):
+    target.publish(frame(spark, "stays", [stay(n, doctor="Oak") for n in (1, 2, 3, 4, 9)]), table)
+    rows = [
+        change(1, "void", "2025-04-01", 1),
+        change(2, "correct", "2025-04-01", 2, doctor="Oak "),
+        change(3, "correct", "2025-04-01", 3, doctor="Oak"),
+        change(4, "correct", "2025-04-01", 4, doctor="x" * 51),
+        change(5, "admit", "2025-04-01", 5, doctor="Elm"),
+        change(6, "admit", "2025-04-01", 6, feedback=float("nan")),
+        change(7, "void", "2025-04-01", 7),
+    ]
+
+    def synced():
+        report = sync_changes(frame(spark, "stay_changes", rows), target, table)
+        _, actions, doctors = zip(*sorted_tuples(report.select("patient_id", "action", "doctor")))
+        assert doctors == (None, "Oak ", "Oak", "Oak", "Elm", None, None)
+        return " ".join(actions)
+
+    assert synced() == "deleted updated unchanged refused inserted refused unchanged"
+    assert synced() == "unchanged unchanged unchanged refused unchanged refused unchanged"
+    assert target.read(table).count() == 5
+
+
 def test_the_session_may_name_the_database(spark, settings, target, table):
     assert JdbcDatabase.from_settings(spark) is None
     # The credentials are made up. Derby gives each user a schema of their own.
     for name, value in {"url": target.url, "user": "clerk", "password": "made-up"}.items():
         settings(jdbc.SETTINGS + name, value)
+    settings(jdbc.SETTINGS + "connections", 20)
+    assert JdbcDatabase.from_settings(spark).connections == 20
     stays = frame(spark, "stays", [stay(1)])
     JdbcDatabase.from_settings(spark).publish(stays, table)
     assert_same_rows(spark.read.jdbc(target.url, f"clerk.{table}"), stays)

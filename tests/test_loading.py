@@ -1,8 +1,11 @@
 """From CSV files and raw sheets into the stored table. All records here are made up."""
 
 import gzip
+import os
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_same_rows, frame, sorted_tuples, stay, tuples, write_files
 from wardbook.ingest.conform import MalformedDateError, parse_stay_dates
@@ -24,8 +27,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, settin
     folder = write_files(tmp_path / "exports", files)
     (tmp_path / "exports" / "c +%é.csv.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     files["c +%é.csv.gz"] = ["one", "two"]
+    for name in files:
+        os.utime(tmp_path / "exports" / name, (1_700_000_000,) * 2)
     settings("spark.sql.files.maxPartitionBytes", 300)
-    assert sorted_tuples(read_csv_folder(spark, folder)) == [
+    lines = read_csv_folder(spark, folder)
+    settings("spark.sql.files.maxPartitionBytes", 700)
+    assert sorted_tuples(lines) == [
         (file_id, name, line_no, text)
         for file_id, name in enumerate(["a.csv", "b.csv", "c +%é.csv.gz"], start=1)
         for line_no, text in enumerate(files[name], start=1)
@@ -88,7 +95,7 @@ def test_the_whole_run_resumes_and_repeats_no_finished_step(spark, database, tmp
         raise InterruptedError
 
     def run():
-        return tuples(end_to_end.csv_to_dashboard(read_csv_folder(spark, folder), database))
+        return tuples(end_to_end.csv_folder_to_dashboard(folder, database))
 
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, "1,2023-01-05"], "b.csv": ["?"]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -101,7 +108,9 @@ def test_the_whole_run_resumes_and_repeats_no_finished_step(spark, database, tmp
     assert {("vet_files", "bad_header", 1), ("load_table", "stays", 1)} < set(summary)
 
     finished = database.current().number
-    assert sorted(run()) == sorted(summary)
+    with monkeypatch.context() as patch:
+        patch.setattr(end_to_end, "read_csv_folder", stop)
+        assert sorted(run()) == sorted(summary)
     assert database.current().number == finished
 
     write_files(tmp_path / "in", {"b.csv": [HEADER, "2,2023-02-05"]})
@@ -117,6 +126,36 @@ def test_exported_ratings_of_any_size_load_back_unchanged(spark, database, tmp_p
     assert sorted_tuples(loaded) == sorted_tuples(stays)
 
 
+def test_an_export_loses_and_alters_no_stay(spark, database, tmp_path):
+    rows = [stay(1, doctor="None"), stay(2, test="a\nb"), stay(3), stay(4, doctor='Oak, "Doc"')]
+    mistyped = F.when(F.col("patient_id") == 3, F.expr("make_date(20230, 1, 5)"))
+    stays, folder = frame(spark, "stays", rows).withColumn("admit_date", mistyped), tmp_path / "out"
+    set_aside = write_csv_folder(stays, str(folder)).select("patient_id", "unwritable")
+    assert sorted_tuples(set_aside) == [(1, "doctor"), (2, "test"), (3, "admit_date")]
+    restored = load.restore_export(str(folder), database)
+    assert restored.count() == restored.intersect(stays).count() == 4
+
+    write_files(folder, {"damaged.csv": [HEADER, "x"]})
+    with pytest.raises(ValueError, match="damaged.csv: line 2"):
+        load.restore_export(str(folder), database)
+
+
+@pytest.mark.parametrize(
+    ("forms", "days"),
+    [
+        (["yyyy-MM-dd HH:mm:ss"], [date(2023, 1, 5)]),
+        (["detect"], [date(2023, 1, 5), date(2023, 1, 25), date(2023, 2, 1)]),
+    ],
+)
+def test_dates_load_in_a_given_form_or_in_each_files_own(database, tmp_path, forms, days):
+    files = {
+        "stamps.csv": [HEADER, "1,2023-01-05 00:00:00"],
+        "day-first.csv": [HEADER, "2,25/1/2023", "3,1/2/2023"],
+    }
+    stays = load.load_csv_folder(write_files(tmp_path / "in", files), database, forms)
+    assert sorted_tuples(stays.select("admit_date")) == [(day,) for day in days]
+
+
 def test_every_raw_row_is_either_loaded_or_quarantined(spark, database, awkward_dir):
     staged = read_staged(spark, awkward_dir)
     load.load_with_quarantine(staged.limit(5), database)

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardbook.analyses import panels
+from wardbook.ingest import exports
 from wardbook.ingest.conform import typed_rows
 from wardbook.ingest.exports import scan_records
 from wardbook.operators.joins import broadcast_if_small
-from wardbook.plans.dashboard import PANELS
+from wardbook.plans.dashboard import PANELS, refresh_dashboard
 from wardbook.registry import QUERIES
 from wardbook.sources.inputs import read_exports, read_stays
 
@@ -25,7 +27,7 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", sorted(set(PANELS) - {"top_rated_doctors"}))
+@pytest.mark.parametrize("name", PANELS)
 def test_a_panel_reads_a_few_columns_once(spark, sample_dir, plan_of, name):
     plan = plan_of(getattr(panels, name)(read_stays(spark, sample_dir)))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -38,11 +40,44 @@ def test_no_panel_sorts_in_order_to_aggregate(spark, sample_dir, plan_of, name):
     assert "SortAggregate" not in plan_of(getattr(panels, name)(read_stays(spark, sample_dir)))
 
 
+@pytest.fixture
+def counted_stays(spark, awkward_dir):
+    """Stays, and a function that tells how often they have been scanned."""
+    stays, seen = read_stays(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: seen.add(1) or True, "boolean")
+    return stays.where(counted("patient_id")), lambda: seen.value / stays.count()
+
+
+def test_the_dashboard_scans_the_stays_three_times(counted_stays, database):
+    stays, scans = counted_stays
+    refresh_dashboard(stays, database)
+    assert scans() == 3
+
+
+def test_too_many_bed_types_are_refused_after_one_scan(counted_stays, database, settings):
+    stays, scans = counted_stays
+    settings("spark.sql.pivotMaxValues", 1)
+    with pytest.raises(ValueError, match="more than 1 bed types"):
+        refresh_dashboard(stays, database)
+    assert scans() == 1
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(exports, "checkpointed", lambda rows: rows)
+    assert "SortAggregate" not in plan_of(exports.read_headers(read_exports(spark, sample_dir)))
+
+
+def test_a_broadcast_is_weighed_by_its_texts(spark, settings, plan_of):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    short, long = (spark.range(2).select(F.lit("x" * size).alias("text")) for size in (500, 510))
+    assert "broadcast" in plan_of(broadcast_if_small(short), "extended")
+    assert "broadcast" not in plan_of(broadcast_if_small(long), "extended")
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     def pushed(name):
         return str(re.findall(r"PushedFilters: .*", plan_of(QUERIES[name](spark, sample_dir))))
 
-    assert "EqualTo(feedback,5.0)" in pushed("top_rated_doctors")
     assert "GreaterThanOrEqual(admit_date,2023-01-01)" in pushed("sql_query")
 
 

@@ -53,15 +53,21 @@ def test_wide_matrix_holds_every_cell(published, awkward_dir, measure):
     ]
 
 
-def test_highlights_are_each_panels_extremes(published):
-    expected = []
-    for panel, (figure, names) in HEADLINES.items():
-        rows = tuples(published.read(panel).select(figure, *names))
-        entries = sorted((" / ".join(map(str, row[1:])), row[0]) for row in rows if None not in row)
+@pytest.mark.parametrize("least_stays", [0, 3])
+def test_highlights_are_each_panels_extremes(published, awkward_dir, least_stays):
+    crosstab = defined_result("tests_by_diagnosis", awkward_dir)
+    of_diagnosis, expected = dict(tuples(crosstab.select(["diagnosis", "Total_tests"]))), []
+    for panel, (figure, stays, names) in HEADLINES.items():
+        entries = sorted(
+            (" / ".join(str(row[name]) for name in names), row[figure], support)
+            for row in defined_result(panel, awkward_dir).to_pylist()
+            if (support := row.get(stays, of_diagnosis.get(row.get("diagnosis")))) >= least_stays
+            and None not in [row[name] for name in (figure, *names)]
+        )
         highest, lowest = (pick(entries, key=lambda entry: entry[1]) for pick in (max, min))
         expected.append((panel, figure, *highest, *lowest))
     assert HEADLINES.keys() == set(dashboard.PANELS)
-    assert sorted_tuples(highlights(published.read)) == sorted(expected)
+    assert sorted_tuples(highlights(published.read, least_stays)) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", [*dashboard.PANELS, "average_stay", "distinct_tests"])

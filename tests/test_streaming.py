@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the deliveries, stops and restarts."""
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ import pytest
 
 from tests import awkward
 from tests.support import (
+    HEADER,
     SCHEMAS,
     arrow_table,
     assert_same_rows,
@@ -19,8 +21,9 @@ from tests.support import (
     stay,
     write_files,
 )
-from wardbook.session import DEFAULT_SETTINGS
+from wardbook.plans import load
 from wardbook.sources.csv_folder import watch_csv_folder
+from wardbook.sources.database import Database
 from wardbook.sources.inputs import read_stays, watch_parquet
 from wardbook.streaming import alerts, balances, counts, intake
 
@@ -148,10 +151,30 @@ def test_beds_are_published_from_the_start_and_after_every_delivery(spark, datab
     assert beds() == [("ICU", 1)]
 
 
-def test_a_running_stream_follows_its_feed_with_state_on_disk(spark, settings, database, tmp_path):
-    for name, value in DEFAULT_SETTINGS.items():
-        if ".streaming." in name:
-            settings(name, value)
+def test_files_take_their_turns_by_arrival_however_they_are_delivered(spark, tmp_path):
+    files = {"2.csv": [HEADER, "1", "2"], "10.csv": [HEADER, "1", "10"], "cut-off.csv": []}
+    folder = write_files(tmp_path / "in", files)
+    for second, name in enumerate(files):
+        os.utime(tmp_path / "in" / name, (1_700_000_000 + second,) * 2)
+
+    def outcome(files_per_delivery):
+        database = Database.scratch(spark, "arrival")
+        if files_per_delivery:
+            exports = watch_csv_folder(spark, folder, files_per_delivery)
+            intake.start_csv_intake(exports, database).awaitTermination()
+        else:
+            load.load_csv_folder(folder, database)
+        log = database.read(intake.INTAKE_LOG if files_per_delivery else load.LOAD_REPORT)
+        stays = database.read("stays").select("patient_id")
+        return sorted_tuples(stays), dict(sorted_tuples(log.select("file_name", "status")))
+
+    statuses = {"2.csv": "loaded", "10.csv": "bad_key", "cut-off.csv": "bad_header"}
+    assert [outcome(size) for size in (None, 1, 3)] == [([(1,), (2,)], statuses)] * 3
+
+
+def test_a_running_stream_keeps_neither_state_nor_scratch_files(spark, database, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.rglob("part-*"))
     feed = Feed(spark, tmp_path)
     running = intake.start_current_stays(feed.stream, database, every="100 milliseconds")
 
@@ -167,5 +190,7 @@ def test_a_running_stream_follows_its_feed_with_state_on_disk(spark, settings, d
         assert patients_after(*admissions) == [1, 2]
         assert patients_after(change(4, "void", "2025-04-03", 1)) == [2]
         assert patients_after(change(3, "bill", "2025-04-02", 1)) == [2]
+        assert running.lastProgress["stateOperators"] == []
     finally:
         running.stop()
+    assert set(shared.rglob("part-*")) == scratch_before

@@ -5,7 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, change, defined_result, frame, stay, tuples
+from tests.support import (
+    assert_same_rows,
+    change,
+    defined_result,
+    frame,
+    sorted_tuples,
+    stay,
+    tuples,
+)
+from wardbook.analyses.revenue import revenue_restatement
 from wardbook.plans import append, bed_flow, load, merge
 from wardbook.schema import LABELS
 from wardbook.sources.inputs import read_changes, read_pending, read_stays
@@ -79,24 +88,44 @@ def test_bed_counts_do_not_depend_on_the_deliveries(spark, database, awkward_dir
     assert_same_rows(after_repeat, after_both)
 
 
-def test_totals_cannot_be_continued_from_other_stays(spark, database, awkward_dir, empty_dir):
-    no_changes = read_changes(spark, empty_dir)
-    bed_flow.update_bed_flow(read_stays(spark, empty_dir), no_changes, database)
-    with pytest.raises(ValueError, match="started from other stays"):
-        bed_flow.update_bed_flow(read_stays(spark, awkward_dir), no_changes, database)
+def test_a_table_of_many_files_stays_in_the_catalog_after_a_merge(spark, settings, database):
+    settings("spark.sql.files.maxRecordsPerFile", 1)
+    stays = load.store_stays(frame(spark, "stays", map(stay, range(200))), database)
+    assert len(stays.inputFiles()) == 200
+    merge.merge_changes(frame(spark, "stay_changes", [change(1, "void", "2025-04-01", 0)]), database)
+    remaining = frame(spark, "stays", map(stay, range(1, 200)))
+    assert_same_rows(spark.table(f"{database.name}.stays"), remaining)
 
 
-def test_history_answers_for_any_moment(spark, database):
+def test_totals_go_on_from_their_own_ledger_without_the_stays(spark, database):
+    in_icu = {"bed_occupancy": "ICU", "admit_date": "2025-03-01"}
+    stays = frame(spark, "stays", [stay(1, **in_icu), stay(2, **in_icu)])
+    changes = frame(spark, "stay_changes", [change(1, "void", "2025-04-01", 1)])
+    bed_flow.update_bed_flow(stays, changes.limit(0), database)
+    totals = bed_flow.update_bed_flow(stays.limit(0), changes, database)
+    assert tuples(totals) == [("2025-03", "ICU", 1, 0, -1, 0)]
+
+
+def test_a_past_moment_knows_only_the_changes_received_by_then(spark):
     changes = [
-        change(1, "correct", "2025-04-02", 1, doctor="B"),
-        change(2, "correct", "2025-04-02", 1, doctor="C"),
-        change(3, "void", "2025-04-04", 1),
-        change(4, "admit", "2025-04-05", 1, doctor="D"),
+        change(1, "correct", "2025-04-01 09:00", 1, doctor="B"),
+        change(2, "correct", "2025-04-01 09:00", 1, doctor="C", received_at=datetime(2025, 4, 3)),
+        change(3, "void", "2025-04-04 09:00", 1),
+        change(4, "admit", "2025-04-05 09:00", 1, doctor="D"),
     ]
-    stays = frame(spark, "stays", [stay(1, doctor="A")])
-    history = merge.publish_history(stays, frame(spark, "stay_changes", changes), database)
+    inputs = frame(spark, "stays", [stay(1, doctor="A")]), frame(spark, "stay_changes", changes)
     doctors = [
-        "".join(row.doctor for row in merge.stays_as_of(history, datetime(2025, 4, day)).collect())
-        for day in range(1, 6)
+        "".join(row.doctor for row in merge.stays_as_of(*inputs, datetime(2025, 4, day)).collect())
+        for day in range(1, 7)
     ]
-    assert doctors == ["A", "C", "C", "", "D"]
+    assert doctors == ["A", "B", "B", "C", "", "D"]
+
+
+def test_a_past_moment_reproduces_the_closed_books(spark, larger_dir):
+    inputs = read_stays(spark, larger_dir), read_changes(spark, larger_dir), datetime(2025, 5, 1)
+    months = merge.stays_as_of(*inputs).groupBy(F.date_format("admit_date", "yyyy-MM"))
+    net = F.sum(F.col("billing_amount").cast("long") - F.col("health_insurance_amount"))
+    closed = revenue_restatement(*inputs).select("month", "patients_at_close", "net_at_close")
+    assert sorted_tuples(months.agg(F.count("*"), F.zeroifnull(net))) == sorted_tuples(
+        closed.where("patients_at_close > 0")
+    )

@@ -3,53 +3,102 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# For each panel: the figure that its caption is about, and the columns that name a row.
+from wardbook.functions.dates import season_of, year_of
+from wardbook.functions.labels import label_key, text_key
+from wardbook.functions.stays import STANDARD_TESTS
+from wardbook.operators.spellings import merge_spellings
+from wardbook.workspace import checkpointed
+
+# For each panel: the figure that its caption is about, the stays behind it, and what names a row.
 HEADLINES = {
-    "monthly_admissions": ("monthly_patient_admissions", ["month"]),
-    "seasonal_admissions": ("Seasonal_Admissions", ["Years", "season"]),
-    "bed_occupancy": ("total_monthly_admissions", ["month", "bed_occupancy"]),
-    "top_diagnoses": ("diagnosis_count", ["diagnosis"]),
-    "length_of_stay": ("avg_stay", ["diagnosis"]),
-    "tests_by_diagnosis": ("Total_tests", ["diagnosis"]),
-    "test_counts": ("test_count", ["test"]),
-    "lab_supply_by_year": ("Number_of_tests", ["Years"]),
-    "billing_by_diagnosis": ("Total_billing", ["Years", "diagnosis"]),
-    "insurance_coverage": ("Coverage_percentage", ["diagnosis"]),
-    "net_revenue": ("Net_Revenue", ["Years"]),
-    "followup_compliance": ("Patient_count", ["diagnosis", "followup_status"]),
-    "followup_timeline": ("Late_Followup_Percantage", ["diagnosis"]),
-    "top_rated_doctors": ("number_of_ratings", ["doctor"]),
-    "doctor_workload": ("Patients_attended", ["Years", "doctor"]),
-    "doctor_recovery_time": ("avg_recovery_days", ["doctor"]),
+    "monthly_admissions": ("monthly_patient_admissions", "monthly_patient_admissions", ["month"]),
+    "seasonal_admissions": ("Seasonal_Admissions", "Seasonal_Admissions", ["Years", "season"]),
+    "bed_occupancy": (*["total_monthly_admissions"] * 2, ["month", "bed_occupancy"]),
+    "top_diagnoses": ("diagnosis_count", "diagnosis_count", ["diagnosis"]),
+    "length_of_stay": ("avg_stay", "Total_tests", ["diagnosis"]),
+    "tests_by_diagnosis": ("Total_tests", "Total_tests", ["diagnosis"]),
+    "test_counts": ("test_count", "test_count", ["test"]),
+    "lab_supply_by_year": ("Number_of_tests", "Number_of_tests", ["Years"]),
+    "billing_by_diagnosis": ("Total_billing", "Number_of_visits", ["Years", "diagnosis"]),
+    "insurance_coverage": ("Coverage_percentage", "Number_of_patients", ["diagnosis"]),
+    "net_revenue": ("Net_Revenue", "Total_patients", ["Years"]),
+    "followup_compliance": ("Patient_count", "Patient_count", ["diagnosis", "followup_status"]),
+    "followup_timeline": ("Late_Followup_Percantage", "Total_Followups", ["diagnosis"]),
+    "top_rated_doctors": ("number_of_ratings", "number_of_ratings", ["doctor"]),
+    "doctor_workload": ("Patients_attended", "Patients_attended", ["Years", "doctor"]),
+    "doctor_recovery_time": ("avg_recovery_days", "Total_patients", ["doctor"]),
 }
 
 
-def highlights(read_panel: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per panel: which of its rows has the ``highest`` and the ``lowest`` figure.
+def highlights(read_panel: Callable[[str], DataFrame], least_stays: int = 0) -> DataFrame:
+    """One row per panel: its ``highest`` and ``lowest`` row, with their figures and their stays.
 
-    Rows with a null name or figure are passed over, and ties go to the first name in order.
+    Extremes of means are often mistyped labels with a stay or two; ``least_stays`` passes over rows
+    with fewer. So are rows with a null name or figure. Ties go to the first name in order.
     """
-    entries = (
-        read_panel(panel)
-        .dropna(subset=[figure, *names])
-        .select(
+
+    def entries(panel: str) -> DataFrame:
+        (figure, stays, names), rows = HEADLINES[panel], read_panel(panel)
+        if stays not in rows.columns:
+            rows = rows.join(read_panel("tests_by_diagnosis"), names)
+        return rows.where(F.col(stays) >= least_stays).dropna(subset=[figure, *names]).select(
             F.lit(panel).alias("panel"),
             F.lit(figure).alias("figure"),
-            F.concat_ws(" / ", *names).alias("subject"),
+            F.concat_ws(" / ", *names).alias("item"),
             F.col(figure).cast("double").alias("value"),
+            F.col(stays).alias("stays"),
         )
-        for panel, (figure, names) in HEADLINES.items()
+
+    extremes = _extremes(reduce(DataFrame.union, map(entries, HEADLINES)), "panel", "figure")
+    suffixes = {"item": "", "value": "_value", "stays": "_stays"}
+    ends = (
+        F.col(end)[field].alias(end + suffix)
+        for end in ("highest", "lowest")
+        for field, suffix in suffixes.items()
     )
-    return (
-        reduce(DataFrame.union, entries)
-        .groupBy("panel", "figure")
-        .agg(
-            F.min_by("subject", F.struct(-F.col("value"), "subject")).alias("highest"),
-            F.max("value").alias("highest_value"),
-            F.min_by("subject", F.struct("value", "subject")).alias("lowest"),
-            F.min("value").alias("lowest_value"),
+    return extremes.select("panel", "figure", *ends)
+
+
+def yearly_captions(stays: DataFrame) -> DataFrame:
+    """Each year's highest and lowest diagnosis by billing, and doctor, season and test by stays.
+
+    ``patients`` are all of the item's stays in that year. Ties go to the first item in order.
+    """
+    dated = stays.withColumns({"Years": year_of("admit_date"), "season": season_of("admit_date")})
+    labels = ["diagnosis", "doctor", "season", "test"]
+    cells = checkpointed(
+        dated.groupingSets([["Years", label] for label in labels], "Years", *labels).agg(
+            F.count("*").alias("stays"), F.sum("billing_amount").alias("billed")
         )
     )
+
+    def entries(panel: str, label: str, figure: str, item: Column | None = None) -> DataFrame:
+        totals = cells.select("Years", label, "stays", "billed").dropna(subset=label)
+        item = F.col(label) if item is None else item
+        named = F.lit(panel).alias("panel"), item.alias("item"), F.col(figure).alias("value")
+        return merge_spellings(totals, label, "Years").select(*named, "Years", "stays").dropna()
+
+    standard = (F.when(label_key("test") == text_key(test), test) for test in STANDARD_TESTS.values())
+    panels = [
+        entries("billing_by_diagnosis", "diagnosis", "billed"),
+        entries("doctor_workload", "doctor", "stays"),
+        entries("seasonal_admissions", "season", "stays"),
+        entries("lab_supply_by_year", "test", "stays", F.coalesce(*standard)),
+    ]
+    return (
+        _extremes(reduce(DataFrame.union, panels), "panel", "Years")
+        .unpivot(["panel", "Years"], None, "extreme", "entry")
+        .select("panel", "Years", "extreme", "entry.*")
+        .withColumnsRenamed({"value": "figure", "stays": "patients"})
+    )
+
+
+def _extremes(entries: DataFrame, *keys: str) -> DataFrame:
+    entry = F.struct("item", "value", "stays")
+    return entries.groupBy(*keys).agg(
+        F.min_by(entry, F.struct(-F.col("value"), "item")).alias("highest"),
+        F.min_by(entry, F.struct("value", "item")).alias("lowest"),
+    )

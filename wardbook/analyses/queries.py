@@ -12,6 +12,7 @@ from wardbook.analyses import (
     durations,
     estimates,
     followups,
+    highlights,
     panels,
     quality,
     revenue,
@@ -210,6 +211,16 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_concentration(read_stays(spark, data_dir))
 
 
+def billing_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in billing per diagnosis, split into volume, price and mix."""
+    return revenue.billing_change_breakdown(read_stays(spark, data_dir))
+
+
+def yearly_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's highest and lowest diagnosis, doctor, season and test, with their stays."""
+    return highlights.yearly_captions(read_stays(spark, data_dir))
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How changes that arrived after the books closed restate each month."""
     stays, changes = read_stays(spark, data_dir), read_changes(spark, data_dir)

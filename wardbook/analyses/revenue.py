@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import month_label, month_start, months_apart, zoneless
-from wardbook.functions.exact import ceiling_quotient, whole_quotient
+from wardbook.functions.dates import month_label, month_start, months_apart, year_of, zoneless
+from wardbook.functions.exact import ceiling_quotient, nearest_quotient, whole_quotient
 from wardbook.functions.stays import billed_days, net_amount
 from wardbook.operators.changes import CHANGE_ORDER, is_void
 from wardbook.operators.joins import broadcast_if_small, join_group_facts
@@ -99,6 +99,7 @@ def revenue_concentration(stays: DataFrame, buckets: int = 100) -> DataFrame:
     overlap = F.least(end, end_of(bucket)) - F.greatest(start, end_of(bucket - 1))
     totals = (
         ranges.withColumn("bucket", F.explode(F.sequence(bucket_of(start), bucket_of(end - 1))))
+        .where(overlap > 0)
         .groupBy(bucket)
         .agg(
             F.sum(overlap).alias("patients"),
@@ -115,6 +116,41 @@ def revenue_concentration(stays: DataFrame, buckets: int = 100) -> DataFrame:
     )
 
 
+def billing_change_breakdown(stays: DataFrame) -> DataFrame:
+    """Each diagnosis's change in billing from one admission year to the next, in three parts.
+
+    ``volume_effect`` is due to the hospital's number of billed stays, ``price_effect`` to the
+    diagnosis's mean bill, and ``mix_effect`` is the rest. Both years must have billed stays.
+    """
+    cells = stays.groupBy("diagnosis", year_of("admit_date").alias("Years")).agg(
+        F.count("billing_amount").alias("bills"), F.sum("billing_amount").alias("billed")
+    )
+    yearly = merge_spellings(cells, "diagnosis", "Years").dropna(subset=["Years", "billed"])
+    sums = (
+        F.sum(F.when(F.col("age") == age, F.col(name)).otherwise(0)).alias(name + suffix)
+        for age, suffix in enumerate(["", "_before"])
+        for name in ("bills", "billed")
+    )
+    paired = checkpointed(
+        yearly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("Years") + F.col("age")).alias("Years"), "diagnosis")
+        .agg(*sums)
+    )
+    years = paired.groupBy("Years").agg(F.sum("bills").alias("now"), F.sum("bills_before").alias("ago"))
+    compared = join_group_facts(paired, years.where("now > 0 AND ago > 0"), ["Years"])
+
+    billed, before = (F.col(name).cast("decimal(19,0)") for name in ("billed", "billed_before"))
+    bills, bills_before = F.col("bills"), F.col("bills_before")
+    volume = nearest_quotient(before * (F.col("now") - F.col("ago")), F.col("ago"))
+    price = F.zeroifnull(nearest_quotient(billed * bills_before - before * bills, bills_before))
+    return compared.select(
+        *("Years", "diagnosis", "billed_before", "billed"),
+        volume.alias("volume_effect"),
+        price.alias("price_effect"),
+        (F.col("billed") - F.col("billed_before") - volume - price).alias("mix_effect"),
+    )
+
+
 def revenue_restatement(stays: DataFrame, changes: DataFrame, closed_at: datetime) -> DataFrame:
     """Each admission month's net revenue when the books closed, and after all later changes.
 

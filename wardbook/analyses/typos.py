@@ -37,21 +37,29 @@ def doctor_name_clusters(stays: DataFrame) -> DataFrame:
     return join_group_facts(members, clusters, ["cluster"]).drop("cluster")
 
 
+def spelling_counts(stays: DataFrame) -> DataFrame:
+    """The ``count`` of each ``spelling`` in each label column, by ``column_name``."""
+    spellings = stays.unpivot([], LABELS, "column_name", "spelling").dropna()
+    return spellings.groupBy("column_name", "spelling").count()
+
+
 def label_corrections(stays: DataFrame, dominance: int = 10) -> DataFrame:
     """For each label that looks mistyped, the label that was probably meant.
 
     That is the most used label of the same column that is one edit away, or that has two more
     characters at its end. It must have at least ``dominance`` times as many stays.
     """
+    return corrections_of(spelling_counts(stays), dominance)
+
+
+def corrections_of(spellings: DataFrame, dominance: int = 10) -> DataFrame:
+    """:func:`label_corrections`, given the :func:`spelling_counts`."""
     if dominance <= 1:
         raise ValueError("dominance must be above 1")
     labels = checkpointed(
-        stays.unpivot([], LABELS, "column_name", "spelling")
-        .where(F.col("spelling").isNotNull())
-        .groupBy("column_name", "spelling")
-        .count()
-        .groupBy("column_name", label_key("spelling").alias("key"))
-        .agg(F.min("spelling").alias("label"), F.sum("count").alias("stays"))
+        spellings.groupBy("column_name", label_key("spelling").alias("key")).agg(
+            F.min("spelling").alias("label"), F.sum("count").alias("stays")
+        )
     )
     entry = F.struct((-F.col("stays")).alias("minus_stays"), "label", "stays")
     one_edit_away = with_openings(labels, "key").select(

@@ -9,15 +9,19 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from wardbook.analyses import highlights as extremes
+from wardbook.functions.cells import DATE_FORMS
+from wardbook.ingest.date_forms import DETECT
 from wardbook.ingest.exports import scan_records
 from wardbook.ingest.profile import describe_columns, preview_rows, profile_sheets
 from wardbook.models import predictions
-from wardbook.plans import ad_hoc
+from wardbook.plans import ad_hoc, curation
 from wardbook.plans.append import append_batches
 from wardbook.plans.dashboard import refresh_dashboard, row_counts
-from wardbook.plans.end_to_end import csv_to_dashboard
+from wardbook.plans.end_to_end import csv_folder_to_dashboard
 from wardbook.plans.load import LOAD_REPORT, load_csv_folder, store_stays
 from wardbook.plans.merge import merge_changes
+from wardbook.plans.sync import sync_changes
 from wardbook.registry import QUERIES
 from wardbook.schema import CHANGE_SCHEMA, PENDING_SCHEMA, STAY_SCHEMA, STAYS_TABLE
 from wardbook.session import get_session
@@ -55,12 +59,12 @@ STREAMS = {
 
 def run(database: Database, given: Namespace) -> DataFrame:
     """Load a folder of CSV exports and publish the dashboard, resuming a stopped run."""
-    return csv_to_dashboard(read_csv_folder(database.spark, given.csv_folder), database)
+    return csv_folder_to_dashboard(given.csv_folder, database, given.date_format)
 
 
 def load(database: Database, given: Namespace) -> DataFrame:
     """Replace the stays by a folder of CSV exports, and list the refused files."""
-    load_csv_folder(given.csv_folder, database)
+    load_csv_folder(given.csv_folder, database, given.date_format)
     return database.read(LOAD_REPORT).dropna(subset="reason").orderBy("file_id")
 
 
@@ -87,6 +91,29 @@ def dashboard(database: Database, given: Namespace) -> DataFrame:
     return refresh_dashboard(database.read(STAYS_TABLE), database)
 
 
+def highlights(database: Database, given: Namespace) -> DataFrame:
+    """List the highest and lowest entry of each published panel, with the stays behind them."""
+    return extremes.highlights(database.current().read, given.least_stays).orderBy("panel")
+
+
+def captions(database: Database, given: Namespace) -> DataFrame:
+    """List each year's highest and lowest diagnosis, doctor, season and test."""
+    return extremes.yearly_captions(database.read(STAYS_TABLE)).orderBy("Years", "panel", "extreme")
+
+
+def curate(database: Database, given: Namespace) -> DataFrame:
+    """Publish a cleaned copy of the stays, what was set aside, and the log of mended labels."""
+    curation.curate_stays(database.read(STAYS_TABLE), database)
+    tables = [curation.CURATED_STAYS, curation.SET_ASIDE_STAYS, curation.LABEL_CHANGES]
+    return row_counts(database.current(), tables, "table")
+
+
+def extract(database: Database, given: Namespace) -> DataFrame:
+    """Publish the anonymous extract, and count the stays that were released and withheld."""
+    curation.publish_research_extract(database.read(STAYS_TABLE), database)
+    return database.read(curation.EXTRACT_REPORT).orderBy("release_round")
+
+
 def describe(database: Database, given: Namespace) -> DataFrame:
     """List a stored table's columns, types and filled values."""
     return describe_columns(database.read(given.table))
@@ -112,7 +139,8 @@ def stream(database: Database, given: Namespace) -> None:
         if not given.stays:
             raise SystemExit(f"{given.job} needs --stays")
         inputs.insert(0, database.spark.read.schema(STAY_SCHEMA).parquet(given.stays))
-    start(*inputs, database, given.every).awaitTermination()
+    options = {"date_forms": given.date_format} if feed == "exports" else {}
+    start(*inputs, database, given.every, **options).awaitTermination()
 
 
 def fit(database: Database, given: Namespace) -> None:
@@ -129,9 +157,9 @@ def score(database: Database, given: Namespace) -> DataFrame:
         return draft.replace(f"predicted_{given.outcome}", scored)
 
 
-def export_csv(database: Database, given: Namespace) -> None:
-    """Write the stays to a new folder of CSV files."""
-    write_csv_folder(database.read(STAYS_TABLE), given.csv_folder)
+def export_csv(database: Database, given: Namespace) -> DataFrame:
+    """Write the stays to a new folder of CSV files, and list those that text cannot carry."""
+    return write_csv_folder(database.read(STAYS_TABLE), given.csv_folder)
 
 
 def export_jdbc(database: Database, given: Namespace) -> None:
@@ -144,10 +172,10 @@ def import_jdbc(database: Database, given: Namespace) -> DataFrame:
     return preview_rows(store_stays(_relational(database).read(given.table), database))
 
 
-def compact(database: Database, given: Namespace) -> None:
-    """Rewrite a table in key order, and print the paths that are no longer needed."""
-    database.compact(given.table)
-    print(*database.obsolete_paths(), sep="\n")
+def sync_jdbc(database: Database, given: Namespace) -> DataFrame:
+    """Apply the changes in a Parquet input to a table that export-jdbc has filled."""
+    changes = database.spark.read.schema(CHANGE_SCHEMA).parquet(given.changes)
+    return sync_changes(changes, _relational(database), given.table).groupBy("action").count()
 
 
 def query(database: Database, given: Namespace) -> DataFrame:
@@ -193,23 +221,29 @@ def _parser() -> ArgumentParser:
             options.add_argument(argument, choices=choices.get(argument))
         return options
 
-    add(run, "csv_folder")
-    add(load, "csv_folder")
+    loaders = [add(run, "csv_folder"), add(load, "csv_folder")]
     add(profile, "csv_folder")
     add(append, "batches")
     add(merge, "changes")
     add(dashboard)
+    add(highlights).add_argument("--least-stays", type=int, default=0, help="pass over rarer rows")
+    add(captions)
+    add(curate)
+    add(extract)
     add(describe, "table")
     add(sql, "text").add_argument("--parameters", type=json.loads, help="values, as a JSON object")
     add(script).add_argument("file", nargs="?", default=ad_hoc.ANALYST_REPORT)
     streaming = add(stream, "job", "folder")
     streaming.add_argument("--every", help="such as '1 minute'; by default, catch up and end")
     streaming.add_argument("--stays", help="the Parquet input of the stays before any change")
+    for loader in (*loaders, streaming):
+        explanation = f"how CSV files write dates, such as 'd.M.yyyy H:mm', or '{DETECT}'"
+        loader.add_argument("--date-format", nargs="+", default=DATE_FORMS, help=explanation)
     add(fit, "outcome", "model_folder").add_argument("discharged_before", type=date.fromisoformat)
     add(score, "outcome", "model_folder")
     add(export_csv, "csv_folder")
     add(export_jdbc, "table")
     add(import_jdbc, "table")
-    add(compact, "table")
+    add(sync_jdbc, "table", "changes")
     add(query, "query", "data_dir")
     return parser

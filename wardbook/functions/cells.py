@@ -1,5 +1,8 @@
 """Reading the raw text of a cell. Nothing is trimmed, and no text raises an error."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FloatType
@@ -27,11 +30,24 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Patterns end in \z because $ would also accept a final line break. There is no year 0.
+# Patterns end in \z because $ would also accept a final line break.
 INTEGER = r"^[+-]?[0-9]++\z"
 PLAIN_DECIMAL = r"^[+-]?[0-9]++(?:\.[0-9]++)?\z"
-ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+
+DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy")
+
+# The fields of a date form. A lone letter is one or two digits, and there is no year 0.
+_DATE_FIELDS = {
+    "yyyy": "(?!0000)(?<y>[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "M": "(?<M>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "H": "(?:[01]?[0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 
 
 def cell_text(cell: Column) -> Column:
@@ -39,12 +55,23 @@ def cell_text(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
-def parse_date(text: Column) -> Column:
-    """The real day that ``yyyy-MM-dd`` or ``M/d/yyyy`` text spells, else null."""
-    year_first = F.when(text.rlike(ISO_DATE), text).when(
-        text.rlike(MONTH_FIRST_DATE), F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2")
-    )
-    return year_first.try_cast("date")
+def parse_date(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """The real day that the text spells in the first form that fits, else null.
+
+    A form is made of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, other characters that stand for
+    themselves, and perhaps a time of ``HH`` or ``H``, ``mm`` and ``ss``, which is dropped.
+    """
+
+    def day(form: str) -> Column:
+        parts = re.findall("y+|M+|d+|H+|m+|s+|.", form)
+        fields = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
+        if sorted(re.findall(r"\(\?<(.)>", fields)) != ["M", "d", "y"]:
+            raise ValueError(f"the date form {form!r} must have a year, a month and a day")
+        pattern = rf"^{fields}\z"
+        year_first = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${M}-${d}"))
+        return year_first.try_cast("date")
+
+    return F.coalesce(*map(day, forms))
 
 
 def parse_number(text: Column, data_type: DataType) -> Column:

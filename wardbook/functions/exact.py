@@ -24,12 +24,15 @@ def ceiling_quotient(dividend: Column, divisor: int) -> Column:
     return whole_quotient(dividend + (divisor - 1), divisor)
 
 
+def nearest_quotient(dividend: Column, divisor: Column) -> Column:
+    """The nearest whole number to a quotient, halves away from zero; null when the divisor is 0."""
+    units = whole_quotient(F.abs(dividend) * 2 + F.abs(divisor), F.abs(divisor) * 2)
+    return F.when(divisor != 0, (F.signum(dividend) * F.signum(divisor)).cast("long") * units)
+
+
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int = 2) -> Column:
     """The exact quotient with halves rounded away from zero; null when the divisor is 0."""
-    dividend, divisor, scale = _wide(dividend), _wide(divisor), 10**places
-    units = whole_quotient(F.abs(dividend) * (2 * scale) + F.abs(divisor), F.abs(divisor) * 2)
-    sign = (F.signum(dividend) * F.signum(divisor)).cast("long")
-    return F.when(divisor != 0, sign * units / scale)
+    return nearest_quotient(_wide(dividend) * 10**places, _wide(divisor)) / 10**places
 
 
 def rounded_percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:

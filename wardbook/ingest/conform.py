@@ -1,16 +1,18 @@
 """From text cells to the table's declared types, and what stands in the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.cells import PLAIN_DECIMAL, cell_text, parse_date, parse_number
+from wardbook.functions.cells import DATE_FORMS, PLAIN_DECIMAL, cell_text, parse_date, parse_number
+from wardbook.ingest.date_forms import DETECT, parse_detected
 from wardbook.operators.joins import join_group_facts
-from wardbook.schema import LABEL_LENGTHS, STAY_COLUMNS, STAY_SCHEMA
+from wardbook.schema import DATES, LABEL_LENGTHS, STAY_COLUMNS, STAY_SCHEMA
 
 # A stay needs readable dates of its own; an unreadable follow-up date means "no follow-up".
 STRICT_DATES = ("admit_date", "discharge_date")
 LENIENT_DATE = "followup_date"
-DATES = (*STRICT_DATES, LENIENT_DATE)
 
 
 class MalformedDateError(ValueError):
@@ -22,11 +24,11 @@ def without_missing_tokens(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: cell_text(F.col(name)) for name in STAY_COLUMNS})
 
 
-def typed_rows(cells: DataFrame) -> DataFrame:
+def typed_rows(cells: DataFrame, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
     """Convert the stay columns, and list each row's ``faults`` (empty when it is sound).
 
     Missing values must be null already. A fault reads ``column: problem``. Other columns pass
-    through.
+    through. For ``date_forms`` of ``[DETECT]``, the cells must come with their detected forms.
     """
     text = {name: F.col(f"{name}_text") for name in STAY_COLUMNS}
     problems = (
@@ -36,7 +38,7 @@ def typed_rows(cells: DataFrame) -> DataFrame:
     )
     return (
         cells.withColumns({f"{name}_text": F.col(name) for name in STAY_COLUMNS})
-        .withColumns({name: _typed(name, text[name]) for name in STAY_COLUMNS})
+        .withColumns({name: _typed(name, text[name], date_forms) for name in STAY_COLUMNS})
         .select(*cells.columns, F.concat_ws("; ", *problems).alias("faults"))
     )
 
@@ -89,10 +91,12 @@ def parse_followup_dates(staged: DataFrame) -> DataFrame:
     return staged.select("row_id", day.alias(LENIENT_DATE), outcome.alias("outcome"))
 
 
-def _typed(name: str, text: Column) -> Column:
+def _typed(name: str, text: Column, date_forms: Sequence[str] = DATE_FORMS) -> Column:
     if name in LABEL_LENGTHS:
         return text
-    return parse_date(text) if name in DATES else parse_number(text, STAY_SCHEMA[name].dataType)
+    if name in DATES:
+        return parse_detected(name, text) if DETECT in date_forms else parse_date(text, date_forms)
+    return parse_number(text, STAY_SCHEMA[name].dataType)
 
 
 def _problem(name: str, text: Column, value: Column, prefix: str = "") -> Column:

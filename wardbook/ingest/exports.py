@@ -4,13 +4,14 @@ Input is ``file_id, line_no, line_text``, with one record per line. A file's fir
 header, and every file may order and spell its columns in its own way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.csv_fields import split_fields
 from wardbook.ingest.conform import without_missing_tokens
 from wardbook.operators.joins import join_group_facts
 from wardbook.schema import STAY_COLUMNS
+from wardbook.workspace import checkpointed
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -22,11 +23,25 @@ def read_headers(lines: DataFrame) -> DataFrame:
     are taken to describe the file, and are kept.
     """
     file = [name for name in lines.columns if name not in ("line_no", "line_text")]
-    files = lines.groupBy(*file).agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("line_text", "line_no").alias("header"),
-        F.count_if(F.col("line_text") != "").alias("filled_lines"),
+    in_file = Window.partitionBy("file_id")
+    counted = (
+        lines.groupBy(*file, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
+        .agg(
+            F.min("line_no").alias("header_line"),
+            F.count_if(F.col("line_text") != "").alias("filled_lines"),
+        )
+        .withColumn("filled_lines", F.sum("filled_lines").over(in_file))
+        .withColumn("is_lowest", F.col("header_line") == F.min("header_line").over(in_file))
     )
+    files = checkpointed(counted.where("is_lowest"))
+
+    # Line 1 came along as a grouping key. Only a file that starts later needs a second look.
+    late = files.where(F.isnull("header")).select("file_id", F.col("header_line").alias("line_no"))
+    if not late.isEmpty():
+        fetched = join_group_facts(lines, late, ["file_id", "line_no"])
+        files = files.join(fetched.select("file_id", "line_text"), "file_id", "left")
+        files = files.withColumn("header", F.coalesce("header", "line_text"))
+
     text = F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", "")
     names = F.transform(split_fields(text), _column_name)
     return files.select(

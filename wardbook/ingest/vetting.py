@@ -1,11 +1,14 @@
 """Deciding which CSV exports may be loaded. A file is loaded whole or not at all."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.cells import DATE_FORMS
 from wardbook.ingest.conform import typed_rows
+from wardbook.ingest.date_forms import DETECT, with_detected_forms
 from wardbook.ingest.exports import header_findings, read_headers, scan_records
 from wardbook.ingest.keys import decide_batches
 from wardbook.operators.joins import join_group_facts
@@ -23,7 +26,11 @@ class VettedExports(NamedTuple):
     stays: DataFrame
 
 
-def vet_exports(lines: DataFrame, stored: DataFrame | None = None) -> VettedExports:
+def vet_exports(
+    lines: DataFrame,
+    date_forms: Sequence[str] = DATE_FORMS,
+    stored_around: Callable[[DataFrame], DataFrame] | None = None,
+) -> VettedExports:
     """Check numbered CSV lines, the files taking their turns by ascending ``file_id``.
 
     A file's status is the first of these that applies:
@@ -31,13 +38,18 @@ def vet_exports(lines: DataFrame, stored: DataFrame | None = None) -> VettedExpo
     - ``bad_header``: its header does not name exactly the table's columns;
     - ``bad_line``: a record has broken quoting or surplus fields;
     - ``bad_value``: a cell does not fit its column;
-    - ``bad_key``: an id is missing, repeated, in ``stored``, or in an earlier loaded file;
+    - ``bad_key``: an id is missing, repeated, already stored, or in an earlier loaded file;
     - ``loaded``.
 
-    The text is parsed once; the later steps read just the typed columns that they need.
+    Dates are read in the ``date_forms``, or with ``[DETECT]`` in each file's own. ``stored_around``
+    gives the stored stays that might share an id with some rows. The text is parsed once; the later
+    steps read just the typed columns that they need.
     """
     headers = checkpointed(read_headers(lines).withColumn("header_fault", _header_fault()))
-    records = materialized(typed_rows(scan_records(lines, headers.where(F.isnull("header_fault")))))
+    cells = scan_records(lines, headers.where(F.isnull("header_fault")))
+    if DETECT in date_forms:
+        cells = with_detected_forms(cells, "file_id", "line_no")
+    records = materialized(typed_rows(cells, date_forms))
     files = checkpointed(
         headers.join(_record_faults(records), "file_id", "left").select(
             "file_id", "file_name", "records", F.coalesce("header_fault", "fault").alias("fault")
@@ -45,6 +57,7 @@ def vet_exports(lines: DataFrame, stored: DataFrame | None = None) -> VettedExpo
     )
 
     readable = _rows_of(records, files.where(F.isnull("fault")))
+    stored = stored_around(readable) if stored_around else None
     fault = F.coalesce("fault", _key_fault())
     report = checkpointed(
         files.join(decide_batches(readable, "file_id", stored), "file_id", "left").select(

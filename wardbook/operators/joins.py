@@ -24,8 +24,6 @@ PROBE_HITS = 20
 SLOT_BYTES = 8
 _OF_ANY_SIZE = (StringType, BinaryType, ArrayType, StructType)
 
-GRID_BLOCKS = 16
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -78,7 +76,7 @@ def split_groups(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> list[D
 
 
 class KeySet:
-    """The keys of a delivery, measured once and then used to pick rows out of large tables.
+    """The whole-number keys of a delivery, measured once and used to pick rows out of tables.
 
     The condition ``in_range`` is pushed into a table's scan, and a small set is broadcast so that
     the table is not shuffled. ``rows`` are read several times and should be stored or checkpointed.
@@ -90,7 +88,8 @@ class KeySet:
         count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         self.key = key
         self.in_range = F.col(key).between(lowest, highest) if count else F.lit(False)
-        self._keys = F.broadcast(keys) if is_small(keys) else keys.distinct()
+        few = count * SLOT_BYTES <= _broadcast_bytes(rows.sparkSession)
+        self._keys = F.broadcast(keys) if few else keys.distinct()
 
     def matching(self, table: DataFrame) -> DataFrame:
         """The table's rows whose key is in the set."""
@@ -104,11 +103,12 @@ class KeySet:
 def fill_grid(down: DataFrame, across: DataFrame) -> DataFrame:
     """The cells of a matrix report, given its row headings and its column headings.
 
-    Column headings are dealt into blocks and each row heading meets each block by an equi-join,
-    so neither side needs to fit in one executor and the work is the size of the result.
+    This is a cross join of two aggregates. Column headings are dealt into a block per shuffle
+    partition and each row heading meets each block, so neither side needs to fit in one executor.
     """
-    blocks = F.sequence(F.lit(0), F.lit(GRID_BLOCKS - 1))
-    block = F.pmod(F.hash(*across.columns), F.lit(GRID_BLOCKS))
+    count = int(down.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = F.sequence(F.lit(0), F.lit(count - 1))
+    block = F.pmod(F.hash(*across.columns), F.lit(count))
     return (
         down.withColumn("_block", F.explode(blocks))
         .join(across.withColumn("_block", block), "_block")

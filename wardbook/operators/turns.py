@@ -1,73 +1,58 @@
 """First come, first served: batches claim keys in turn, and get all of them or none.
 
 A batch is refused when an earlier *accepted* batch holds one of its keys. A refused batch holds
-nothing, so one decision can depend on a long chain of earlier ones. Each pass here accepts, in
-parallel, every batch that is first in line for all its keys, and refuses their rivals. That alone
-would walk a chain two batches at a time, so a pass also settles the head of the queue, a fixed
-number of claims, in sequence.
+nothing, so one decision can depend on a chain of earlier ones. The claims are reduced to conflicts
+between batches, and each group of batches that conflicts connect takes its turns on an executor.
 """
 
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.components import component_roots
+from wardbook.operators.joins import join_group_facts
 from wardbook.workspace import checkpointed
 
-QUEUE_HEAD_CLAIMS = 50_000
-
 
 def refused_batches(claims: DataFrame) -> DataFrame:
     """The ``batch`` numbers that lose, given distinct claims as ``(batch, key)`` rows."""
-    spark = claims.sparkSession
-    refused = _batch_numbers(spark, set())
-    while True:
-        claims = checkpointed(_disputes(claims))
-        head = claims.orderBy("batch").limit(QUEUE_HEAD_CLAIMS).collect()
-        if len(head) < QUEUE_HEAD_CLAIMS:
-            losers = {claim.batch for claim in head} - _winners_in_turn(head)
-            return refused.unionByName(_batch_numbers(spark, losers))
-
-        whole_batches = [claim for claim in head if claim.batch != head[-1].batch]
-        winners = _first_in_line(claims).unionByName(
-            _batch_numbers(spark, _winners_in_turn(whole_batches))
-        )
-        winners = checkpointed(winners)
-        taken = claims.join(winners, "batch", "left_semi").select("key")
-        decided = checkpointed(claims.join(taken, "key", "left_semi").select("batch").distinct())
-        refused = checkpointed(refused.unionByName(decided.join(winners, "batch", "left_anti")))
-        claims = claims.join(decided, "batch", "left_anti")
+    conflicts = checkpointed(_conflicts(claims))
+    if conflicts.isEmpty():
+        return conflicts.select("batch")
+    roots = component_roots(conflicts.select("batch", "first")).toDF("batch", "root")
+
+    def take_turns(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for portion in portions for row in portion.to_pylist())
+        for _, group in groupby(rows, lambda row: row["group"]):
+            taken, refused = set(), []
+            for batch, wanted in groupby(group, lambda row: row["batch"]):
+                keys = {row["key"] for row in wanted}
+                if taken.isdisjoint(keys):
+                    taken |= keys
+                else:
+                    refused.append(batch)
+            yield pa.record_batch([pa.array(refused, pa.int64())], ["batch"])
+
+    return (
+        join_group_facts(conflicts, roots, ["batch"], "left")
+        .select(F.coalesce("root", "batch").alias("group"), "batch", "key")
+        .repartition("group")
+        .sortWithinPartitions("group", "batch")
+        .mapInArrow(take_turns, "batch long")
+    )
 
 
-def _disputes(claims: DataFrame) -> DataFrame:
-    """The claims that can decide anything: one key stands for all that just two batches share."""
+def _conflicts(claims: DataFrame) -> DataFrame:
+    """``(batch, key, first)``, where one key stands for all that the same batches compete for."""
+    digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "batch")) for n in range(2)}
     rivals = claims.groupBy("key").agg(
-        F.min("batch").alias("first"), F.max("batch").alias("last"), F.count("*").alias("batches")
+        F.min("batch").alias("first"),
+        F.count("*").alias("batches"),
+        *(digest.alias(name) for name, digest in digests.items()),
     )
-    deciding_keys = (
-        rivals.where(F.col("batches") > 1)
-        .groupBy("first", "last", F.when(F.col("batches") > 2, F.col("key")))
-        .agg(F.min("key").alias("key"))
-    )
-    return claims.join(deciding_keys.select("key"), "key", "left_semi").select("batch", "key")
-
-
-def _first_in_line(claims: DataFrame) -> DataFrame:
-    """The batches that no earlier batch competes with."""
-    leads = claims.groupBy("key").agg(F.min("batch").alias("batch")).groupBy("batch").count()
-    return claims.groupBy("batch").count().join(leads, ["batch", "count"]).select("batch")
-
-
-def _winners_in_turn(head: list[Row]) -> set[int]:
-    winners, taken = set(), set()
-    for batch, claims in groupby(head, key=lambda claim: claim.batch):
-        keys = {claim.key for claim in claims}
-        if taken.isdisjoint(keys):
-            winners.add(batch)
-            taken |= keys
-    return winners
-
-
-def _batch_numbers(spark: SparkSession, batches: set[int]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"batch": pa.array(sorted(batches), pa.int64())}))
+    alike = rivals.where(F.col("batches") > 1).groupBy("first", "batches", *digests)
+    deciding = alike.agg(F.min("key").alias("key")).select("key", "first")
+    return join_group_facts(claims.select("batch", "key"), deciding, ["key"])

@@ -7,8 +7,9 @@ from wardbook.ingest.canonical import canonical_spellings, respell
 from wardbook.ingest.keys import decide_batches
 from wardbook.operators.joins import join_group_facts
 from wardbook.operators.ordering import running_totals
-from wardbook.schema import STAY_SCHEMA, STAYS_TABLE
+from wardbook.schema import KEY, STAY_SCHEMA, STAYS_TABLE
 from wardbook.sources.database import Database
+from wardbook.workspace import checkpointed
 
 APPEND_LOG = "append_log"
 LABEL_SPELLINGS = "label_spellings"
@@ -23,22 +24,22 @@ def append_batches(pending: DataFrame, database: Database) -> DataFrame:
     a rerun appends nothing twice.
     """
     with database.next_release() as draft:
-        draft.create(STAYS_TABLE, STAY_SCHEMA)
-        stored = draft.read(STAYS_TABLE)
+        draft.create(STAYS_TABLE, STAY_SCHEMA, KEY)
         if APPEND_LOG in draft:
-            logged = draft.read(APPEND_LOG).select("batch_id")
+            logged = draft.read_around(APPEND_LOG, pending).select("batch_id")
             pending = join_group_facts(pending, logged, ["batch_id"], "left_anti")
 
+        stored = draft.read_around(STAYS_TABLE, pending)
         added = F.when(F.col("accepted"), F.col("batch_rows")).otherwise(0)
         verdicts = decide_batches(pending, "batch_id", stored).withColumn("added", added)
-        log = (
+        log = checkpointed(
             running_totals(verdicts, [], ["batch_id"], {"table_rows": "added"})
-            .withColumn("table_rows", F.col("table_rows") + stored.count())
+            .withColumn("table_rows", F.col("table_rows") + draft.read(STAYS_TABLE).count())
             .drop("added")
         )
-        draft.create(APPEND_LOG, log.schema)
-        accepted = draft.append(APPEND_LOG, log).where("accepted").select("batch_id")
-        rows = join_group_facts(pending, accepted, ["batch_id"])
+        draft.create(APPEND_LOG, log.schema, "batch_id")
+        draft.append(APPEND_LOG, log)
+        rows = join_group_facts(pending, log.where("accepted").select("batch_id"), ["batch_id"])
         draft.append(STAYS_TABLE, rows.drop("batch_id"))
         return draft.read(APPEND_LOG)
 

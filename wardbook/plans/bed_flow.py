@@ -7,7 +7,7 @@ from wardbook.functions.dates import month_label, month_start
 from wardbook.plans.incremental import (
     add_label_totals,
     note_spellings,
-    pin_stays,
+    open_ledger,
     signed_corrections,
 )
 from wardbook.sources.database import Database, Draft
@@ -31,15 +31,15 @@ def update_bed_flow(stays: DataFrame, changes: DataFrame, database: Database) ->
     takes back the stay's previous version and adds its new one. The ``_change`` columns tell how
     far the counts have moved from the first ones. A change that comes again counts once.
     """
-    pin_stays(database, BED_FLOW, stays)
+    columns = ["bed_occupancy", *SIDES.values()]
     if BED_FLOW not in database.current():
         with database.next_release() as draft:
             draft.create(BED_FLOW, BED_FLOW_SCHEMA)
-            _add(draft, _flows(stays.withColumn("sign", F.lit(1)), is_change=False), stays)
+            opening = open_ledger(draft, LEDGER, stays, columns)
+            _add(draft, _flows(opening, is_change=False), opening)
 
     with database.next_release() as draft:
-        columns = ["bed_occupancy", *SIDES.values()]
-        corrections = signed_corrections(draft, LEDGER, stays, changes, columns)
+        corrections = signed_corrections(draft, LEDGER, changes, columns)
         return _add(draft, _flows(corrections, is_change=True), changes)
 
 

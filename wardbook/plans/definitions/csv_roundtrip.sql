@@ -1,7 +1 @@
-SELECT * EXCLUDE (tokens, breaks) REPLACE (
-    if(diagnosis IN tokens, NULL, translate(diagnosis, breaks, '  ')) AS diagnosis,
-    if(bed_occupancy IN tokens, NULL, translate(bed_occupancy, breaks, '  ')) AS bed_occupancy,
-    if(test IN tokens, NULL, translate(test, breaks, '  ')) AS test,
-    if(doctor IN tokens, NULL, translate(doctor, breaks, '  ')) AS doctor
-)
-FROM (SELECT *, ${_missing_tokens} AS tokens, chr(13) || chr(10) AS breaks FROM stays)
+SELECT * FROM stays

@@ -1,25 +1,45 @@
 """From CSV exports to the published dashboard in one run that resumes where it stopped."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.cells import DATE_FORMS
 from wardbook.plans.dashboard import PANELS, row_counts, write_dashboard
 from wardbook.plans.load import LOAD_REPORT, write_exports
 from wardbook.schema import STAYS_TABLE
+from wardbook.sources.csv_folder import list_csv_folder, read_csv_folder
 from wardbook.sources.database import Database, Release
 
 
-def csv_to_dashboard(lines: DataFrame, database: Database) -> DataFrame:
+def csv_to_dashboard(
+    lines: DataFrame, database: Database, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
     """Vet and load the exports, then refresh the dashboard from the stored table.
 
     Each step is published with a note of the input that it used, and is skipped while that input
     is unchanged. Returns ``step, item, row_count`` rows: the files by status, the table, and each
     panel.
     """
-    exports = _fingerprint(lines)
+    return _run(_fingerprint(lines), lambda: lines, database, date_forms)
+
+
+def csv_folder_to_dashboard(
+    folder: str, database: Database, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
+    """:func:`csv_to_dashboard` for CSV files, which stay unread while their listing is unchanged."""
+    listing = _fingerprint(list_csv_folder(database.spark, folder))
+    return _run(listing, lambda: read_csv_folder(database.spark, folder), database, date_forms)
+
+
+def _run(
+    fingerprint: str, lines: Callable[[], DataFrame], database: Database, date_forms: Sequence[str]
+) -> DataFrame:
+    exports = [fingerprint, *date_forms]
     with database.next_release() as draft:
         if draft.notes.get("loaded_from") != [exports, draft.parts.get(LOAD_REPORT)]:
-            write_exports(lines, draft)
+            write_exports(lines(), draft, date_forms)
             draft.notes["loaded_from"] = [exports, draft.parts[LOAD_REPORT]]
 
     with database.next_release() as draft:
@@ -29,10 +49,10 @@ def csv_to_dashboard(lines: DataFrame, database: Database) -> DataFrame:
         return _run_summary(draft)
 
 
-def _fingerprint(lines: DataFrame) -> str:
-    """A digest of the exports' names and content that does not depend on how they are split."""
-    digest = F.bit_xor(F.xxhash64("file_name", "line_no", "line_text"))
-    return lines.agg(F.format_string("%d lines, %x", F.count("*"), digest)).first()[0]
+def _fingerprint(rows: DataFrame) -> str:
+    """A digest of distinct rows that does not depend on how they are split."""
+    digest = F.bit_xor(F.xxhash64(*rows.columns))
+    return rows.agg(F.format_string("%d rows, %x", F.count("*"), digest)).first()[0]
 
 
 def _run_summary(release: Release) -> DataFrame:

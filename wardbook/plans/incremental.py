@@ -1,21 +1,20 @@
 """Steps shared by the jobs that update stored tables from a delivery of changes.
 
 What a job has seen so far is kept in tables and published with its results, so the two can never
-disagree. Nothing is recomputed: a delivery only looks up its own keys in those tables.
+disagree. Nothing is recomputed: a delivery reads only the partitions that hold its own keys.
 """
 
-import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardbook.operators.changes import CHANGE_ORDER, is_void, latest_changes
-from wardbook.operators.joins import KeySet
+from wardbook.operators.changes import CHANGE_HEADING, CHANGE_ORDER, STORED, is_void, latest_changes
 from wardbook.operators.spellings import with_label_keys, with_shown_labels
-from wardbook.schema import KEY
-from wardbook.sources.database import Database, Draft
+from wardbook.schema import CHANGE_SCHEMA, KEY
+from wardbook.sources.database import Draft
 from wardbook.workspace import checkpointed
 
 
@@ -24,7 +23,6 @@ class News(NamedTuple):
 
     changes: DataFrame
     superseded: DataFrame
-    patients: KeySet
 
 
 def take_news(
@@ -37,59 +35,49 @@ def take_news(
     """
     changes = checkpointed(latest_changes(delivery, columns))
     forgotten = () if remember else columns
-    draft.create(ledger, changes.drop(*forgotten).schema)
-    known = draft.read(ledger)
-    if not draft.is_new(ledger):
-        known = checkpointed(KeySet(changes, KEY).matching(known))
-        known_order = known.select(KEY, F.struct(*CHANGE_ORDER).alias("known"))
-        is_later = F.isnull("known") | (F.struct(*CHANGE_ORDER) > F.col("known"))
-        changes = checkpointed(changes.join(known_order, KEY, "left").where(is_later).drop("known"))
+    draft.create(ledger, changes.drop(*forgotten).schema, KEY)
+    if draft.is_empty(ledger):
+        superseded = draft.read(ledger)
+    else:
+        known = draft.look_up(ledger, changes).select(KEY, F.struct("*").alias("known"))
+        known_order = F.struct(*(f"known.{name}" for name in CHANGE_ORDER))
+        later = checkpointed(
+            changes.join(known, KEY, "left").where(F.struct(*CHANGE_ORDER) > known_order)
+        )
+        changes, superseded = later.drop("known"), later.dropna(subset="known").select("known.*")
 
-    patients = KeySet(changes, KEY)
-    draft.upsert(ledger, changes.drop(*forgotten), patients)
-    return News(changes, patients.matching(known), patients)
+    draft.upsert(ledger, changes.drop(*forgotten), withdrawn=changes)
+    return News(changes, superseded)
 
 
-def pin_stays(database: Database, job: str, stays: DataFrame) -> None:
-    """Refuse to continue a job from other files than those that its totals started from.
+def open_ledger(draft: Draft, ledger: str, stays: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Start a ledger with the ``columns`` of the stays before any change; return them, ``sign`` 1.
 
-    Corrections would otherwise take back amounts that were never added.
+    From then on the job needs only its ledger, whatever becomes of ``stays``.
     """
-    files = hashlib.sha256("\n".join(sorted(stays.inputFiles())).encode()).hexdigest()
-    with database.next_release() as draft:
-        if draft.notes.setdefault(f"{job}_stays", files) != files:
-            raise ValueError(f"{job} started from other stays; pass those, or use a new database")
+    draft.create(ledger, StructType([CHANGE_SCHEMA[c] for c in (*CHANGE_HEADING, *columns)]), KEY)
+    heading = {"change_type": F.lit(STORED), **dict.fromkeys(CHANGE_ORDER, F.lit(None))}
+    draft.append(ledger, stays.select(KEY, *columns).withColumns(heading))
+    return _signed(draft.read(ledger), columns, 1)
 
 
 def signed_corrections(
-    draft: Draft, ledger: str, stays: DataFrame, delivery: DataFrame, columns: Sequence[str]
+    draft: Draft, ledger: str, delivery: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """The ``columns`` of the stays that a delivery adds (``sign`` 1) and takes back (-1).
-
-    ``stays`` is the table as it was before any change; see :func:`pin_stays`.
-    """
+    """The ``columns`` of the stays that a delivery adds (``sign`` 1) and takes back (-1)."""
     news = take_news(draft, ledger, delivery, columns, remember=True)
-    first_changed = news.patients.matching(stays).join(news.superseded, KEY, "left_anti")
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*columns, F.lit(sign).alias("sign"))
-
-    return (
-        signed(news.changes.where(~is_void()), 1)
-        .union(signed(news.superseded.where(~is_void()), -1))
-        .union(signed(first_changed, -1))
-    )
+    return _signed(news.changes, columns, 1).union(_signed(news.superseded, columns, -1))
 
 
 def append_unseen(draft: Draft, table: str, changes: DataFrame) -> DataFrame:
     """Append the changes whose ``change_id`` the table lacks, each once, and return them."""
-    draft.create(table, changes.schema)
-    changes = changes.distinct()
-    if not draft.is_new(table):
-        changes = checkpointed(changes)
-        seen = KeySet(changes, "change_id").matching(draft.read(table))
-        changes = changes.join(seen, "change_id", "left_anti")
-    return draft.append(table, changes)
+    draft.create(table, changes.schema, "change_id")
+    changes = checkpointed(changes.distinct())
+    if not draft.is_empty(table):
+        seen = draft.look_up(table, changes)
+        changes = checkpointed(changes.join(seen, "change_id", "left_anti"))
+    draft.append(table, changes)
+    return changes
 
 
 def note_spellings(draft: Draft, table: str, rows: DataFrame, label: str) -> DataFrame:
@@ -111,3 +99,7 @@ def add_label_totals(
     (label,) = spellings.columns
     added = add_totals(with_label_keys(totals, label), with_label_keys(increments, label), keys)
     return with_shown_labels(added, spellings, label)
+
+
+def _signed(entries: DataFrame, columns: Sequence[str], sign: int) -> DataFrame:
+    return entries.where(~is_void()).select(*columns, F.lit(sign).alias("sign"))

@@ -1,21 +1,26 @@
 """Filling the table of stays afresh: from typed rows, from CSV exports or from raw sheets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.cells import DATE_FORMS
 from wardbook.ingest.conform import typed_rows, without_missing_tokens
-from wardbook.ingest.vetting import vet_exports
+from wardbook.ingest.date_forms import date_form_report, dated_rows
+from wardbook.ingest.vetting import LOADED, vet_exports
 from wardbook.operators.joins import broadcast_if_small, join_group_facts
 from wardbook.plans.append import APPEND_LOG
 from wardbook.plans.merge import MERGED_CHANGES
 from wardbook.schema import KEY, STAY_COLUMNS, STAY_SCHEMA, STAYS_TABLE
-from wardbook.sources.csv_folder import read_csv_folder
+from wardbook.sources.csv_folder import read_csv_folder, read_set_aside
 from wardbook.sources.database import Database, Draft
 from wardbook.workspace import checkpointed, materialized
 
 LOAD_REPORT = "load_report"
 SOUND_ROWS = "sound_rows"
 QUARANTINED_ROWS = "quarantined_rows"
+DATED_ROWS = "dated_rows"
 
 
 def store_stays(stays: DataFrame, database: Database) -> DataFrame:
@@ -24,24 +29,40 @@ def store_stays(stays: DataFrame, database: Database) -> DataFrame:
         return _replace_stays(draft, stays)
 
 
-def load_csv_folder(folder: str, database: Database) -> DataFrame:
-    """Run :func:`load_exports` on a folder of CSV files with headers."""
-    return load_exports(read_csv_folder(database.spark, folder), database)
+def load_csv_folder(
+    folder: str, database: Database, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
+    """Like :func:`load_exports`, for a folder of CSV files with headers."""
+    with database.next_release() as draft:
+        return write_exports(read_csv_folder(database.spark, folder), draft, date_forms)
+
+
+def restore_export(folder: str, database: Database) -> DataFrame:
+    """Replace the table by one of this library's own CSV exports, every stay of it or none."""
+    spark = database.spark
+    with database.next_release() as draft:
+        vetted = vet_exports(read_csv_folder(spark, folder))
+        if refused := vetted.report.where(F.col("status") != LOADED).first():
+            raise ValueError(f"{folder} is damaged: {refused.file_name}: {refused.reason}")
+        set_aside = read_set_aside(spark, folder).select(*STAY_COLUMNS)
+        return _replace_stays(draft, vetted.stays.union(set_aside))
 
 
-def load_exports(lines: DataFrame, database: Database) -> DataFrame:
+def load_exports(
+    lines: DataFrame, database: Database, date_forms: Sequence[str] = DATE_FORMS
+) -> DataFrame:
     """Replace the table by the records of all acceptable exports; return them as stored.
 
     ``load_report`` gives every file's status, and the reason for each refusal. The old table stays
     whole until both are published.
     """
     with database.next_release() as draft:
-        return write_exports(lines, draft)
+        return write_exports(lines, draft, date_forms)
 
 
-def write_exports(lines: DataFrame, draft: Draft) -> DataFrame:
+def write_exports(lines: DataFrame, draft: Draft, date_forms: Sequence[str]) -> DataFrame:
     """The work of :func:`load_exports`, for a job that publishes the draft itself."""
-    vetted = vet_exports(lines)
+    vetted = vet_exports(lines, date_forms)
     stays = _replace_stays(draft, vetted.stays)
     draft.replace(LOAD_REPORT, vetted.report)
     return stays
@@ -80,9 +101,16 @@ def load_with_quarantine(staged: DataFrame, database: Database) -> DataFrame:
         return draft.read(SOUND_ROWS)
 
 
+def read_sheet_dates(staged: DataFrame, database: Database) -> DataFrame:
+    """Publish ``dated_rows``, the raw rows with dates in their sheets' own forms; report those."""
+    with database.next_release() as draft:
+        return date_form_report(draft.replace(DATED_ROWS, dated_rows(staged)))
+
+
 def _replace_stays(draft: Draft, stays: DataFrame) -> DataFrame:
     """Start the table over. The records of what went into the old one no longer apply."""
     for table in (STAYS_TABLE, LOAD_REPORT, APPEND_LOG, MERGED_CHANGES):
         draft.drop(table)
-    draft.create(STAYS_TABLE, STAY_SCHEMA)
-    return draft.append(STAYS_TABLE, stays)
+    draft.create(STAYS_TABLE, STAY_SCHEMA, KEY)
+    draft.append(STAYS_TABLE, stays)
+    return draft.read(STAYS_TABLE)

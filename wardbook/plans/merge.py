@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import zoneless
-from wardbook.operators.changes import CHANGE_HEADING, CHANGE_ORDER, is_void
-from wardbook.operators.joins import broadcast_if_small
+from wardbook.operators.changes import CHANGE_HEADING, CHANGE_ORDER, STORED, is_void, latest_changes
+from wardbook.operators.joins import KeySet, broadcast_if_small
 from wardbook.operators.ordering import number_rows
 from wardbook.plans.incremental import take_news
 from wardbook.schema import KEY, STAY_COLUMNS, STAY_SCHEMA, STAYS_TABLE, VALUE_COLUMNS
@@ -25,10 +25,10 @@ def merge_changes(changes: DataFrame, database: Database) -> DataFrame:
     which change each patient got, so a change that is repeated or comes late alters nothing.
     """
     with database.next_release() as draft:
-        draft.create(STAYS_TABLE, STAY_SCHEMA)
+        draft.create(STAYS_TABLE, STAY_SCHEMA, KEY)
         news = take_news(draft, MERGED_CHANGES, changes, VALUE_COLUMNS, remember=False)
         standing = news.changes.where(~is_void()).select(*STAY_COLUMNS)
-        draft.upsert(STAYS_TABLE, standing, news.patients)
+        draft.upsert(STAYS_TABLE, standing, withdrawn=news.changes)
         return draft.read(STAYS_TABLE)
 
 
@@ -42,7 +42,7 @@ def stay_versions(stays: DataFrame, changes: DataFrame) -> DataFrame:
 
     first_changes = checkpointed(changes.groupBy(KEY).agg(F.min("changed_at").alias("valid_to")))
     stored = stays.join(broadcast_if_small(first_changes), KEY, "left").withColumns(
-        {"version": F.lit(0), "change_type": F.lit("stored")}
+        {"version": F.lit(0), "change_type": F.lit(STORED)}
     )
     return stored.unionByName(changed, allowMissingColumns=True).select(
         KEY,
@@ -55,11 +55,15 @@ def stay_versions(stays: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def stays_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The stays as they stood at a moment, so that any report of that day can be run again."""
-    begun = F.isnull("valid_from") | (F.col("valid_from") <= zoneless(moment))
-    lasting = F.isnull("valid_to") | (F.col("valid_to") > zoneless(moment))
-    return history.where(begun & lasting & ~is_void()).select(*STAY_COLUMNS)
+def stays_as_of(stays: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The table as it stood at a moment, so that any report of that day can be run again.
+
+    Only the changes that had been received before the moment count, whenever they were made.
+    """
+    received = changes.where(F.col("received_at") < zoneless(moment))
+    latest = checkpointed(latest_changes(received, VALUE_COLUMNS))
+    standing = latest.where(~is_void()).select(*STAY_COLUMNS)
+    return KeySet(latest, KEY).others(stays).unionByName(standing)
 
 
 def publish_history(stays: DataFrame, changes: DataFrame, database: Database) -> DataFrame:

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from wardbook.analyses.highlights import highlights
 from wardbook.functions.stays import FOLLOWUP_DUE_DAYS
 from wardbook.ingest.profile import describe_columns
-from wardbook.plans import ad_hoc, append, bed_flow, dashboard, end_to_end, load, merge
+from wardbook.plans import (
+    ad_hoc,
+    append,
+    bed_flow,
+    curation,
+    dashboard,
+    end_to_end,
+    load,
+    merge,
+    sync,
+)
 from wardbook.schema import STAYS_TABLE
 from wardbook.sources.csv_folder import write_csv_folder
 from wardbook.sources.database import Database
 from wardbook.sources.inputs import (
+    export_folder,
     read_changes,
     read_exports,
     read_pending,
@@ -22,6 +33,7 @@ from wardbook.sources.inputs import (
 from wardbook.sources.jdbc import JdbcDatabase
 from wardbook.workspace import scratch_folder
 
+SYNCED_TABLE = "synced_stays"
 SCAN_FOLLOWUPS_OF_2023 = {
     "first_day": date(2023, 1, 1),
     "last_day": date(2023, 12, 31),
@@ -41,6 +53,11 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_with_quarantine(read_staged(spark, data_dir), database)
 
 
+def detect_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw rows with their dates read in each sheet's own form, and list those forms."""
+    return load.read_sheet_dates(read_staged(spark, data_dir), Database.scratch(spark, "dates"))
+
+
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the typed table, and describe it as the catalog knows it."""
     database = _copy_of_stays(spark, data_dir, "describe")
@@ -72,8 +89,20 @@ def stay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stays_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as it stood at the start of May 2025, taken from the stored history."""
-    return merge.stays_as_of(stay_history(spark, data_dir), datetime(2025, 5, 1))
+    """The table as it stood at the start of May 2025, with the changes received by then."""
+    stays, changes = read_stays(spark, data_dir), read_changes(spark, data_dir)
+    return merge.stays_as_of(stays, changes, datetime(2025, 5, 1))
+
+
+def curate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stays with labels mended and faulty entries set aside, and read them back."""
+    return curation.curate_stays(read_stays(spark, data_dir), Database.scratch(spark, "curated"))
+
+
+def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the anonymous extract for outside analysis, and read it back."""
+    database = Database.scratch(spark, "extract")
+    return curation.publish_research_extract(read_stays(spark, data_dir), database)
 
 
 def bed_flow_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +144,8 @@ def doctor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet and load the CSV exports, publish the dashboard, and summarise the run."""
     database = Database.scratch(spark, "end_to_end")
+    if folder := export_folder(spark, data_dir):
+        return end_to_end.csv_folder_to_dashboard(folder, database)
     return end_to_end.csv_to_dashboard(read_exports(spark, data_dir), database)
 
 
@@ -142,11 +173,18 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(STAYS_TABLE, target.even_cuts(stays))
 
 
+def jdbc_keyed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a keyed relational table, apply the change feed to it, and report on each patient."""
+    target = JdbcDatabase.from_settings(spark) or JdbcDatabase.embedded(spark)
+    target.publish(read_stays(spark, data_dir), SYNCED_TABLE)
+    return sync.sync_changes(read_changes(spark, data_dir), target, SYNCED_TABLE)
+
+
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stays as a folder of CSV files, and load that folder into a new table."""
     folder = scratch_folder(spark, "csv_export")
     write_csv_folder(read_stays(spark, data_dir), folder)
-    return load.load_csv_folder(folder, Database.scratch(spark, "csv_import"))
+    return load.restore_export(folder, Database.scratch(spark, "csv_import"))
 
 
 def _copy_of_stays(spark: SparkSession, data_dir: str, purpose: str) -> Database:

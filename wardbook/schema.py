@@ -31,6 +31,7 @@ STAYS_TABLE = "stays"
 KEY = "patient_id"
 STAY_COLUMNS = tuple(STAY_SCHEMA.names)
 VALUE_COLUMNS = tuple(name for name in STAY_COLUMNS if name != KEY)
+DATES = ("admit_date", "discharge_date", "followup_date")
 
 # The label columns, and the most code points that each may hold.
 LABEL_LENGTHS = {"diagnosis": 50, "bed_occupancy": 20, "test": 50, "doctor": 50}

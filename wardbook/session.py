@@ -2,14 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state has a row per patient, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def get_session() -> SparkSession:

@@ -1,15 +1,15 @@
 """Naming stored tables in Spark's catalog, so that SQL clients can find them."""
 
-import logging
 import re
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
+PARTITION_COLUMNS = "written string, key_range bigint"
+PARTITIONS_PER_STATEMENT = 500
 
-# The longest table location that a Hive metastore accepts.
-LONGEST_LOCATION = 4000
+_OWN_VIEW = "The published partitions of a wardbook table"
 
 
 def plain_name(name: str) -> str:
@@ -25,26 +25,62 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def point_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    """Make ``table`` an external Parquet table over ``location``, in one step where possible."""
-    if len(location) > LONGEST_LOCATION:
-        log.warning("%s has too many parts to be named in the catalog; compact it", table)
-        forget_table(spark, table)
-    elif _is_named(spark, table) and spark.table(table).schema.toDDL() == schema.toDDL():
+    """Make ``table`` an external Parquet table over one folder, in one step where possible."""
+    if _kind(spark, table) == "TABLE" and spark.table(table).schema.toDDL() == schema.toDDL():
         spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [location])
     else:
         forget_table(spark, table)
         spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION ?", [location])
 
 
+def point_partitions(
+    spark: SparkSession, table: str, schema: StructType, location: str, folders: Collection[str]
+) -> None:
+    """Make ``table`` show just these partition ``folders`` of ``location``.
+
+    The name is a view that hides the partition columns. Two partitioned tables take turns behind
+    it: the idle one is brought up to date, and the view then switches to it in one step.
+    """
+    if _kind(spark, table) == "TABLE":
+        forget_table(spark, table)
+    in_use = spark.sql(f"SHOW CREATE TABLE {table}").first()[0] if _kind(spark, table) else ""
+    idle = next(name for name in _backing(table) if name not in in_use)
+
+    if _kind(spark, idle) and spark.table(idle).schema[:-2].toDDL() != schema.toDDL():
+        spark.sql(f"DROP TABLE {idle}")
+    definition = f"({schema.toDDL()}) USING parquet PARTITIONED BY ({PARTITION_COLUMNS})"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {idle} {definition} LOCATION ?", [location])
+    present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {idle}").collect()}
+    _alter(spark, f"ALTER TABLE {idle} DROP", ",", sorted(present.difference(folders)))
+    _alter(spark, f"ALTER TABLE {idle} ADD", "", sorted(set(folders) - present))
+    rows = f"SELECT * EXCEPT (written, key_range) FROM {idle}"
+    spark.sql(f"CREATE OR REPLACE VIEW {table} COMMENT '{_OWN_VIEW}' AS {rows}")
+
+
 def forget_table(spark: SparkSession, table: str) -> None:
-    """Take an external table's name out of the catalog. Its files stay."""
-    if _is_named(spark, table):
-        spark.sql(f"DROP TABLE {table}")
+    """Take a table's name out of the catalog. Its files stay."""
+    if kind := _kind(spark, table):
+        spark.sql(f"DROP {kind} {table}")
+    if kind == "VIEW":
+        for name in _backing(table):
+            forget_table(spark, name)
+
+
+def _backing(table: str) -> tuple[str, str]:
+    return f"{table}__ranges_a", f"{table}__ranges_b"
+
+
+def _alter(spark: SparkSession, command: str, separator: str, folders: list[str]) -> None:
+    named = [re.sub(r"written=(.*)/(.*)", r" PARTITION (written='\1', \2)", of) for of in folders]
+    for start in range(0, len(named), PARTITIONS_PER_STATEMENT):
+        spark.sql(command + separator.join(named[start : start + PARTITIONS_PER_STATEMENT]))
 
 
-def _is_named(spark: SparkSession, table: str) -> bool:
-    """Whether the table exists. A managed table or a view is somebody else's, and is refused."""
-    exists = spark.catalog.tableExists(table)
-    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
+def _kind(spark: SparkSession, table: str) -> str | None:
+    """``TABLE`` or ``VIEW`` if the name exists. Somebody else's table or view is refused."""
+    if not spark.catalog.tableExists(table):
+        return None
+    entry = spark.catalog.getTable(table)
+    if entry.tableType != "EXTERNAL" and entry.description != _OWN_VIEW:
         raise ValueError(f"the catalog already holds {table}, and not as an external table")
-    return exists
+    return "TABLE" if entry.tableType == "EXTERNAL" else "VIEW"

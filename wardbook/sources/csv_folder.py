@@ -1,18 +1,21 @@
 """Folders of CSV exports, read as numbered lines: ``file_id, file_name, line_no, line_text``.
 
 Files are read as splittable text, so a very large export is shared among many tasks. They are
-numbered in the order of their names.
+numbered in order of arrival: by modification time, then by name. A file without content comes last
+and is given one empty line, so that it is reported like any other file with a bad header.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.cells import MISSING_TOKENS, finite
 from wardbook.operators.joins import join_group_facts
 from wardbook.operators.ordering import running_totals
-from wardbook.schema import LABELS, STAY_COLUMNS
-from wardbook.workspace import materialized
+from wardbook.schema import DATES, LABEL_LENGTHS, STAY_COLUMNS
+from wardbook.workspace import checkpointed
 
 CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
+SET_ASIDE = "set_aside"
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,72 +23,137 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A folder without any is an error: it is likely the wrong one, and would load as an empty table.
     """
-    text = spark.read.text(folder, pathGlobFilter=CSV_FILES)
+    text = _with_fixed_blocks(spark).read.text(folder, pathGlobFilter=CSV_FILES)
     if text.isEmpty():
         raise FileNotFoundError(f"{folder} holds no CSV exports")
-    return number_lines(_with_origin(text))
+    return _number_lines(_with_origin(text), _listed(spark, text), files_before=0)
+
+
+def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_url, modified, bytes`` of each CSV file, without opening any. Empty ones have no time."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=CSV_FILES)
+    filled = files.select("_metadata.file_path", "modificationTime", "length")
+    described = filled.toDF("file_url", "modified", "bytes")
+    return _listed(spark, files).join(described, "file_url", "left").fillna({"bytes": 0})
 
 
 def watch_csv_folder(
     spark: SparkSession, folder: str, files_per_delivery: int | None = None
 ) -> DataFrame:
-    """A stream of the folder's files, each whole in one delivery, for :func:`number_lines`."""
+    """A stream of the folder's files, each whole in one delivery, for :func:`number_delivery`."""
     reader = spark.readStream.option("pathGlobFilter", CSV_FILES)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-    return _with_origin(reader.text(folder))
+    return _with_origin(reader.text(folder)).withMetadata("file_url", {"folder": folder})
 
 
-def number_lines(text: DataFrame, files_before: int = 0) -> DataFrame:
-    """Number files from ``files_before + 1``, and the lines of each from 1.
+def number_delivery(text: DataFrame, earlier_files: DataFrame) -> DataFrame:
+    """Number the files of a delivery on from the ``earlier_files``, given by ``file_name``.
 
-    A task reads a block of a file in order, so a line's number is its place in the block plus
-    the lines of earlier blocks. Only the per-block counts are shuffled.
+    A stream shows nothing of a file without content, so those are taken from the folder's listing.
     """
-    text = materialized(text.withColumn("place", F.monotonically_increasing_id()))
-    block = ["file_url", "block_start"]
-    blocks = text.groupBy(*block).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
-    in_file = Window.partitionBy("file_url").orderBy("block_start")
-    encoded_name = F.replace(F.substring_index("file_url", "/", -1), F.lit("+"), F.lit("%2B"))
-    blocks = blocks.select(
-        *block,
-        F.url_decode(encoded_name).alias("file_name"),
-        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
-        (F.row_number().over(in_file) == 1).cast("int").alias("opens_file"),
-    )
-    blocks = running_totals(blocks, [], ["file_name", *block], {"file_no": "opens_file"})
-    return join_group_facts(text, blocks, block).select(
-        (F.col("file_no") + files_before).alias("file_id"),
-        "file_name",
-        (F.col("place") + F.col("shift")).alias("line_no"),
-        "line_text",
-    )
+    listing = list_csv_folder(earlier_files.sparkSession, text.schema["file_url"].metadata["folder"])
+    empty = listing.where("bytes = 0").withColumn("file_name", _file_name())
+    unseen = empty.join(earlier_files, "file_name", "left_anti").select("file_url")
+    return _number_lines(text, unseen, earlier_files.count())
 
 
-def write_csv_folder(stays: DataFrame, folder: str) -> None:
-    """Export stays to a new folder, as CSV files that load back into the same rows.
+def write_csv_folder(stays: DataFrame, folder: str) -> DataFrame:
+    """Export stays to a new folder, as CSV files that load back into exactly the same rows.
 
-    The format has two limits: a label that is a missing-value token loads as null, and a record is
-    one line, so a line break in a label is written as a space.
+    A stay that the format cannot carry is neither altered nor dropped. It goes to the Parquet
+    subfolder ``set_aside``, which is returned, with the names of its ``unwritable`` columns.
     """
     # Floats would otherwise be written with an exponent when very large or very small.
     feedback = F.col("feedback").cast("string")
     plain_feedback = F.when(~feedback.contains("E"), feedback).when(
         feedback.isNotNull(), F.format_string("%.60f", "feedback")
     )
-    one_line = {label: F.regexp_replace(label, r"[\r\n]", " ") for label in LABELS}
-    stays.withColumns({"feedback": plain_feedback, **one_line}).select(*STAY_COLUMNS).write.csv(
+    stays = stays.select(*STAY_COLUMNS, _unwritable_columns().alias("unwritable"))
+    writable = stays.where("unwritable = ''").drop("unwritable")
+    writable.withColumn("feedback", plain_feedback).write.csv(
         folder,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    stays.where("unwritable != ''").write.parquet(f"{folder}/{SET_ASIDE}")
+    return read_set_aside(stays.sparkSession, folder)
+
+
+def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The stays that :func:`write_csv_folder` could not write as text."""
+    return spark.read.parquet(f"{folder}/{SET_ASIDE}")
+
+
+def _unwritable_columns() -> Column:
+    """Years without four digits, labels that read as missing or break the line, and the like."""
+    faults = {name: ~F.year(name).between(1, 9999) for name in DATES}
+    for name, longest in LABEL_LENGTHS.items():
+        label = F.col(name)
+        unreadable = label.isin(*MISSING_TOKENS) | label.rlike(r"[\r\n]")
+        faults[name] = unreadable | (F.length(label) > longest)
+    faults["feedback"] = F.isnotnull("feedback") & finite(F.col("feedback")).isNull()
+    return F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+
+
+def _number_lines(text: DataFrame, listed: DataFrame, files_before: int) -> DataFrame:
+    """Number the files of ``text`` and ``listed``, and the lines of each from 1.
+
+    A task reads a block of a file in order, so a line's number is its place in the block plus the
+    lines of earlier blocks. Only the per-block counts are shuffled, and the text is not copied.
+    """
+    text = text.withColumn("place", F.monotonically_increasing_id())
+    block = ["file_url", "block_start"]
+    counted = text.groupBy(*block, "modified").agg(
+        F.min("place").alias("first"), F.count("*").alias("lines")
+    )
+    in_file = Window.partitionBy("file_url").orderBy("block_start")
+    blocks = listed.join(counted, "file_url", "full").select(
+        *block,
+        "modified",
+        F.isnull("lines").alias("is_empty"),
+        _file_name().alias("file_name"),
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first") + 1).alias("shift"),
+        (F.row_number().over(in_file) == 1).cast("int").alias("opens_file"),
+    )
+    arrival = ["is_empty", "modified", "file_name", *block]
+    blocks = running_totals(blocks, [], arrival, {"file_id": "opens_file"})
+    blocks = checkpointed(blocks.withColumn("file_id", F.col("file_id") + files_before))
+
+    file = ["file_id", "file_name"]
+    empty = blocks.where("is_empty").select(*file, F.lit(1).cast("long"), F.lit(""))
+    placed = join_group_facts(text.drop("modified"), blocks.select(*block, *file, "shift"), block)
+    lines = placed.select(*file, F.col("place") + F.col("shift"), "line_text")
+    return empty.union(lines).toDF(*file, "line_no", "line_text")
+
+
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits files alike in every scan, as executors come and go."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return copy
+
+
+def _listed(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Spark's own listing of a source as rows. Unlike a scan, it includes files of zero bytes."""
+    java = spark._jvm
+    urls = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(urls, java.org.apache.spark.sql.Encoders.STRING())
+    # A scan writes the address of a file without a host with one slash, the listing with three.
+    as_scanned = F.regexp_replace("value", "^([^/]*:)///", "$1/")
+    return DataFrame(rows.toDF(), spark).select(as_scanned.alias("file_url"))
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace(F.substring_index("file_url", "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_url"),
+        F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )

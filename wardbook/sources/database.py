@@ -1,22 +1,24 @@
 """Parquet tables that a job publishes together, all or nothing.
 
 Jobs follow the write-then-publish pattern. Rows always go to new folders, and a small JSON file,
-the *release*, then names the folders that make up each table. Until it appears readers see the
+the *release*, then names the folder of each table or partition. Until it appears readers see the
 previous release, so a job that stops halfway changes nothing and can simply be run again::
 
     with database.next_release() as draft:
         draft.append("stays", accepted_rows)
         draft.append("append_log", decisions)
 
+A table with a *key* is partitioned by ranges of that key, and a change reads and rewrites only the
+partitions that its keys fall in. Other tables are one folder and are replaced whole.
+
 Files are never changed or deleted, so a DataFrame read from a release stays as it was. A database
 takes one writer at a time; a job that finds its release number taken fails without publishing.
 """
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.operators.joins import KeySet
+from wardbook.operators.key_ranges import LOWEST_KEY, further_starts, range_of, rows_per_range
 from wardbook.sources import catalog
 from wardbook.sources.files import Folder
-from wardbook.workspace import scratch_folder, side_by_side
+from wardbook.workspace import scratch_folder, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
 RELEASES = "_releases"
-MOST_FOLDERS = 32
 
 
 class Release:
-    """The tables of a database at one moment, with the notes that jobs keep on their progress."""
+    """The tables of a database at one moment, with the notes that jobs keep on their progress.
+
+    ``parts`` has each table's folders, by the lowest key of their range.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, text: str | None):
         state = json.loads(text) if text else {}
@@ -43,14 +48,15 @@ class Release:
         self.folder = folder
         self.number: int = state.get("number", 0)
         self.notes: dict = state.get("notes", {})
-        self.parts: dict[str, list[str]] = state.get("parts", {})
+        self.parts: dict[str, dict[str, str]] = state.get("parts", {})
+        self.keys: dict[str, str | None] = state.get("keys", {})
         self._schemas: dict[str, dict] = state.get("schemas", {})
 
     def __contains__(self, table: str) -> bool:
         return table in self.parts
 
-    def is_new(self, table: str) -> bool:
-        """Whether nothing has been written to the table since it was created."""
+    def is_empty(self, table: str) -> bool:
+        """Whether the table has no folder at all."""
         return not self.parts[table]
 
     def schema(self, table: str) -> StructType:
@@ -61,99 +67,112 @@ class Release:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows."""
-        return self._read_parts(table, self.parts.get(table, []))
+        return self._read_ranges(table, self._starts(table))
+
+    def read_around(self, table: str, rows: DataFrame) -> DataFrame:
+        """The partitions of a keyed table in which the keys of ``rows`` fall."""
+        return self._read_ranges(table, self._ranges_of(table, rows))
+
+    def read_up_to(self, table: str, highest: int) -> DataFrame:
+        """The rows of a keyed table up to a key, from just their partitions."""
+        starts = (start for start in self._starts(table) if start <= highest)
+        return self._read_ranges(table, starts).where(F.col(self.keys[table]) <= highest)
+
+    def look_up(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows of a keyed table that have the key of one of the stored ``rows``."""
+        return KeySet(rows, self.keys[table]).matching(self.read_around(table, rows))
 
-    def location(self, table: str) -> str:
-        """A path, or a path pattern, that covers exactly the table's files."""
-        parts = ",".join(self.parts[table]) or "empty"
-        return f"{self.folder}/{table}/" + (f"{{{parts}}}" if "," in parts else parts)
+    def _starts(self, table: str) -> list[int]:
+        return sorted({LOWEST_KEY, *map(int, self.parts.get(table, ()))})
 
-    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
+    def _ranges_of(self, table: str, rows: DataFrame) -> Collection[int]:
+        starts = self._starts(table)
+        return rows_per_range(rows.select(self.keys[table]), starts) if starts[1:] else starts
+
+    def _read_ranges(self, table: str, starts: Iterable[int]) -> DataFrame:
         schema = self.schema(table)
-        if not parts:
-            no_values = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).limit(0).select(*no_values)
-        paths = (f"{self.folder}/{table}/{part}" for part in parts)
-        return self.spark.read.schema(schema).parquet(*paths)
+        parts = filter(None, (self.parts[table].get(str(start)) for start in starts))
+        if paths := [f"{self.folder}/{table}/{part}" for part in parts]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        no_values = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(1).limit(0).select(*no_values)
 
 
 class Draft(Release):
-    """The next release while it is being written. It reads its own writes; nobody else does."""
+    """The next release while it is being written. It reads its own writes; nobody else does.
+
+    The keys of rows for a keyed table are read before the rows, so store or checkpoint costly ones.
+    """
 
-    def create(self, table: str, schema: StructType | str) -> None:
-        """Create the table, empty, unless it exists."""
+    def create(self, table: str, schema: StructType | str, key: str | None = None) -> None:
+        """Create the table, empty, unless it exists. ``key`` names a column of whole numbers."""
         if table not in self:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._schemas[catalog.plain_name(table)] = schema.toNullable().jsonValue()
-            self.parts[table] = []
+            self.keys[table], self.parts[table] = key, {}
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Let the table hold just ``rows``, with their columns, and return them as stored."""
         self.drop(table)
         self.create(table, rows.schema)
-        return self.append(table, rows)
+        part = self._new_folder()
+        rows.write.parquet(f"{self.folder}/{table}/{part}")
+        self.parts[table] = {str(LOWEST_KEY): part}
+        return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables that do not depend on each other, side by side."""
         side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and return the added rows as stored."""
-        self._merge_small_folders(table)
-        part = f"{self.number:06d}-{uuid.uuid4().hex[:12]}"
-        self._aligned(table, rows).write.parquet(f"{self.folder}/{table}/{part}")
-        self.parts[table].append(part)
-        return self._read_parts(table, [part])
-
-    def upsert(self, table: str, rows: DataFrame, keys: KeySet) -> None:
-        """Remove the stored rows with ``keys`` and add ``rows``.
-
-        Only the files that hold one of the keys are written again.
-        """
-        if touched := self._files_holding(table, keys):
-            rows = keys.others(self._read_parts(table, sorted(touched))).unionByName(rows)
-            self.parts[table] = self._parts_without(table, touched)
-        self.append(table, rows)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a keyed table, matching columns by name."""
+        rows = self._aligned(table, rows)
+        touched = self._ranges_of(table, rows)
+        self._rewrite(table, touched, self._read_ranges(table, touched).union(rows))
+
+    def upsert(self, table: str, rows: DataFrame, withdrawn: DataFrame) -> None:
+        """Remove from a keyed table the rows that have a key of ``withdrawn``, and add ``rows``."""
+        rows, key = self._aligned(table, rows), self.keys[table]
+        touched = self._ranges_of(table, rows.select(key).union(withdrawn.select(key)))
+        kept = self._read_ranges(table, touched)
+        if not self.is_empty(table):
+            kept = KeySet(withdrawn, key).others(kept)
+        self._rewrite(table, touched, kept.unionByName(rows))
 
     def drop(self, table: str) -> None:
         """Leave the table out of the release, if it is there."""
-        self.parts.pop(table, None)
-        self._schemas.pop(table, None)
+        for by_table in (self.parts, self.keys, self._schemas):
+            by_table.pop(table, None)
 
     def to_json(self) -> str:
         """The text of the release file."""
-        state = {"number": self.number, "notes": self.notes, "parts": self.parts}
-        return json.dumps({**state, "schemas": self._schemas})
+        tables = {"parts": self.parts, "keys": self.keys, "schemas": self._schemas}
+        return json.dumps({"number": self.number, "notes": self.notes, **tables})
 
     def _aligned(self, table: str, rows: DataFrame) -> DataFrame:
         schema = self.schema(table)
+        if not self.keys[table]:
+            raise ValueError(f"{table} has no key, so it can only be replaced")
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{table} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema)
 
-    def _merge_small_folders(self, table: str) -> None:
-        """Keep a table that is appended to for years quick to list, at little cost in writing."""
-        parts = self.parts.get(table, [])
-        folders = {_folder(part) for part in parts}
-        if len(folders) >= MOST_FOLDERS:
-            by_size = sorted(folders, key=Folder(self.spark, f"{self.folder}/{table}").size_of)
-            small = by_size[: len(folders) // 2 + 1]
-            self.parts[table] = [part for part in parts if _folder(part) not in small]
-            self.append(table, self._read_parts(table, [p for p in parts if _folder(p) in small]))
-
-    def _files_holding(self, table: str, keys: KeySet) -> set[str]:
-        if self.is_new(table):
-            return set()
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        hits = keys.matching(self.read(table).select(keys.key, file))
-        return {row.file for row in hits.select("file").distinct().collect()}
-
-    def _parts_without(self, table: str, files: set[str]) -> list[str]:
-        """The table's parts less some files; a folder that loses one is listed file by file."""
-        folders = {_folder(file) for file in files}
-        whole = [part for part in self.parts[table] if _folder(part) not in folders]
-        stored = ("/".join(path.split("/")[-2:]) for path in self.read(table).inputFiles())
-        return whole + sorted({file for file in stored if _folder(file) in folders} - files)
+    def _new_folder(self) -> str:
+        return f"{self.number:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _rewrite(self, table: str, touched: Collection[int], rows: DataFrame) -> None:
+        """Let the touched ranges hold just ``rows``, and cut those that have grown too large."""
+        key, starts = self.keys[table], self._starts(table)
+        for start in touched:
+            self.parts[table].pop(str(start), None)
+        if counts := rows_per_range(rows.select(key), starts):
+            starts = sorted(further_starts(rows.select(key), starts, counts).union(starts))
+            folder, written = f"{self.folder}/{table}", f"written={self._new_folder()}"
+            ranged = rows.withColumn("key_range", range_of(F.col(key), starts))
+            balanced = ranged.hint("rebalance", "key_range").sortWithinPartitions("key_range", key)
+            balanced.write.partitionBy("key_range").parquet(f"{folder}/{written}")
+            for part in Folder(self.spark, folder).names(f"{written}/key_range=*"):
+                self.parts[table][part.rpartition("=")[2]] = part
 
 
 class Database:
@@ -164,7 +183,7 @@ class Database:
         self.name = catalog.plain_name(name)
         self.folder = Folder(spark, folder).address
         self._releases = Folder(spark, f"{self.folder}/{RELEASES}")
-        self._registered: dict[str, str] = {}
+        self._registered: dict[str, list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Database":
@@ -181,39 +200,23 @@ class Database:
 
     @contextmanager
     def next_release(self) -> Iterator[Draft]:
-        """Yield a draft, and publish it if the block ends without an error."""
+        """Yield a draft, and publish it if the block ends without an error.
+
+        The block's intermediate results are deleted when it ends; only its tables outlive it.
+        """
         text = self._releases.read_last("*.json")
         previous = Release(self.spark, self.folder, text)
         draft = Draft(self.spark, self.folder, text)
         draft.number += 1
-        yield draft
+        with scratch_scope(self.spark):
+            yield draft
         if (draft.parts, draft.notes) != (previous.parts, previous.notes):
             self._releases.add(f"{draft.number:012d}.json", draft.to_json())
             log.info("published release %d of %s", draft.number, self.folder)
         self._register(draft)
         for table in previous.parts.keys() - draft.parts.keys():
             catalog.forget_table(self.spark, f"{self.name}.{table}")
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown many parts, ordered by its first column, the key.
-
-        Each file then holds a narrow range of keys, so later upserts touch few files.
-        """
-        with self.next_release() as draft:
-            rows = draft.read(table)
-            draft.replace(table, rows.orderBy(rows[0]))
-
-    def obsolete_paths(self) -> list[str]:
-        """What only earlier releases or stopped jobs used, for a retention policy to remove."""
-        release = self.current()
-        used = {f"{table}/{_folder(p)}" for table, parts in release.parts.items() for p in parts}
-        folders = [
-            name
-            for name in Folder(self.spark, self.folder).names("[a-z]*/[0-9]*-*")
-            if name not in used and int(re.search(r"/(\d+)-", name)[1]) <= release.number
-        ]
-        releases = [f"{RELEASES}/{name}" for name in self._releases.names("*.json")[:-1]]
-        return [f"{self.folder}/{name}" for name in folders + releases]
+            self._registered.pop(table, None)
 
     def register(self) -> None:
         """Name the latest release's tables in the catalog, as a new session may need to."""
@@ -221,14 +224,13 @@ class Database:
 
     def _register(self, release: Release) -> None:
         catalog.create_database(self.spark, self.name, self.folder)
-        for table in release.parts:
-            location = release.location(table)
-            if self._registered.get(table) != location:
-                name = f"{self.name}.{table}"
-                catalog.point_table(self.spark, name, release.schema(table), location)
-                self._registered[table] = location
-
-
-def _folder(part: str) -> str:
-    """A part is a folder, or one file of a folder."""
-    return part.split("/")[0]
+        for table, by_start in release.parts.items():
+            parts = sorted(by_start.values())
+            if self._registered.get(table) == parts:
+                continue
+            entry = self.spark, f"{self.name}.{table}", release.schema(table)
+            if release.keys[table]:
+                catalog.point_partitions(*entry, f"{self.folder}/{table}", parts)
+            else:
+                catalog.point_table(*entry, f"{self.folder}/{table}/{(parts or ['empty'])[0]}")
+            self._registered[table] = parts

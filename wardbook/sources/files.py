@@ -31,10 +31,6 @@ class Folder:
         prefix = f"{self.address}/"
         return [match.getPath().toString().removeprefix(prefix) for match in matches]
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
-
     def read_last(self, pattern: str) -> str | None:
         """The text of the matching file whose name sorts last, if any matches."""
         matches = self._files.globStatus(self._path(pattern))

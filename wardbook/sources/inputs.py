@@ -41,10 +41,16 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "staged_rows", schema.STAGED_SCHEMA)
 
 
+def export_folder(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of CSV files, if the data folder has one."""
+    folder = f"{data_dir}/exports"
+    return folder if Folder(spark, folder).exists() else None
+
+
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the CSV exports, from the files or from their archive."""
-    if _holds_csv_files(spark, data_dir):
-        return read_csv_folder(spark, f"{data_dir}/exports")
+    if folder := export_folder(spark, data_dir):
+        return read_csv_folder(spark, folder)
     return _named_by_id(_read(spark, data_dir, "export_lines", schema.EXPORT_LINE_SCHEMA))
 
 
@@ -63,8 +69,8 @@ def stream_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The archive comes as one delivery, since an export's lines may lie in any of its files.
     """
-    if _holds_csv_files(spark, data_dir):
-        return watch_csv_folder(spark, f"{data_dir}/exports")
+    if folder := export_folder(spark, data_dir):
+        return watch_csv_folder(spark, folder)
     reader = spark.readStream.schema(schema.EXPORT_LINE_SCHEMA)
     return _named_by_id(reader.parquet(_file_or_folder(data_dir, "export_lines")))
 
@@ -86,9 +92,5 @@ def _file_or_folder(data_dir: str, name: str) -> str:
     return f"{data_dir}/{{{name}.parquet}}"
 
 
-def _holds_csv_files(spark: SparkSession, data_dir: str) -> bool:
-    return Folder(spark, f"{data_dir}/exports").exists()
-
-
 def _named_by_id(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_name", F.col("file_id").cast("string"))

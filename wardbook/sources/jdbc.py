@@ -1,20 +1,26 @@
 """The table of stays in a relational database, written and read in parallel over JDBC."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.schema import KEY, STAY_SCHEMA
+from wardbook.schema import KEY, LABEL_LENGTHS, STAY_COLUMNS, STAY_SCHEMA, VALUE_COLUMNS
 from wardbook.sources.catalog import plain_name
 from wardbook.workspace import runs_on_one_machine
 
 SETTINGS = "spark.wardbook.jdbc."
 ROWS_PER_FETCH = 10_000
 STAGING_ATTEMPTS = 3
+CONNECTIONS = 8
+
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
+_SQL_TYPES = {"bigint": "BIGINT", "date": "DATE", "float": "REAL", "int": "INTEGER"}
 
 
 class JdbcDatabase:
@@ -25,7 +31,7 @@ class JdbcDatabase:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
         self.spark = spark
         self.url = url
@@ -35,14 +41,15 @@ class JdbcDatabase:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "JdbcDatabase | None":
-        """The database named by ``spark.wardbook.jdbc.url``, ``.user`` and so on, if any is."""
+        """The database named by ``spark.wardbook.jdbc.url``, ``.user``, ``.connections`` and so on."""
         properties = {
             name.removeprefix(SETTINGS): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS)
         }
         url = properties.pop("url", None)
-        return cls(spark, url, properties) if url else None
+        connections = int(properties.pop("connections", CONNECTIONS))
+        return cls(spark, url, properties, connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "JdbcDatabase":
@@ -55,13 +62,31 @@ class JdbcDatabase:
         return cls(spark, "jdbc:derby:memory:wardbook;create=true")
 
     def publish(self, stays: DataFrame, table: str) -> None:
-        """Replace ``table`` by the stays. The old table serves until the new one is complete."""
-        staged = self._stage(stays.to(STAY_SCHEMA), plain_name(table))
-        swap = [self._renaming(staged, table)]
-        if self._exists(table):
-            retired = f"{staged}_old"
-            swap = [self._renaming(table, retired), *swap, f"DROP TABLE {retired}"]
-        self._execute(f"CREATE UNIQUE INDEX {staged}_key ON {staged} ({self._key()})", *swap)
+        """Replace ``table`` by a typed, keyed one. The old table serves until that is complete."""
+        with self._typed_copy(stays.to(STAY_SCHEMA), table) as staged:
+            swap = [self._renaming(staged, table)]
+            if self._exists(table):
+                retired = f"{staged}_old"
+                swap = [self._renaming(table, retired), *swap, f"DROP TABLE {retired}"]
+            self._execute(*swap)
+
+    def apply(self, differences: DataFrame, table: str) -> None:
+        """Insert, update or delete each stay as its ``action`` says, all in one transaction."""
+        key, columns = self._key(), ", ".join(map(self._quoted, STAY_COLUMNS))
+        with self._typed_copy(differences.select(*STAY_COLUMNS, "action"), table) as staged:
+
+            def chosen(action: str, selected: str) -> str:
+                return f"SELECT {selected} FROM {staged} WHERE {self._quoted('action')} = '{action}'"
+
+            values = ", ".join(
+                f"{name} = (SELECT s.{name} FROM {staged} s WHERE s.{key} = {table}.{key})"
+                for name in map(self._quoted, VALUE_COLUMNS)
+            )
+            self._execute(
+                f"DELETE FROM {table} WHERE {key} IN ({chosen(DELETED, key)})",
+                f"UPDATE {table} SET {values} WHERE {key} IN ({chosen(UPDATED, key)})",
+                f"INSERT INTO {table} ({columns}) {chosen(INSERTED, columns)}",
+            )
 
     def read(self, table: str, id_cuts: Sequence[int] | None = None) -> DataFrame:
         """The table's stays, one task for each range between the ascending ``id_cuts``.
@@ -87,6 +112,28 @@ class JdbcDatabase:
         ids = stays.agg(F.percentile_approx(KEY, shares or [0.0])).first()[0]
         return ids or []
 
+    @contextmanager
+    def _typed_copy(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """A new table of the rows, with declared types and the primary key, for the block's use."""
+        staged = self._stage(rows, plain_name(table))
+        typed, declared, values = f"{staged}_typed", [], []
+        for name, kind in rows.dtypes:
+            column = self._quoted(name)
+            sql_type = _SQL_TYPES.get(kind) or f"VARCHAR({LABEL_LENGTHS.get(name, 20)})"
+            declared.append(f"{column} {sql_type}" + " NOT NULL" * (name == KEY))
+            # Spark stages text as CLOB there. The wide cast lets the table refuse what is too long.
+            needs_cast = kind == "string" and self._is_derby_or_db2()
+            values.append(f"CAST({column} AS VARCHAR(32000))" if needs_cast else column)
+        try:
+            self._execute(
+                f"CREATE TABLE {typed} ({', '.join(declared)})",
+                f"INSERT INTO {typed} SELECT {', '.join(values)} FROM {staged}",
+                f"ALTER TABLE {typed} ADD PRIMARY KEY ({self._key()})",
+            )
+            yield typed
+        finally:
+            self._execute(*(f"DROP TABLE {name}" for name in (staged, typed) if self._exists(name)))
+
     def _stage(self, stays: DataFrame, table: str) -> str:
         """Write the stays to a new table, each exactly once.
 
@@ -110,13 +157,19 @@ class JdbcDatabase:
             return []
         return [low + (high - low) * n // self.connections for n in range(1, self.connections)]
 
+    def _is_derby_or_db2(self) -> bool:
+        return self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
+
     def _renaming(self, table: str, new_name: str) -> str:
-        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+        if self._is_derby_or_db2():
             return f"RENAME TABLE {table} TO {new_name}"
         return f"ALTER TABLE {table} RENAME TO {new_name}"
 
     def _key(self) -> str:
-        return self._dialect.quoteIdentifier(KEY)
+        return self._quoted(KEY)
+
+    def _quoted(self, name: str) -> str:
+        return self._dialect.quoteIdentifier(name)
 
     def _first_row(self, query: str) -> Row:
         return self.spark.read.jdbc(self.url, f"({query}) q", properties=self._properties).first()

@@ -18,7 +18,7 @@ BILLING_ALERTS = "billing_alerts"
 USUAL_BILLS = "usual_bills"
 
 FOLLOWUP_ALERTS = "followup_alerts"
-FOLLOWUPS_AWAITED = "followups_awaited"
+FOLLOWUP_REMINDERS = "followup_reminders"
 FOLLOWUP_EVENTS = "followup_events"
 FEED_CLOCK = "followup_clock"
 
@@ -47,7 +47,7 @@ def start_billing_alerts(
         )
         draft.replace(USUAL_BILLS, usual_bills.where(F.col("bills") >= least_bills))
         columns = "change_id bigint, patient_id bigint, billing_amount int, usual_bill double"
-        draft.create(BILLING_ALERTS, columns)
+        draft.create(BILLING_ALERTS, columns, "change_id")
 
     def apply(draft: Draft, bills: DataFrame) -> None:
         alerts = (
@@ -69,39 +69,52 @@ def start_followup_alerts(
 ) -> StreamingQuery:
     """Keep ``followup_alerts``: patients with no follow-up within ``due_days`` of discharge.
 
-    Time is the feed's own: the latest ``changed_at`` so far. Patients not yet due wait in
-    ``followups_awaited``. A patient is checked anew whenever a change of theirs arrives, so a
-    follow-up that was made in time withdraws the alert however late it is reported.
+    Time is the feed's own: the latest ``changed_at`` so far. A patient is checked whenever a change
+    of theirs arrives, so a follow-up that was made in time withdraws the alert however late it is
+    reported. Those not yet due are noted in ``followup_reminders``, which is partitioned by due
+    day, and are checked again when that day comes.
     """
     events = changes.select(KEY, "change_type", "changed_at")
 
     def prepare(draft: Draft) -> None:
         columns = "patient_id bigint, discharged_at timestamp_ntz, due_at timestamp_ntz"
-        draft.create(FOLLOWUP_ALERTS, columns)
-        draft.create(FOLLOWUPS_AWAITED, columns)
-        draft.create(FOLLOWUP_EVENTS, events.schema)
+        draft.create(FOLLOWUP_ALERTS, columns, KEY)
+        draft.create(FOLLOWUP_REMINDERS, "due_day bigint, patient_id bigint", "due_day")
+        draft.create(FOLLOWUP_EVENTS, events.schema, KEY)
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        is_due = F.col("due_at") < _advance_clock(draft, delivery)
-        relevant = delivery.where(F.col("change_type").isin(DISCHARGE, FOLLOWUP, VOID))
-        patients = KeySet(draft.append(FOLLOWUP_EVENTS, relevant), KEY)
-        unmet = _without_followup(draft.read(FOLLOWUP_EVENTS), patients, due_days)
-        open_cases = checkpointed(unmet.union(patients.others(draft.read(FOLLOWUPS_AWAITED))))
-        draft.upsert(FOLLOWUP_ALERTS, open_cases.where(is_due), patients)
-        draft.replace(FOLLOWUPS_AWAITED, open_cases.where(~is_due))
+        now, today = _advance_clock(draft, delivery)
+        if today is None:
+            return
+        is_relevant = F.col("change_type").isin(DISCHARGE, FOLLOWUP, VOID)
+        relevant = checkpointed(delivery.where(is_relevant))
+        draft.append(FOLLOWUP_EVENTS, relevant)
+
+        reminders = draft.read_up_to(FOLLOWUP_REMINDERS, today)
+        patients = checkpointed(reminders.select(KEY).union(relevant.select(KEY)).distinct())
+        nearby = draft.read_around(FOLLOWUP_EVENTS, patients)
+        unmet = checkpointed(_without_followup(nearby, KeySet(patients, KEY), due_days))
+        is_due = F.col("due_at") < now
+        draft.upsert(FOLLOWUP_ALERTS, unmet.where(is_due), withdrawn=patients)
+        awaited = unmet.where(~is_due).select(_day_number(F.col("due_at")).alias("due_day"), KEY)
+        draft.upsert(FOLLOWUP_REMINDERS, awaited, withdrawn=reminders.select("due_day").distinct())
 
     return follow(events, database, FOLLOWUP_ALERTS, prepare, apply, every)
 
 
-def _advance_clock(draft: Draft, delivery: DataFrame) -> Column:
-    """Note and return the latest ``changed_at`` of this and all earlier deliveries."""
+def _day_number(moment: Column) -> Column:
+    return F.unix_date(F.to_date(moment))
+
+
+def _advance_clock(draft: Draft, delivery: DataFrame) -> tuple[Column, int | None]:
+    """Note the latest ``changed_at`` of all deliveries so far; return it and its day's number."""
 
     def clock() -> Column:
         return F.lit(draft.notes.get(FEED_CLOCK)).cast("timestamp_ntz")
 
-    latest = delivery.agg(F.greatest(F.max("changed_at"), clock()).cast("string"))
-    draft.notes[FEED_CLOCK] = latest.first()[0]
-    return clock()
+    latest = F.greatest(F.max("changed_at"), clock())
+    draft.notes[FEED_CLOCK], day = delivery.agg(latest.cast("string"), _day_number(latest)).first()
+    return clock(), day
 
 
 def _without_followup(events: DataFrame, patients: KeySet, due_days: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Totals that start from the stored stays and follow every correction and void.
 
 A change takes back what the stay's previous version added, and adds the new one. ``stays`` is the
-table before the first change, and must be the same files when a job is started again.
+table before the first change, and is read only when a job starts for the first time.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from wardbook.plans.incremental import (
     add_label_totals,
     add_totals,
     note_spellings,
-    pin_stays,
+    open_ledger,
     signed_corrections,
 )
 from wardbook.sources.database import Database, Draft
@@ -32,7 +32,7 @@ def start_beds_in_use(
 
     A minimum cannot be taken back, so open stays are counted per admission day underneath.
     """
-    by_day = f"{BEDS_IN_USE}_by_day"
+    by_day, ledger = f"{BEDS_IN_USE}_by_day", f"{BEDS_IN_USE}_ledger"
     keys = ["bed_occupancy", "admit_date"]
     values = [*keys, "discharge_date"]
 
@@ -50,13 +50,12 @@ def start_beds_in_use(
 
     def prepare(draft: Draft) -> None:
         draft.create(by_day, "bed_occupancy string, admit_date date, beds bigint")
-        add(draft, stays.withColumn("sign", F.lit(1)), stays)
+        opening = open_ledger(draft, ledger, stays, values)
+        add(draft, opening, opening)
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        corrections = signed_corrections(draft, f"{BEDS_IN_USE}_ledger", stays, delivery, values)
-        add(draft, corrections, delivery)
+        add(draft, signed_corrections(draft, ledger, delivery, values), delivery)
 
-    pin_stays(database, BEDS_IN_USE, stays)
     moves = changes.select(*CHANGE_HEADING, *values)
     return follow(moves, database, BEDS_IN_USE, prepare, apply, every)
 
@@ -65,6 +64,7 @@ def start_net_revenue(
     stays: DataFrame, changes: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``monthly_revenue``: per admission month, the stays and their uninsured billing."""
+    ledger = f"{MONTHLY_REVENUE}_ledger"
     values = ["admit_date", "billing_amount", "health_insurance_amount"]
 
     def add(draft: Draft, signed_stays: DataFrame) -> None:
@@ -88,11 +88,10 @@ def start_net_revenue(
     def prepare(draft: Draft) -> None:
         columns = "month string, patients bigint, billed_patients bigint, net_revenue bigint"
         draft.create(MONTHLY_REVENUE, columns)
-        add(draft, stays.withColumn("sign", F.lit(1)))
+        add(draft, open_ledger(draft, ledger, stays, values))
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
-        add(draft, signed_corrections(draft, f"{MONTHLY_REVENUE}_ledger", stays, delivery, values))
+        add(draft, signed_corrections(draft, ledger, delivery, values))
 
-    pin_stays(database, MONTHLY_REVENUE, stays)
     amounts = changes.select(*CHANGE_HEADING, *values)
     return follow(amounts, database, MONTHLY_REVENUE, prepare, apply, every)

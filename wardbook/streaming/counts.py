@@ -55,7 +55,7 @@ def start_hourly_activity(
     def prepare(draft: Draft) -> None:
         columns = "hour_start timestamp_ntz, change_type string, on_time bigint, late bigint"
         draft.create(HOURLY_ACTIVITY, columns)
-        draft.create(LATE_CHANGES, changes.schema)
+        draft.create(LATE_CHANGES, changes.schema, "change_id")
 
     def apply(draft: Draft, delivery: DataFrame) -> None:
         tallies = delivery.select(

@@ -33,10 +33,10 @@ def follow(
             draft.notes[note] = -1
 
     def publish(delivery: DataFrame, number: int) -> None:
-        if output_mode != "append":
-            # An aggregate must be computed just once to save its state, even when it is skipped.
-            delivery = materialized(delivery, database.spark)
         with database.next_release() as draft:
+            if output_mode != "append":
+                # An aggregate must be computed just once to save its state, even if it is skipped.
+                delivery = materialized(delivery, database.spark)
             if number > draft.notes[note]:
                 apply(draft, delivery)
                 draft.notes[note] = number

@@ -1,13 +1,16 @@
 """Tables of stays that are fed continuously, from CSV exports or from the change feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardbook.functions.cells import DATE_FORMS
 from wardbook.ingest.vetting import REPORT_SCHEMA, vet_exports
-from wardbook.operators.changes import is_void, latest_changes
-from wardbook.operators.joins import KeySet
+from wardbook.operators.changes import CHANGE_HEADING, is_void
+from wardbook.plans.incremental import take_news
 from wardbook.schema import KEY, STAY_SCHEMA, STAYS_TABLE, VALUE_COLUMNS
-from wardbook.sources.csv_folder import number_lines
+from wardbook.sources.csv_folder import number_delivery
 from wardbook.sources.database import Database, Draft
 from wardbook.streaming.deliveries import follow
 
@@ -16,7 +19,10 @@ CURRENT_STAYS = "current_stays"
 
 
 def start_csv_intake(
-    exports: DataFrame, database: Database, every: str | None = None
+    exports: DataFrame,
+    database: Database,
+    every: str | None = None,
+    date_forms: Sequence[str] = DATE_FORMS,
 ) -> StreamingQuery:
     """Append each arriving CSV file to ``stays``, whole or not at all, and to ``intake_log``.
 
@@ -25,13 +31,13 @@ def start_csv_intake(
     """
 
     def prepare(draft: Draft) -> None:
-        draft.create(STAYS_TABLE, STAY_SCHEMA)
-        draft.create(INTAKE_LOG, REPORT_SCHEMA)
+        draft.create(STAYS_TABLE, STAY_SCHEMA, KEY)
+        draft.create(INTAKE_LOG, REPORT_SCHEMA, "file_id")
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         if "line_no" not in lines.columns:
-            lines = number_lines(lines, files_before=draft.read(INTAKE_LOG).count())
-        vetted = vet_exports(lines, draft.read(STAYS_TABLE))
+            lines = number_delivery(lines, draft.read(INTAKE_LOG))
+        vetted = vet_exports(lines, date_forms, lambda rows: draft.read_around(STAYS_TABLE, rows))
         draft.append(STAYS_TABLE, vetted.stays)
         draft.append(INTAKE_LOG, vetted.report)
 
@@ -43,16 +49,18 @@ def start_current_stays(
 ) -> StreamingQuery:
     """Keep ``current_stays``, each patient's latest change unless that is a void.
 
-    The latest change, voids included, is streaming state, so a late change can neither overwrite
-    a newer one nor revive a stay. The state has a row per patient: use the RocksDB state store.
+    A ledger table remembers each patient's latest change, voids included, so a late change can
+    neither overwrite a newer one nor revive a stay. The stream itself has no state.
     """
     columns = [KEY, "change_id", "changed_at", *VALUE_COLUMNS]
 
     def prepare(draft: Draft) -> None:
-        draft.create(CURRENT_STAYS, changes.select(columns).schema)
+        draft.create(CURRENT_STAYS, changes.select(columns).schema, KEY)
 
-    def apply(draft: Draft, latest: DataFrame) -> None:
-        draft.upsert(CURRENT_STAYS, latest.where(~is_void()).select(columns), KeySet(latest, KEY))
+    def apply(draft: Draft, delivery: DataFrame) -> None:
+        news = take_news(draft, f"{CURRENT_STAYS}_ledger", delivery, VALUE_COLUMNS, remember=False)
+        standing = news.changes.where(~is_void()).select(columns)
+        draft.upsert(CURRENT_STAYS, standing, withdrawn=news.changes)
 
-    latest = latest_changes(changes, VALUE_COLUMNS)
-    return follow(latest, database, CURRENT_STAYS, prepare, apply, every, "update")
+    needed = changes.select(*CHANGE_HEADING, *VALUE_COLUMNS)
+    return follow(needed, database, CURRENT_STAYS, prepare, apply, every)
