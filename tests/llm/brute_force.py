@@ -95,7 +95,8 @@ def without_repeats(texts, length=50):
                 marks[at : at + length] = b"x" * length
         earlier.update(windows)
         kept = hashlib.sha256(bytes(byte for byte, mark in zip(data, marks) if not mark))
-        result[doc_id] = len(data), marks.count(b"x"), len(re.findall(b"x+", marks)), kept.hexdigest()
+        runs = re.findall(b"x+", marks)
+        result[doc_id] = len(data), marks.count(b"x"), len(runs), kept.hexdigest()
     return result
 
 

@@ -33,7 +33,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "one",
-    "﻿Éa 😀 a b \x00 İ ſecret=abcdefg\n\n" + "x" * 70,
+    "\ufeffÉa 😀 a\u00a0b \x00 İ ſecret=abcdefg\n\n" + "x" * 70,
     prose("twin", 30),
     prose("twin", 30),
     prose("long", 30_000),

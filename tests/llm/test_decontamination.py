@@ -14,18 +14,20 @@ def test_the_search_misses_and_invents_nothing(spark, percent, block_bytes):
     items = [prose(f"item {words}", words) for words in (2, 4, 5, 6, 14, 20, 21, 37, 60, 150, 400)]
     quotes = [edited(item, edits, edits) for item in items for edits in range(3)]
     quotes += [item[: len(item) * tenths // 10] for item in items for tenths in (5, 6, 8, 9)]
-    texts = [*ODD_TEXTS, *(f"{prose(n, 300)} {quote} {prose(-n, 9)}" for n, quote in enumerate(quotes))]
+    texts = [f"{prose(n, 300)} {quote} {prose(-n, 9)}" for n, quote in enumerate(quotes)]
+    texts += ODD_TEXTS
     items += [None, "?!", items[4]]
     benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
-    found = find_overlaps(documents(spark, texts), benchmark, percent / 100, block_bytes=block_bytes)
+    found = find_overlaps(documents(spark, texts), benchmark, percent / 100, 5, block_bytes)
     expected = brute_force.overlaps(dict(enumerate(texts)), dict(enumerate(items)), percent)
     assert sorted(tuples(found)) == sorted((*pair, share) for pair, share in expected.items())
 
 
 def test_a_short_item_is_found_in_a_long_text_whatever_its_case_and_punctuation(spark, data_dir):
     words = prose("item", 14).split()
-    texts = [f"{ODD_TEXTS[-1]} {'!! '.join(words).upper()}", " ".join(words[2:]), " ".join(words[3:])]
+    shouted = "!! ".join(words).upper()
+    texts = [f"{ODD_TEXTS[-1]} {shouted}", " ".join(words[2:]), " ".join(words[3:])]
     result = queries.benchmark_contamination(spark, data_dir(texts, ["other", " ".join(words)]))
     assert by_id(result, "contaminated", "containment", "item_ids") == {
         0: (True, 1.0, [1]),

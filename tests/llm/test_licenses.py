@@ -21,7 +21,7 @@ def test_phrases_equal_a_plain_search(spark, data_dir):
         *ODD_TEXTS,
         "CC-BY cc cc_by\nGNU General\tPublic License; apache",
         "license: MIT",
-        "license mit licensed, émit license, mit license, (MIT) LICENSE",
+        "license mit licensed, émit license, mit\u00a0license, (MIT) LICENSE",
         "apache license " * 10_000,
     ]
     columns = "n_words", "n_base", "first_word", "last_word", "base_labels"

@@ -35,8 +35,8 @@ def test_components_and_links_equal_brute_force(spark, data_dir):
     assert by_id(result, *COLUMNS) == brute_force.jaccard_components(dict(enumerate(texts)))
 
 
-@pytest.mark.parametrize("percent", [80, 55])
-def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch, percent):
+@pytest.mark.parametrize(("percent", "count_links"), [(80, True), (55, True), (80, False)])
+def test_large_regions_are_split_and_tiled(spark, monkeypatch, percent, count_links):
     monkeypatch.setattr(neighbourhoods, "PROBE_FRACTION", 0.2)
     monkeypatch.setattr(neighbourhoods, "SHINGLES_PER_BUCKET", 3000)
     steps = set()
@@ -49,8 +49,12 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark, monkeypatch, pe
         *drifting("chain", 90, 3),
         *(f"{prose('shared', 50)} {prose(seed, seed % 12)}" for seed in range(40)),
     ]
-    result = jaccard_components(documents(spark, texts), percent / 100, task_load=35_000)
-    assert by_id(result, *COLUMNS) == brute_force.jaccard_components(dict(enumerate(texts)), percent)
+    result = jaccard_components(documents(spark, texts), percent / 100, 5, count_links, 35_000)
+    expected = brute_force.jaccard_components(dict(enumerate(texts)), percent)
+    assert by_id(result, *COLUMNS) == {
+        doc_id: (size, component, links if count_links else None)
+        for doc_id, (size, component, links) in expected.items()
+    }
     assert len(steps) == 2
 
 

@@ -30,7 +30,8 @@ def ids_of(tokenizer_file):
 def test_encoding_word_by_word_changes_no_id(tokenizer_file, ids_of, monkeypatch, remembered_bytes):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", remembered_bytes)
     rng, encoder = random.Random(0), tokenizing.ByteLevelEncoder(tokenizer_file)
-    parts = [*"  \n\n\t\r.,'1é«\x00\x1c\x85\xa0 　語😀", "the", "s", "'ll", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r.,'1é«\x00\x1c\x85\xa0\u2003\u3000語😀"]
+    parts += ["the", "s", "'ll", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(1500)]
         ids, edges = encoder.encode([text.encode() for text in texts])

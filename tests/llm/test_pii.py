@@ -47,8 +47,8 @@ def test_context_decides_between_look_alikes(spark, model):
         "mail jo [at] example [dot] org now": "mail [EMAIL] now",
         "from 2001:db8::8a2e:7334 only": "from [IP] only",
     }
-    harmless = ["Your order 5550104477 left", "It rained on 1984-03-12", "at 12:30:45", "ISBN 9780000000003"]
-    expected |= {text: text for text in harmless}
+    harmless = ["Your order 5550104477 left", "It rained on 1984-03-12", "at 12:30:45"]
+    expected |= {text: text for text in [*harmless, "ISBN 9780000000003"]}
     found = pii.find_personal_data(documents(spark, list(expected)), model)
     cleaned = redacted(F.col("text"), F.col("spans")).alias("cleaned")
     assert dict(tuples(found.select("text", cleaned))) == expected
@@ -68,7 +68,8 @@ def test_trees_learn_an_interaction_are_calibrated_and_score_alike_in_spark(spar
     rows = random.integers(0, 6, (6000, 3)).astype(float)
     chance = np.where((rows[:, 0] > 1) & (rows[:, 1] > 2), 0.9, 0.2)
     labels = random.random(6000) < chance
-    trees = BoostedTrees.fit(rows[:4000], labels[:4000], 12, 2).calibrated(rows[4000:], labels[4000:])
+    trees = BoostedTrees.fit(rows[:4000], labels[:4000], 12, 2)
+    trees = trees.calibrated(rows[4000:], labels[4000:])
     assert np.abs(trees.predict(rows) - chance).mean() < 0.03
 
     features = spark.createDataFrame(pa.table({"row": rows[:50].tolist()}))

@@ -44,5 +44,5 @@ def test_a_character_cut_in_two_leaves_valid_text(spark):
     assert by_id(result, "removed", "kept_bytes", "text")[1] == (
         [{"start": 1, "end": 52}],
         b"<\xa8>",
-        "<�>",
+        "<\ufffd>",
     )

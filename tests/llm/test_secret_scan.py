@@ -27,7 +27,7 @@ def test_base_findings_equal_a_plain_search(spark, data_dir):
 
 def test_further_rules_add_spans_and_overlaps_are_redacted_as_one(spark):
     expected = {
-        f"😀 token={'ab' * 12}﻿ and {'AB' * 16}": "😀 [ASSIGN]﻿ and [UPPER_HEX]",
+        f"😀 token={'ab' * 12}\ufeff and {'AB' * 16}": "😀 [ASSIGN]\ufeff and [UPPER_HEX]",
         "get db://me:made-up@host/x": "get db://[URL_LOGIN]@host/x",
         "-----BEGIN PRIVATE KEY-----\nMADEUP\n-----END PRIVATE KEY-----!": "[PRIVATE_KEY]!",
         "Bearer eyJmadeupmadeup.madeupmadeup.madeupmadeup": "[BEARER]",

@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A column that later filters cannot be pushed into, which would compute it again for each."""
+    return F.explode(F.array(value))
+
+
 def total(values: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)

@@ -27,7 +27,8 @@ class BoostedTrees(NamedTuple):
     def fit(cls, rows: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> "BoostedTrees":
         """Minimise logistic loss by Newton steps, one tree to a step."""
         binned = [np.unique(column, return_inverse=True) for column in rows.T]
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 2**depth)))
+        by_level = (trees, depth)
+        model = cls(np.zeros(by_level, int), np.zeros(by_level), np.zeros((trees, 2**depth)))
         log_odds = np.zeros(len(rows))
         for tree in range(trees):
             predicted = _logistic(log_odds)
@@ -71,7 +72,8 @@ class BoostedTrees(NamedTuple):
                 leaf = 2 * leaf + (row[features[question]] > cuts[question]).cast("int")
             return log_odds + leaves[leaf]
 
-        return 1 / (1 + F.exp(-F.aggregate(number_array(range(trees), "int"), F.lit(0.0), add_tree)))
+        log_odds = F.aggregate(number_array(range(trees), "int"), F.lit(0.0), add_tree)
+        return 1 / (1 + F.exp(-log_odds))
 
     def _log_odds(self, rows: np.ndarray) -> np.ndarray:
         trees, depth = self.features.shape

@@ -7,7 +7,7 @@ the order of the bits, so the whole model follows from the counts of the corpus'
 with its context, packed into one number with the byte on top and the latest context byte next.
 
 The subtrees under the latest two bytes are independent, and each is computed by itself. The
-alphabet bounds their size, however large the corpus. The two levels above have at most 65,535 nodes.
+alphabet bounds their size, however large the corpus. The levels above have at most 65,535 nodes.
 """
 
 import math
@@ -85,7 +85,8 @@ def with_log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
         log_p = np.log10(np.where(bits, mixture[0], 1 - mixture[0])).reshape(-1, 8).sum(axis=1)
         return grams.drop_columns("root").append_column("value", [log_p])
 
-    return stored(subtrees.applyInArrow(predict, "unit long, seen long, trained long, value double"))
+    columns = "unit long, seen long, trained long, value double"
+    return stored(subtrees.applyInArrow(predict, columns))
 
 
 def _grams(depth: int, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -117,7 +118,9 @@ def _parents(children: _Nodes) -> _Level:
     return _level(_parent_keys(children.keys), children.zeros, children.ones, children.log_p)
 
 
-def _level(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_p: np.ndarray | None) -> _Level:
+def _level(
+    keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_p: np.ndarray | None
+) -> _Level:
     """Gather items into nodes by key. Leaves have no children, and so no ``log_p`` to weigh."""
     keys, node_of = np.unique(keys, return_inverse=True)
     zeros, ones = np.bincount(node_of, zeros), np.bincount(node_of, ones)

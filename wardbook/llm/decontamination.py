@@ -55,12 +55,13 @@ def find_overlaps(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    threshold = Fraction(threshold).limit_denominator(10**6)
     items = benchmark.select("item_id", whole_text().alias("text"))
     total_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     blocks = math.ceil(total_bytes / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = (
-        _search(docs, items.where(block == number).distinct(), Fraction(str(threshold)), width)
+        _search(docs, items.where(block == number).distinct(), threshold, width)
         for number in range(blocks)
     )
     return reduce(DataFrame.union, found)
@@ -141,8 +142,8 @@ def _indexes(items: pa.Table, threshold: Fraction, width: int) -> Iterator[_Inde
         values = shingles[ranges(edges[:-1], sketch_sizes)]
         order = np.argsort(values)
         owners = np.repeat(np.arange(len(chosen)), sketch_sizes)[order]
-        ids = items["item_id"].combine_chunks().take(chosen)
-        yield _Index(own_width, ids, shingles, edges, sketch_sizes - may_lack, values[order], owners)
+        ids, needed_hits = items["item_id"].combine_chunks().take(chosen), sketch_sizes - may_lack
+        yield _Index(own_width, ids, shingles, edges, needed_hits, values[order], owners)
 
 
 def _contained(

@@ -25,11 +25,13 @@ _ITEM = "region string, node long, copies long, shingles binary, home boolean, d
 _LINKS = "node long, root long, links long"
 
 
-def join_regions(items: DataFrame, threshold: Fraction, task_load: int = TASK_LOAD) -> DataFrame:
+def join_regions(
+    items: DataFrame, threshold: Fraction, count_links: bool, task_load: int
+) -> DataFrame:
     """Join each ``region`` of sets ``(node, copies, shingles)`` with itself.
 
-    Gives rows ``(node, root, links)``. The node is connected with the root, and its ``links`` add up
-    to the copies of all other sets that it links with.
+    Gives rows ``(node, root, links)``. The node is connected with the root, and with
+    ``count_links`` its ``links`` add up to the copies of all other sets that it links with.
     """
     items = items.select(
         F.col("region").cast("string"),
@@ -45,8 +47,12 @@ def join_regions(items: DataFrame, threshold: Fraction, task_load: int = TASK_LO
     found = []
     while True:
         items = stored(items.withColumn("load", F.shiftright(F.length("shingles"), 3) + SET_LOAD))
-        loads = F.sum("load").alias("region_load"), F.max("parent_load").alias("parent_load")
-        large = stored(items.groupBy("region").agg(*loads).where(too_large).withColumn("fate", fate))
+        regions = items.groupBy("region").agg(
+            F.sum("load").alias("region_load"),
+            F.max("parent_load").alias("parent_load"),
+            F.min("distance").alias("innermost"),
+        )
+        large = stored(regions.where(too_large).withColumn("fate", fate))
         fates = {row.fate for row in large.select("fate").distinct().collect()}
         sized = join_group_facts(items, large.drop("parent_load"), ["region"], "left")
 
@@ -54,7 +60,8 @@ def join_regions(items: DataFrame, threshold: Fraction, task_load: int = TASK_LO
         whole = sized.where(F.col("fate").isNull()).withColumns(roles)
         found.append(_join_groups(whole, ["region"], threshold))
         if "tile" in fates:
-            found += _join_in_tiles(sized.where(F.col("fate") == "tile"), threshold, task_load)
+            undivided = sized.where(F.col("fate") == "tile")
+            found += _join_in_tiles(undivided, threshold, count_links, task_load)
         if "split" not in fates:
             return reduce(DataFrame.union, found)
         items = _split(sized.where(F.col("fate") == "split"), threshold, task_load)
@@ -104,13 +111,19 @@ def _split(items: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
     return chunked.applyInArrow(split, f"{_ITEM}, parent_load long")
 
 
-def _join_in_tiles(items: DataFrame, threshold: Fraction, task_load: int) -> list[DataFrame]:
+def _join_in_tiles(
+    items: DataFrame, threshold: Fraction, count_links: bool, task_load: int
+) -> list[DataFrame]:
     """Join regions that pivots cannot divide, such as a very large group of near copies.
 
     The *core*, within half the link distance of the region's pivot, is linked throughout and needs
-    only a sum. Whatever involves the rest is spread over a grid of tasks.
+    only a sum. If links go uncounted, it widens to all that the innermost set is sure to link with.
+    Whatever involves the rest is spread over a grid of tasks.
     """
-    core = F.col("distance") <= float(1 - threshold) / 2 - voronoi.ROUNDING
+    radius = float(1 - threshold) - voronoi.ROUNDING
+    core = F.col("distance") <= radius / 2
+    if not count_links:
+        core |= F.col("distance") + F.col("innermost") <= radius
     home, load = F.col("home"), F.col("load")
     grids = {"rim": (home & ~core, F.lit(True)), "core": (home & core, ~core)}
     chunks = {
@@ -138,9 +151,10 @@ def _join_in_tiles(items: DataFrame, threshold: Fraction, task_load: int) -> lis
         tiled.append(tiles(grid, probes, _one_of(rows), _all_of(columns), probe=True))
         tiled.append(tiles(grid, targets, _all_of(rows), _one_of(columns), probe=False))
     core_links = F.when(home, F.col("core_copies") - F.col("copies")).otherwise(0)
+    tile = ["region", "grid", "row", "column"]
     return [
         items.where(core).select("node", "root", core_links.alias("links")),
-        _join_groups(reduce(DataFrame.union, tiled), ["region", "grid", "row", "column"], threshold),
+        _join_groups(reduce(DataFrame.union, tiled), tile, threshold),
     ]
 
 

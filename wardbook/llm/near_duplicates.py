@@ -18,13 +18,18 @@ from wardbook.operators.joins import broadcast_if_small, join_group_facts
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, task_load: int = TASK_LOAD
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    count_links: bool = True,
+    task_load: int = TASK_LOAD,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each document.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles, compared
-    by 64-bit hash, is ``threshold`` or more. ``component_id`` is the smallest id that links lead to,
-    and ``n_links`` counts the other documents linked directly, copies included.
+    by 64-bit hash, is ``threshold`` or more. ``component_id`` is the smallest id that links lead
+    to, and ``n_links`` counts the other documents linked directly, copies included. Without
+    ``count_links`` it is null, and large groups of near copies need fewer comparisons.
 
     A shorter text is one shingle. A null or empty text has none and links with nothing. Long texts
     count whole. Of rows that share an id the greatest text counts; rows without an id link with
@@ -40,7 +45,8 @@ def jaccard_components(
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     classes = members.where(can_link).groupBy("digest")
     classes = classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    nodes = stored(classes.join(members.drop("digest"), "doc_id").withColumnRenamed("doc_id", "node"))
+    firsts = classes.join(members.drop("digest"), "doc_id")
+    nodes = stored(firsts.withColumnRenamed("doc_id", "node"))
     regions = neighbourhoods(docs, nodes, hot, threshold, width)
     regions = stored(regions.join(nodes.select("node", "copies"), "node"))
 
@@ -49,27 +55,29 @@ def jaccard_components(
         return pa.array([own.tobytes() for _, sets in shingle_sets(texts, width) for own in sets])
 
     items = docs.withColumnRenamed("doc_id", "node").join(broadcast_if_small(regions), "node")
-    links = stored(join_regions(items.withColumn("shingles", packed_set("text")), threshold, task_load))
+    items = items.withColumn("shingles", packed_set("text"))
+    links = stored(join_regions(items, threshold, count_links, task_load))
 
     linked = (
         nodes.join(component_roots(links.select("node", "root")), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
-        .where("n_links > 0")
+        .where("n_links > 0 OR root IS NOT NULL")
         .select("digest", F.coalesce("root", "node").alias("root"), "n_links")
     )
-    keyed = members.select("doc_id", "n_shingles", F.when(can_link, F.col("digest")).alias("digest"))
+    keyed = members.withColumn("digest", F.when(can_link, F.col("digest")))
     return join_group_facts(keyed, linked, ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.when(F.lit(count_links), F.zeroifnull("n_links")).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **join) -> DataFrame:
-    """Keep the smallest id of each component, and rows without one; see :func:`jaccard_components`."""
+    """Keep the smallest id of each of the :func:`jaccard_components`, and rows without an id."""
     docs = one_per_id(docs)
-    later = jaccard_components(docs, **join).where("doc_id > component_id").select("doc_id")
+    components = jaccard_components(docs, count_links=False, **join)
+    later = components.where("doc_id > component_id").select("doc_id")
     kept = docs.join(broadcast_if_small(stored(later)), "doc_id", "left_anti")
     return kept.select(docs.columns)

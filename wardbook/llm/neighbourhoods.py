@@ -26,7 +26,7 @@ from wardbook.llm.batches import (
     run_lengths,
     run_starts,
 )
-from wardbook.llm.tables import stored
+from wardbook.llm.tables import most_frequent, stored
 from wardbook.operators.components import component_roots
 from wardbook.operators.joins import join_group_facts
 
@@ -53,9 +53,9 @@ def hot_shingles(docs: DataFrame, width: int) -> pa.Array:
                 yield pa.record_batch([np.concatenate(sets).view(np.int64)], ["shingle"])
 
     probed = docs.select("text").sample(PROBE_FRACTION, seed=0).mapInArrow(shingles, "shingle long")
-    often = probed.groupBy("shingle").count().where(F.col("count") >= PROBE_HITS)
-    hot = often.orderBy(F.desc("count"), "shingle").limit(MOST_HOT_SHINGLES).toArrow()
-    return pa.array(hot["shingle"].to_numpy()[::-1].view(np.uint64))
+    often = stored(probed.groupBy("shingle").count().where(F.col("count") >= PROBE_HITS))
+    hot = most_frequent(often, "count", MOST_HOT_SHINGLES).toArrow().sort_by("count")
+    return pa.array(hot["shingle"].to_numpy().view(np.uint64))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[slice, list[np.ndarray]]]:

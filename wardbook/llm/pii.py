@@ -94,7 +94,7 @@ def _outermost(base: Column, accepted: Column) -> Column:
 
     def ranked(spans: Column, optional: bool) -> Column:
         flag = F.lit(optional).alias("optional")
-        return F.transform(spans, lambda one: F.struct(one.start, -one.end, flag, one.alias("span")))
+        return F.transform(spans, lambda s: F.struct(s.start, -s.end, flag, s.alias("span")))
 
     def select(ordered: Column, reach: Column) -> Column:
         def stays(one: Column, at: Column) -> Column:

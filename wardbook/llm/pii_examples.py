@@ -15,6 +15,8 @@ _CARDS = ("~~~~~~~~~~~~~~~~", "4~~~ ~~~~ ~~~~ ~~~~", "5~~~-~~~~-~~~~-~~~~", "3~~
 _PHONES = ("(~~~) ~~~-~~~~", "~~~-~~~-~~~~", "0~~ ~~~~ ~~~~", "0~ ~~ ~~ ~~ ~~", "+~ (~~~) ~~~-~~~~")
 _DATES = ("19~~-0~-1~", "1~.0~.19~~", "~/2~/19~~")
 _BARE = ("~~~~~~~~~", "~~~~~~~~~~")
+_REFERENCES = ("order", "Invoice no.", "tracking", "serial", "SKU")
+_CODES = ("?~?~~~~~~~~~~?~", "~?~~~~~~~~~~~~~~~~??", "~~.~~.~~.~~~")
 FORMS = (
     ("email", ("", "write to"), ("???? [at] ????? [dot] com", "???.??(at)????.org")),
     ("ip", ("", "from"), ("2001:db8:~?~::~~?~", "2001:db8:?~:~:~?:~~~~:?:~?")),
@@ -25,11 +27,11 @@ FORMS = (
     ("national_id", ("SSN:", "tax id", "passport"), ("~~~~~~~~~", "~~~ ~~ ~~~~")),
     ("iban", ("", "IBAN"), ("DE~~ ~~~~ ~~~~ ~~~~ ~~~~ ~~", "GB~~BANK~~~~~~~~~~~~~~")),
     ("birth_date", ("born on", "DOB:", "date of birth", "geboren am"), _DATES),
-    (None, ("order", "Invoice no.", "tracking", "serial", "SKU"), (*_CARDS, *_BARE, "~~~-~~~-~~~~")),
+    (None, _REFERENCES, (*_CARDS, *_BARE, "~~~-~~~-~~~~")),
     (None, ("", "on", "since", "version"), (*_DATES, "~.~~.~", "20~~-0~-2~", "1~:~~:~~")),
     (None, ("", "ISBN", "timestamp"), ("978~~~~~~~~~~", "978-~-~~~-~~~~~-~", "1~~~~~~~~~~~~")),
     (None, ("", "total", "#"), (*_BARE, "~~~~~~~~~~~~ bytes", "0.~~~~~~~~~~~~~~~~")),
-    (None, ("", "part"), ("19~~ 19~~ 20~~", "?~?~~~~~~~~~~?~", "~?~~~~~~~~~~~~~~~~??", "~~.~~.~~.~~~")),
+    (None, ("", "part"), ("19~~ 19~~ 20~~", *_CODES)),
 )
 _CASES = [(kind or "", cue, form) for kind, cues, forms in FORMS for cue in cues for form in forms]
 
@@ -37,7 +39,7 @@ _CASES = [(kind or "", cue, form) for kind, cues, forms in FORMS for cue in cues
 def seed_examples(docs: DataFrame, count: int = 6000, contexts: int = 200) -> DataFrame:
     """``count`` rows of ``(text, spans)``, in the opening words of at most ``contexts`` texts."""
     opening = F.regexp_replace(F.left(whole_text(), F.lit(40)), r"[^\p{L}\p{P}\p{S} ]", "")
-    sample = docs.select(opening.alias("words")).distinct().orderBy(F.xxhash64("words"))
+    sample = docs.select("doc_id", opening.alias("words")).orderBy(F.xxhash64("doc_id"), "words")
     openings = ["", *(row.words for row in sample.limit(contexts).collect())]
 
     def pick(choices: list[str], number: Column) -> Column:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.arrays import let, total
+from wardbook.llm.arrays import let, once, total
 from wardbook.llm.tables import stored, unused_name, whole_text, with_facts
 from wardbook.operators.joins import join_group_facts
 
@@ -51,7 +51,8 @@ def apply_quality_rules(
     keys = {"doc_id": F.col("doc_id"), "page": F.xxhash64(F.xxhash64(host), whole_text())}
     frequent = _frequent_lines(docs, host, keys, limits)
     measured, removed = unused_name(docs, "measured"), unused_name(docs, "removed")
-    docs = with_facts(docs.withColumn(measured, _measures(whole_text())), frequent, keys, removed)
+    docs = docs.withColumn(measured, once(_measures(whole_text())))
+    docs = with_facts(docs, frequent, keys, removed)
 
     of = F.col(measured)
     line_numbers = F.coalesce(F.col(removed).line_numbers, F.array())

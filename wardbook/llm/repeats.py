@@ -67,7 +67,8 @@ def _removed_runs(docs: DataFrame, windows: Windows, capacity: int) -> DataFrame
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(2 * total_bytes / windows.per_bundle / capacity)
     counts = texts.mapInArrow(partial(_count, windows, buckets), "bucket long, bundles long")
-    parcels = texts.mapInArrow(
+    # Parts are chosen by parcel, so a task that is run again must fill its parcels alike.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_deal, windows, buckets, capacity), "bucket long, bundles long, parcel binary"
     )
 
@@ -77,7 +78,8 @@ def _removed_runs(docs: DataFrame, windows: Windows, capacity: int) -> DataFrame
     if not parcels.isEmpty():
         second = _sort_buckets(parcels, parcels, windows, capacity, singly=True)
         outcomes += [second.where(F.col("window").isNull()), _later_windows(second)]
-    return reduce(DataFrame.union, (of.select("doc_id", "start", "end").dropna() for of in outcomes))
+    runs = (outcome.select("doc_id", "start", "end").dropna() for outcome in outcomes)
+    return reduce(DataFrame.union, runs)
 
 
 def _sort_buckets(
@@ -86,7 +88,8 @@ def _sort_buckets(
     """Sort each bucket, or each part of one. The winners of parts go on bundled, or ``singly``."""
     parts = F.ceil(F.sum("bundles") / capacity).alias("parts")
     oversize = counts.groupBy("bucket").agg(parts).where(F.col("parts") > 1)
-    parcels = join_group_facts(parcels.select("bucket", "bundles", "parcel"), oversize, ["bucket"], "left")
+    parcels = parcels.select("bucket", "bundles", "parcel")
+    parcels = join_group_facts(parcels, oversize, ["bucket"], "left")
 
     def sort(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         bucket, part = (value.as_py() for value in key)
@@ -197,6 +200,13 @@ def _single_windows(windows: Windows, bundles: Bundles) -> pa.Table:
     )
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs in order of their starts, joined wherever they overlap or touch."""
+    ends = np.maximum.accumulate(ends)
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return np.append(starts[:1], starts[apart + 1]), np.append(ends[apart], ends[-1:])
+
+
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """Merge each text's sorted runs and take them out."""
     sizes, spans, kept = [], [], []
@@ -204,10 +214,7 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     for rows, portion in portions(texts):
         remains = []
         for row, text in enumerate(portion, rows.start):
-            starts, ends = np.divmod(packed[edges[row] : edges[row + 1]], 2**32)
-            ends = np.maximum.accumulate(ends)
-            apart = np.flatnonzero(starts[1:] > ends[:-1])
-            starts, ends = np.append(starts[:1], starts[apart + 1]), np.append(ends[apart], ends[-1:])
+            starts, ends = _merged(*np.divmod(packed[edges[row] : edges[row + 1]], 2**32))
             between = zip([0, *ends.tolist()], [*starts.tolist(), len(text)])
             remains.append(b"".join(text[begin:stop] for begin, stop in between))
             sizes.append(len(text))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.llm.arrays import once
 from wardbook.operators.joins import join_group_facts
 from wardbook.workspace import materialized
 
@@ -46,6 +47,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialized(rows)
 
 
+def most_frequent(rows: DataFrame, count: str, most: int) -> DataFrame:
+    """At most ``most`` of the stored rows, those with the highest ``count``, without a sort."""
+    magnitude, taken = F.floor(4 * F.log2(count)), 0
+    for number, size in sorted(rows.groupBy(magnitude).count().collect(), reverse=True):
+        if (taken := taken + size) > most:
+            return rows.where(magnitude > number)
+    return rows
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that is none of the caller's."""
     taken = {column.lower() for column in rows.columns}
@@ -71,7 +81,7 @@ def with_facts(
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace their namesakes."""
     name = unused_name(docs, "fields")
-    docs = docs.withColumn(name, fields)
+    docs = docs.withColumn(name, once(fields))
     added = docs.schema[name].dataType.names
     return docs.withColumns({field: F.col(name)[field] for field in added}).drop(name)
 

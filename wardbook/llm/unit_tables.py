@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import portions, sums_between
-from wardbook.llm.tables import stored
+from wardbook.llm.tables import most_frequent, stored
 
 MOST_BROADCAST_UNITS = 2**19
 LONGEST_BROADCAST_UNIT = 64
@@ -22,7 +22,7 @@ _PORTION_BYTES = 4 * 2**20
 
 
 class Units(NamedTuple):
-    """A kind of unit: its Spark type, and how texts give their units and where each text's begin."""
+    """A kind of unit: its Spark type, and a function from texts to units and their edges."""
 
     type: str
     of: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
@@ -87,16 +87,10 @@ def sum_units(docs: DataFrame, tables: Mapping[str, tuple[Units, DataFrame]]) ->
 
 
 def _head(table: DataFrame) -> pa.Table:
-    """As many whole classes of the most frequent units as may be broadcast."""
     if dict(table.dtypes)["unit"] == "binary":
         table = table.where(F.length("unit") <= LONGEST_BROADCAST_UNIT)
-    frequency_class = F.floor(4 * F.log2("seen"))
-    taken = 0
-    for number, units in sorted(table.groupBy(frequency_class).count().collect(), reverse=True):
-        if (taken := taken + units) > MOST_BROADCAST_UNITS:
-            table = table.where(frequency_class > number)
-            break
-    return table.select("unit", (F.col("trained") > 0).alias("known"), "value").toArrow()
+    head = most_frequent(table, "seen", MOST_BROADCAST_UNITS)
+    return head.select("unit", (F.col("trained") > 0).alias("known"), "value").toArrow()
 
 
 def _head_sums(units: pa.Array, edges: np.ndarray, head: pa.Table) -> pa.Array:

@@ -27,7 +27,7 @@ _SHINGLES_PER_PRODUCT = 1024
 
 
 class Cells(NamedTuple):
-    """For each set: its own cell, the cells whose windows hold it, and its distance to each pivot."""
+    """For each set: its own cell, the cells whose windows hold it, and its distance to each."""
 
     own: np.ndarray
     windows: np.ndarray
@@ -79,8 +79,8 @@ def join(
         cells = split([sets[i] for i in members], pivots, threshold)
         own = cells.own[np.searchsorted(members, probes)]
         for cell, window in enumerate(cells.windows[np.searchsorted(members, targets)].T):
-            size = len(np.union1d(probes[own == cell], targets[window]))
-            regions.append((probes[own == cell], targets[window], size < STALLED_SHARE * len(members)))
+            inside = probes[own == cell], targets[window]
+            regions.append((*inside, len(np.union1d(*inside)) < STALLED_SHARE * len(members)))
 
 
 def clusters(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -110,7 +110,8 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarr
     order = np.argsort(shingles, kind="stable")
     holder, firsts = np.repeat(np.arange(len(sizes)), sizes)[order], run_starts(shingles[order])
     counts = run_lengths(firsts, len(order))
-    shared = np.flatnonzero((holder[firsts] < len(left)) & (holder[firsts + counts - 1] >= len(left)))
+    lasts = firsts + counts - 1
+    shared = np.flatnonzero((holder[firsts] < len(left)) & (holder[lasts] >= len(left)))
 
     # With shingles numbered by their first holder, each product involves few sets.
     number = np.full(len(firsts), -1)
