@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return the columns of ``documents`` and ignore any others; ``n_chars`` follows a changed text. Nulls,
-repeated rows and empty tables are treated as each stage's operator describes.
+return the columns of ``documents`` and ignore any others; ``n_chars`` follows a changed text.
+Nulls, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
