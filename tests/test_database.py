@@ -76,7 +76,8 @@ def test_a_delivery_reads_and_rewrites_only_its_partitions(spark, database, rang
         delivery = spark.range(low, high + 1, high - low)
         with database.next_release() as draft:
             assert len(draft.look_up("one", delivery).inputFiles()) == 2
-            draft.upsert("one", spark.range(low, low + 1).withColumn("mark", F.lit("new")), delivery)
+            rows = spark.range(low, low + 1).withColumn("mark", F.lit("new"))
+            draft.upsert("one", rows, withdrawn=delivery)
         expected[low] = "new"
         del expected[high]
         assert (len(before), len(before - set(database.current().parts["one"].values()))) == (10, 2)

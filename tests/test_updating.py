@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -92,7 +91,8 @@ def test_a_table_of_many_files_stays_in_the_catalog_after_a_merge(spark, setting
     settings("spark.sql.files.maxRecordsPerFile", 1)
     stays = load.store_stays(frame(spark, "stays", map(stay, range(200))), database)
     assert len(stays.inputFiles()) == 200
-    merge.merge_changes(frame(spark, "stay_changes", [change(1, "void", "2025-04-01", 0)]), database)
+    changes = frame(spark, "stay_changes", [change(1, "void", "2025-04-01", 0)])
+    merge.merge_changes(changes, database)
     remaining = frame(spark, "stays", map(stay, range(1, 200)))
     assert_same_rows(spark.table(f"{database.name}.stays"), remaining)
 

@@ -7,8 +7,10 @@ WITH dated AS (
 ), items(panel, Years, item, figure, patients) AS (
     SELECT 'billing_by_diagnosis', Years, diagnosis, sum(billing_amount)::BIGINT, count(*)
     FROM dated GROUP BY ALL
-    UNION ALL SELECT 'doctor_workload', Years, doctor, count(*), count(*) FROM dated GROUP BY ALL
-    UNION ALL SELECT 'seasonal_admissions', Years, season, count(*), count(*) FROM dated GROUP BY ALL
+    UNION ALL
+    SELECT 'doctor_workload', Years, doctor, count(*), count(*) FROM dated GROUP BY ALL
+    UNION ALL
+    SELECT 'seasonal_admissions', Years, season, count(*), count(*) FROM dated GROUP BY ALL
     UNION ALL
     SELECT 'lab_supply_by_year', Years, standard_test, count(*), count(*) FROM dated GROUP BY ALL
 )

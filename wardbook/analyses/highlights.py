@@ -81,7 +81,8 @@ def yearly_captions(stays: DataFrame) -> DataFrame:
         named = F.lit(panel).alias("panel"), item.alias("item"), F.col(figure).alias("value")
         return merge_spellings(totals, label, "Years").select(*named, "Years", "stays").dropna()
 
-    standard = (F.when(label_key("test") == text_key(test), test) for test in STANDARD_TESTS.values())
+    test_key = label_key("test")
+    standard = (F.when(test_key == text_key(test), test) for test in STANDARD_TESTS.values())
     panels = [
         entries("billing_by_diagnosis", "diagnosis", "billed"),
         entries("doctor_workload", "doctor", "stays"),

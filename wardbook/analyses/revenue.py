@@ -136,7 +136,9 @@ def billing_change_breakdown(stays: DataFrame) -> DataFrame:
         .groupBy((F.col("Years") + F.col("age")).alias("Years"), "diagnosis")
         .agg(*sums)
     )
-    years = paired.groupBy("Years").agg(F.sum("bills").alias("now"), F.sum("bills_before").alias("ago"))
+    years = paired.groupBy("Years").agg(
+        F.sum("bills").alias("now"), F.sum("bills_before").alias("ago")
+    )
     compared = join_group_facts(paired, years.where("now > 0 AND ago > 0"), ["Years"])
 
     billed, before = (F.col(name).cast("decimal(19,0)") for name in ("billed", "billed_before"))

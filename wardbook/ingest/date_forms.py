@@ -48,14 +48,14 @@ def parse_detected(name: str, text: Column) -> Column:
 
 
 def dated_rows(staged: DataFrame) -> DataFrame:
-    """Raw rows with their dates read, beside each date's ``_form`` and the ``_text`` it came from."""
+    """Raw rows with their dates read, beside each date's ``_form`` and original ``_text``."""
     texts = {f"{name}_text": cell_text(F.col(name)) for name in DATES}
     days = {name: parse_detected(name, F.col(f"{name}_text")) for name in DATES}
     return with_detected_forms(staged, "sheet_id", "row_id").withColumns(texts).withColumns(days)
 
 
 def date_form_report(dated: DataFrame) -> DataFrame:
-    """Per sheet and date column of :func:`dated_rows`: the form, and what it did and did not read."""
+    """Per sheet and date column of :func:`dated_rows`: the form, and how much it read."""
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -72,7 +72,7 @@ def _moved(groups: dict[str, int], otherwise: Column) -> Column:
 
 
 def _with_distances(cells: DataFrame, numbers: range) -> DataFrame:
-    """Add the doctor's ``distances`` to the means of all groups, and ``distance`` to the own one."""
+    """Add the doctor's ``distances`` to all groups' means, and the ``distance`` to their own."""
     share, centres = F.col("share"), F.col("centres")
     members = [_units(F.when(F.col("peer_group") == n, share).otherwise(0)) for n in numbers]
     sums = F.array(*(within("diagnosis", part) * UNIT for part in members))

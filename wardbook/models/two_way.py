@@ -22,8 +22,8 @@ def column_effects(
 ) -> DataFrame:
     """Add each cell's column ``effect``, from fitting ``total / weight`` by row and column effects.
 
-    Squared errors count by ``weight``, and squared effects by ``ridge``. A row's best effect follows
-    from the columns', so conjugate gradients solve for those alone, to the relative ``tolerance``.
+    Squared errors count by ``weight``, and squared effects by ``ridge``. A row's best effect
+    follows from the columns', so conjugate gradients find those alone, to a relative ``tolerance``.
     """
     weight, direction, image, residual = map(F.col, ("weight", "direction", "image", "residual"))
 

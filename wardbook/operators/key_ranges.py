@@ -33,7 +33,7 @@ def rows_per_range(keys: DataFrame, starts: Sequence[int]) -> dict[int, int]:
 
 
 def further_starts(keys: DataFrame, starts: Sequence[int], rows: Mapping[int, int]) -> set[int]:
-    """Where to cut those ranges whose ``rows`` are more than twice the size that suits the table."""
+    """Where to cut those ranges whose ``rows`` are over twice the size that suits the table."""
     table_rows = max(sum(rows.values()), RANGE_ROWS_PER_RANGE * len(starts) ** 2)
     size = max(LEAST_RANGE_ROWS, math.isqrt(RANGE_ROWS_PER_RANGE * table_rows))
     outgrown = {start: count for start, count in rows.items() if count > 2 * size}

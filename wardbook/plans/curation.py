@@ -54,8 +54,9 @@ def curate_stays(stays: DataFrame, database: Database) -> DataFrame:
         implausible = mended.where(faults != "").select(KEY, faults.alias("reasons"))
         reasons = checkpointed(implausible.union(doubles))
 
+        old = F.col("typed")
         pairs = (
-            F.struct(F.col("typed")[name].alias("old_text"), F.col(name).alias("new_text")).alias(name)
+            F.struct(old[name].alias("old_text"), F.col(name).alias("new_text")).alias(name)
             for name in LABELS
         )
         changes = mended.select(KEY, *pairs).unpivot(KEY, None, "column_name", "pair")
@@ -70,12 +71,15 @@ def curate_stays(stays: DataFrame, database: Database) -> DataFrame:
         return draft.read(CURATED_STAYS)
 
 
-def publish_research_extract(stays: DataFrame, database: Database, least_group: int = 5) -> DataFrame:
+def publish_research_extract(
+    stays: DataFrame, database: Database, least_group: int = 5
+) -> DataFrame:
     """Publish and return ``research_extract``: the stays without ids, doctors or exact dates.
 
     At least ``least_group`` stays share each period, diagnosis and bed type. Round 1 tries months,
     round 2 years, and round 3 years without the diagnosis; the rest is withheld. The rounds run on
-    the counts of the finest groups. ``research_extract_report`` counts each round, withheld as null.
+    the counts of the finest groups. ``research_extract_report`` has the stays that each round
+    released, and under a null round those withheld.
     """
     keys, year = ["month", "diagnosis", "bed_occupancy"], F.expr("left(month, length(month) - 3)")
     rounds = [("month", "diagnosis"), (year, "diagnosis"), (year, F.lit(None).cast("string"))]
@@ -110,7 +114,8 @@ def publish_research_extract(stays: DataFrame, database: Database, least_group:
         )
         report = reduce(DataFrame.union, counts).toDF("release_round", "stays")
         # The order of the rows would give away that of the ids.
-        draft.replace_all({RESEARCH_EXTRACT: extract.orderBy(extract.columns), EXTRACT_REPORT: report})
+        extract = extract.orderBy(extract.columns)
+        draft.replace_all({RESEARCH_EXTRACT: extract, EXTRACT_REPORT: report})
         return draft.read(RESEARCH_EXTRACT)
 
 

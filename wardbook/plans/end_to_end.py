@@ -28,7 +28,7 @@ def csv_to_dashboard(
 def csv_folder_to_dashboard(
     folder: str, database: Database, date_forms: Sequence[str] = DATE_FORMS
 ) -> DataFrame:
-    """:func:`csv_to_dashboard` for CSV files, which stay unread while their listing is unchanged."""
+    """:func:`csv_to_dashboard` for CSV files, which go unread while their listing is the same."""
     listing = _fingerprint(list_csv_folder(database.spark, folder))
     return _run(listing, lambda: read_csv_folder(database.spark, folder), database, date_forms)
 

@@ -30,7 +30,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_url, modified, bytes`` of each CSV file, without opening any. Empty ones have no time."""
+    """``file_url, modified, bytes`` of each CSV file, unopened. Empty ones have no time."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=CSV_FILES)
     filled = files.select("_metadata.file_path", "modificationTime", "length")
     described = filled.toDF("file_url", "modified", "bytes")
@@ -52,7 +52,8 @@ def number_delivery(text: DataFrame, earlier_files: DataFrame) -> DataFrame:
 
     A stream shows nothing of a file without content, so those are taken from the folder's listing.
     """
-    listing = list_csv_folder(earlier_files.sparkSession, text.schema["file_url"].metadata["folder"])
+    folder = text.schema["file_url"].metadata["folder"]
+    listing = list_csv_folder(earlier_files.sparkSession, folder)
     empty = listing.where("bytes = 0").withColumn("file_name", _file_name())
     unseen = empty.join(earlier_files, "file_name", "left_anti").select("file_url")
     return _number_lines(text, unseen, earlier_files.count())

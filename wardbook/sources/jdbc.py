@@ -41,7 +41,7 @@ class JdbcDatabase:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "JdbcDatabase | None":
-        """The database named by ``spark.wardbook.jdbc.url``, ``.user``, ``.connections`` and so on."""
+        """The database of ``spark.wardbook.jdbc.url``, ``.user``, ``.connections`` and so on."""
         properties = {
             name.removeprefix(SETTINGS): value
             for name, value in spark.conf.getAll.items()
@@ -76,7 +76,8 @@ class JdbcDatabase:
         with self._typed_copy(differences.select(*STAY_COLUMNS, "action"), table) as staged:
 
             def chosen(action: str, selected: str) -> str:
-                return f"SELECT {selected} FROM {staged} WHERE {self._quoted('action')} = '{action}'"
+                condition = f"{self._quoted('action')} = '{action}'"
+                return f"SELECT {selected} FROM {staged} WHERE {condition}"
 
             values = ", ".join(
                 f"{name} = (SELECT s.{name} FROM {staged} s WHERE s.{key} = {table}.{key})"
