@@ -139,15 +139,13 @@ def _shared_tokens(docs: DataFrame, hot: pa.Array, width: int, buckets: int) ->
         shared = np.flatnonzero(holders > 1)
         rarity = np.minimum(8 * np.log2(holders[shared]), _HOT_CLASS - 1).astype(np.int64)
         identity = (key[0].as_py() << 32 | keys[shared]) % 2**_IDENTITY_BITS
-        edges = np.append(run_starts(owners[shared]), len(shared))
-        tokens = pa.ListArray.from_arrays(edges, rarity << _IDENTITY_BITS | identity)
-        return pa.table({"node": owners[shared[edges[:-1]]], "tokens": tokens})
+        return pa.table({"node": owners[shared], "token": rarity << _IDENTITY_BITS | identity})
 
     return (
         docs.where(F.col("doc_id").isNotNull())
         .mapInArrow(deal, "bucket long, keys binary, owners binary")
         .groupBy("bucket")
-        .applyInArrow(count, "node long, tokens array<long>")
+        .applyInArrow(count, "node long, token long")
         .groupBy("node")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
