@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardbook.operators.joins import join_group_facts
 from wardbook.workspace import checkpointed
 
+LINKS_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 100
 
 
@@ -29,7 +30,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = checkpointed(_contracted(links.distinct()))
+    links = checkpointed(links.distinct())
+    links = checkpointed(_contracted(links.coalesce(links.count() // LINKS_PER_TASK + 1)))
     while not _only_stars(links):
         links = checkpointed(_small_star(_large_star(links)))
     return links
