@@ -14,6 +14,24 @@ from wardbook.llm.near_duplicates import jaccard_components
 COLUMNS = "n_shingles", "component_id", "n_links"
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """For each way of dividing regions that was used, the largest load that it was given."""
+    used = {}
+
+    def noted(step):
+        def run(items, *arguments):
+            largest = items.groupBy().max("region_load").first()[0]
+            used[step.__name__] = max(largest, used.get(step.__name__, 0))
+            return step(items, *arguments)
+
+        return run
+
+    for name in ("_split", "_scatter", "_join_in_tiles"):
+        monkeypatch.setattr(metric_join, name, noted(getattr(metric_join, name)))
+    return used
+
+
 def drifting(seed, count, step):
     """Texts that each resemble the next, while the ends have nothing in common."""
     words = prose(seed, 60 + count * step).split()
@@ -36,14 +54,9 @@ def test_components_and_links_equal_brute_force(spark, data_dir):
 
 
 @pytest.mark.parametrize(("percent", "count_links"), [(80, True), (55, True), (80, False)])
-def test_large_regions_are_split_and_tiled(spark, monkeypatch, percent, count_links):
+def test_large_regions_are_split_and_tiled(spark, monkeypatch, steps, percent, count_links):
     monkeypatch.setattr(neighbourhoods, "PROBE_FRACTION", 0.2)
     monkeypatch.setattr(neighbourhoods, "SHINGLES_PER_BUCKET", 3000)
-    steps = set()
-    for name in ("_split", "_join_in_tiles"):
-        step = getattr(metric_join, name)
-        monkeypatch.setattr(metric_join, name, lambda *of, run=step: steps.add(run) or run(*of))
-
     texts = [
         *(edited(prose("hot", 150), seed, seed % 5) for seed in range(90)),
         *drifting("chain", 90, 3),
@@ -55,7 +68,13 @@ def test_large_regions_are_split_and_tiled(spark, monkeypatch, percent, count_li
         doc_id: (size, component, links if count_links else None)
         for doc_id, (size, component, links) in expected.items()
     }
-    assert len(steps) == 2
+    assert steps.keys() >= {"_split", "_join_in_tiles"}
+
+
+def test_a_long_chain_is_divided_without_comparing_all_with_all(spark, steps):
+    result = jaccard_components(documents(spark, drifting("chain", 5000, 6)), task_load=200_000)
+    assert by_id(result, *COLUMNS) == {n: (56, 0, 1 + (0 < n < 4999)) for n in range(5000)}
+    assert steps.get("_join_in_tiles", 0) < steps["_scatter"] / 10
 
 
 @pytest.mark.parametrize("seed", range(12))

@@ -23,15 +23,17 @@ TASK_LOAD = 1_500_000
 
 _ITEM = "region string, node long, copies long, shingles binary, home boolean, distance double"
 _LINKS = "node long, root long, links long"
+_SCATTERED = "~"
 
 
 def join_regions(
-    items: DataFrame, threshold: Fraction, count_links: bool, task_load: int
+    items: DataFrame, prefixes: DataFrame, threshold: Fraction, count_links: bool, task_load: int
 ) -> DataFrame:
     """Join each ``region`` of sets ``(node, copies, shingles)`` with itself.
 
     Gives rows ``(node, root, links)``. The node is connected with the root, and with
     ``count_links`` its ``links`` add up to the copies of all other sets that it links with.
+    ``prefixes`` has rows ``(node, token)``, such that linked sets share a token.
     """
     items = items.select(
         F.col("region").cast("string"),
@@ -42,7 +44,13 @@ def join_regions(
     )
     too_large = F.col("region_load") > task_load
     stalled = F.col("region_load") >= voronoi.STALLED_SHARE * F.col("parent_load")
-    fate = F.when(~too_large, "join").when(stalled, "tile").otherwise("split")
+    sparse = (F.col("innermost") == 1) & ~F.col("region").contains(_SCATTERED)
+    fate = (
+        F.when(~F.col("is_home"), "unneeded")
+        .when(stalled & sparse, "scatter")
+        .when(stalled, "tile")
+        .otherwise("split")
+    )
 
     found = []
     while True:
@@ -51,6 +59,7 @@ def join_regions(
             F.sum("load").alias("region_load"),
             F.max("parent_load").alias("parent_load"),
             F.min("distance").alias("innermost"),
+            F.bool_or("home").alias("is_home"),
         )
         large = stored(regions.where(too_large).withColumn("fate", fate))
         fates = {row.fate for row in large.select("fate").distinct().collect()}
@@ -59,12 +68,18 @@ def join_regions(
         roles = {"probe": F.col("home"), "target": F.lit(True)}
         whole = sized.where(F.col("fate").isNull()).withColumns(roles)
         found.append(_join_groups(whole, ["region"], threshold))
-        if "tile" in fates:
-            undivided = sized.where(F.col("fate") == "tile")
-            found += _join_in_tiles(undivided, threshold, count_links, task_load)
-        if "split" not in fates:
+        cells = []
+        for own_fate in sorted(fates):
+            rows = sized.where(F.col("fate") == own_fate)
+            if own_fate == "split":
+                cells.append(_split(rows, threshold, task_load))
+            elif own_fate == "scatter":
+                cells.append(_scatter(rows, prefixes, task_load))
+            elif own_fate == "tile":
+                found += _join_in_tiles(rows, threshold, count_links, task_load)
+        if not cells:
             return reduce(DataFrame.union, found)
-        items = _split(sized.where(F.col("fate") == "split"), threshold, task_load)
+        items = reduce(DataFrame.union, cells)
 
 
 def _sets(rows: pa.Table) -> list[np.ndarray]:
@@ -111,6 +126,28 @@ def _split(items: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
     return chunked.applyInArrow(split, f"{_ITEM}, parent_load long")
 
 
+def _scatter(items: DataFrame, prefixes: DataFrame, task_load: int) -> DataFrame:
+    """The cells of outer regions, whose sets lie so far apart that pivots hardly reach any.
+
+    A set's home follows from its smallest shingle, which keeps most near copies together. It also
+    goes to the homes of the sets with which it shares a prefix token.
+    """
+    cells = F.ceil(4 * F.col("region_load") / task_load)
+    home = F.when(F.col("home"), F.pmod(F.xxhash64(F.substring("shingles", 1, 8)), cells))
+    items = items.withColumn("own_cell", home)
+    tokens = stored(items.select("region", "node", "own_cell").join(prefixes, "node"))
+    homes = tokens.select("region", "token", F.col("own_cell").alias("cell")).dropna()
+    visits = tokens.join(stored(homes.distinct()), ["region", "token"])
+    visits = visits.select("region", "node", "cell").distinct()
+    return items.join(visits, ["region", "node"]).select(
+        F.concat_ws(_SCATTERED, "region", "cell").alias("region"),
+        *("node", "copies", "shingles"),
+        F.col("cell").eqNullSafe(F.col("own_cell")).alias("home"),
+        "distance",
+        F.lit(None).cast("long").alias("parent_load"),
+    )
+
+
 def _join_in_tiles(
     items: DataFrame, threshold: Fraction, count_links: bool, task_load: int
 ) -> list[DataFrame]:

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.metric_join import TASK_LOAD, join_regions
-from wardbook.llm.neighbourhoods import hot_shingles, neighbourhoods, profiles, shingle_sets
+from wardbook.llm.neighbourhoods import (
+    hot_shingles,
+    neighbourhoods,
+    prefix_tokens,
+    profiles,
+    shingle_sets,
+)
 from wardbook.llm.tables import one_per_id, stored
 from wardbook.operators.components import component_roots
 from wardbook.operators.joins import broadcast_if_small, join_group_facts
@@ -47,8 +53,8 @@ def jaccard_components(
     classes = classes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     firsts = classes.join(members.drop("digest"), "doc_id")
     nodes = stored(firsts.withColumnRenamed("doc_id", "node"))
-    regions = neighbourhoods(docs, nodes, hot, threshold, width)
-    regions = stored(regions.join(nodes.select("node", "copies"), "node"))
+    prefixes = prefix_tokens(docs, nodes, hot, threshold, width)
+    regions = stored(neighbourhoods(prefixes).join(nodes.select("node", "copies"), "node"))
 
     @F.arrow_udf("binary")
     def packed_set(texts: pa.Array) -> pa.Array:
@@ -56,7 +62,7 @@ def jaccard_components(
 
     items = docs.withColumnRenamed("doc_id", "node").join(broadcast_if_small(regions), "node")
     items = items.withColumn("shingles", packed_set("text"))
-    links = stored(join_regions(items, threshold, count_links, task_load))
+    links = stored(join_regions(items, prefixes, threshold, count_links, task_load))
 
     linked = (
         nodes.join(component_roots(links.select("node", "root")), "node", "left")

@@ -83,10 +83,10 @@ def profiles(docs: DataFrame, hot: pa.Array, threshold: Fraction, width: int) ->
     return docs.select("doc_id", profile("text").alias("of")).select("doc_id", "of.*")
 
 
-def neighbourhoods(
+def prefix_tokens(
     docs: DataFrame, nodes: DataFrame, hot: pa.Array, threshold: Fraction, width: int
 ) -> DataFrame:
-    """``(node, region)`` for those ``nodes``, stored profiles of distinct sets, that may link."""
+    """``(node, token)``: the shared part of the prefixes of ``nodes``, which are profiles."""
     counted = nodes.agg(F.sum(F.col("n_counted") * F.col("copies"))).first()[0] or 1
     shared = _shared_tokens(docs, hot, width, math.ceil(counted / SHINGLES_PER_BUCKET))
 
@@ -94,11 +94,15 @@ def neighbourhoods(
     prefix = F.expr(f"n_shingles * {spare.numerator} div {spare.denominator} + 1")
     tokens = F.coalesce("tokens", F.array())
     after_own = F.greatest(prefix - (F.col("n_counted") - F.size(tokens)), F.lit(0)).cast("int")
-    prefixes = stored(
+    return stored(
         nodes.join(shared, "node", "left").select(
             "node", F.explode(F.concat(F.slice(tokens, 1, after_own), "hot")).alias("token")
         )
     )
+
+
+def neighbourhoods(prefixes: DataFrame) -> DataFrame:
+    """``(node, region)`` for the nodes that share a prefix token with another."""
     holders = prefixes.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     firsts = holders.where("n > 1").drop("n")
     roots = component_roots(join_group_facts(prefixes, firsts, ["token"]).select("node", "first"))
