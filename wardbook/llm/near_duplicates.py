@@ -84,6 +84,5 @@ def drop_near_duplicates(docs: DataFrame, **join) -> DataFrame:
     """Keep the smallest id of each of the :func:`jaccard_components`, and rows without an id."""
     docs = one_per_id(docs)
     components = jaccard_components(docs, count_links=False, **join)
-    later = components.where("doc_id > component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(stored(later)), "doc_id", "left_anti")
-    return kept.select(docs.columns)
+    later = stored(components.where("doc_id > component_id").select("doc_id"))
+    return docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")

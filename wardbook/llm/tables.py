@@ -1,7 +1,9 @@
 """The corpus tables, stored intermediates, and joins that leave a caller's columns alone."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# One stack for all threads, so that the last block to end restores the session's own setting.
+_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = Lock()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder."""
@@ -33,12 +39,14 @@ def whole_text() -> Column:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write in the block as soon as the write ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _settings_lock:
+        _earlier_settings[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_settings[spark].pop())
 
 
 def stored(rows: DataFrame) -> DataFrame:
