@@ -36,24 +36,24 @@ def decide_batches(rows: DataFrame, batch: str, stored: DataFrame | None = None)
     ``accepted``. An id counts as stored if ``stored`` or an earlier accepted batch holds it.
     All batches are decided together, and only the ids that are wanted twice take part in the turns.
     """
-    ids = checkpointed(rows.groupBy(F.col(batch).alias("batch"), F.col(KEY).alias("key")).count())
-    has_id = F.col("key").isNotNull()
-    batches = ids.groupBy("batch").agg(
-        F.sum("count").alias("batch_rows"),
-        F.sum(F.when(has_id, 0).otherwise(F.col("count"))).alias("null_ids"),
-        F.count_if(has_id & (F.col("count") > 1)).alias("repeated_ids"),
+    ids = rows.select(F.col(batch).alias("batch"), F.col(KEY).alias("key"))
+    claims = checkpointed(_contested_claims(ids.dropna(subset="key"), stored))
+    repeats = claims.groupBy("batch").agg(F.count_if(F.col("count") > 1).alias("repeated_ids"))
+    batches = checkpointed(
+        ids.groupBy("batch")
+        .agg(F.count("*").alias("batch_rows"), F.count_if(F.isnull("key")).alias("null_ids"))
+        .join(repeats, "batch", "left")
+        .fillna({"repeated_ids": 0})
     )
-    batches = checkpointed(batches)
     unsound = (F.col("null_ids") > 0) | (F.col("repeated_ids") > 0)
 
-    claims = checkpointed(_contested_claims(ids.where(has_id).drop("count"), stored))
     barred = batches.where(unsound).select("batch").union(claims.where("is_stored").select("batch"))
     contenders = _without_batches(claims, barred.distinct())
     holders = _without_batches(contenders, refused_batches(contenders)).select(
         "key", F.col("batch").alias("holder")
     )
     clashes = (
-        claims.join(holders, "key", "left")
+        join_group_facts(claims, holders, ["key"], "left")
         .where(F.col("is_stored") | (F.col("holder") < F.col("batch")))
         .groupBy("batch")
         .agg(F.count("*").alias("stored_ids"))
@@ -86,7 +86,7 @@ def resend_differences(stays: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def _contested_claims(claims: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The ``(batch, key)`` claims on ids that another batch wants too, or that ``is_stored``."""
+    """Each ``batch``'s ``count`` of every ``key`` that is wanted twice, or that ``is_stored``."""
     holders = claims.select("key", F.lit(False).alias("is_stored"))
     if stored is not None:
         stored_ids = KeySet(claims, "key").matching(stored.select(F.col(KEY).alias("key")))
@@ -96,7 +96,7 @@ def _contested_claims(claims: DataFrame, stored: DataFrame | None) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.bool_or("is_stored").alias("is_stored"))
         .where(F.col("holders") > 1)
     )
-    return join_group_facts(claims, contested, ["key"]).drop("holders")
+    return join_group_facts(claims, contested, ["key"]).groupBy("batch", "key", "is_stored").count()
 
 
 def _without_batches(claims: DataFrame, batches: DataFrame) -> DataFrame:
