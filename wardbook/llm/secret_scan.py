@@ -147,7 +147,7 @@ def scan_secrets(
     ledger.update(versions, rules)
     found = unused_name(versions, "found")
     return (
-        with_facts(versions, ledger.findings(rules), {"blob_id": _blob_id()}, found)
+        with_facts(versions, ledger.findings(rules), {"blob_id": _blob_id()}, found, shared=True)
         .withColumn("spans", F.coalesce(F.col(found).spans, F.array()))
         .drop(found)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import once
-from wardbook.operators.joins import join_group_facts
+from wardbook.operators.joins import broadcast_if_small, join_group_facts, join_null_safe
 from wardbook.workspace import materialized
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -73,16 +73,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_facts(
-    docs: DataFrame, facts: DataFrame, keys: Mapping[str, Column], name: str
+    docs: DataFrame, facts: DataFrame, keys: Mapping[str, Column], name: str, shared: bool = False
 ) -> DataFrame:
     """Add the struct ``name``: the row of ``facts`` that belongs to each document, or null.
 
     ``keys`` maps each key column of ``facts`` to the expression over ``docs`` that it must equal.
-    A key may be null or very frequent.
+    A key may be null. Keys that are ``shared`` by many documents take a further pass over them, to
+    find the hot ones.
     """
     values = F.struct(*(column for column in facts.columns if column not in keys))
     rows = docs.select(F.struct("*").alias("row"), *(key.alias(as_) for as_, key in keys.items()))
-    joined = join_group_facts(rows, facts.select(*keys, values.alias("facts")), list(keys), "left")
+    facts = facts.select(*keys, values.alias("facts"))
+    if shared:
+        joined = join_group_facts(rows, facts, list(keys), "left")
+    else:
+        joined = join_null_safe(rows, broadcast_if_small(stored(facts)), list(keys), "left")
     return joined.select("row.*", F.col("facts").alias(name))
 
 
