@@ -3,10 +3,11 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -68,6 +69,18 @@ def test_sequences_hold_their_pieces_whatever_the_partitioning(spark, tokenizer_
         assert np.frombuffer(ids, "<u4")[n_tokens:].tolist() == [7] * padding
 
 
+def test_one_row_repeated_a_third_of_the_time_is_dealt_over_the_groups(
+    spark, tokenizer_file, monkeypatch, either_size
+):
+    monkeypatch.setattr(packing, "GROUPS_PER_TASK", 1)
+    ids = [n if n % 3 else None for n in range(600)]
+    docs = documents(spark, [prose(n or 0, 3) for n in ids], ids)
+    pieces = packing.pack_documents(docs, tokenizer_file, 1, group_bytes=22_000)
+    rows = sorted_tuples(pieces.where("start = 0").select("doc_id", F.spark_partition_id()))
+    assert Counter(doc_id for doc_id, _ in rows) == Counter(ids)
+    assert max(Counter(group for _, group in rows).values()) < 120
+
+
 def test_differencing_gives_the_textbook_partitions():
     assert [size for size, _ in packing.difference([8, 7, 6, 5, 4], 2)] == [16, 14]
     assert [size for size, _ in packing.difference([8, 7, 6, 5, 4], 3)] == [11, 11, 8]

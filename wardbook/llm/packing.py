@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.batches import binary_array, offsets, ranges
-from wardbook.llm.tables import whole_text
+from wardbook.llm.repeated_rows import with_serials
+from wardbook.llm.tables import stored, whole_text
 from wardbook.llm.tokenizing import ByteLevelEncoder
 
 # Many groups share a task, and with it the words that its encoder has already met.
@@ -39,13 +40,15 @@ def pack_documents(
     would leave more than ``max_padding`` of a group's sequences empty.
 
     A null or empty text is ``end_id`` alone. Every row is packed, so repeated rows are packed
-    repeatedly, and null ids are passed on. Ties go by id and text, and the result does not depend
-    on partitioning. An empty table gives no pieces. Other columns are ignored.
+    repeatedly, and null ids are passed on. Ties go by id and text. The result does not depend on
+    partitioning, unless one row repeats to ``group_bytes``; its repeats are then dealt out by their
+    place in the input. An empty table gives no pieces. Other columns are ignored.
     """
     encoder = ByteLevelEncoder(tokenizer_file)
     docs = docs.select("doc_id", whole_text().alias("text"))
-    total_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    groups = math.ceil(total_bytes / group_bytes)
+    identity, size = F.xxhash64("doc_id", "text"), F.octet_length("text") + _ROW_BYTES
+    sizes = stored(docs.select(identity.alias("identity"), size.alias("size")))
+    groups = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / group_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(groups, cores), math.ceil(groups / GROUPS_PER_TASK))
 
@@ -67,7 +70,9 @@ def pack_documents(
         )
 
     return (
-        docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+        with_serials(docs, identity, sizes, group_bytes, "serial")
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "text", "serial"), F.lit(groups)))
+        .drop("serial")
         .withColumn("task", (F.col("group") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "group")
