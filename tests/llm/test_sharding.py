@@ -1,6 +1,6 @@
 """Histogram sort: balance, order and gapless slots."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -51,3 +51,15 @@ def test_written_shards_follow_a_key_of_any_distribution(spark, tmp_path):
 def test_one_text_may_outweigh_several_shards(spark):
     sharded = shard_by_bytes(documents(spark, ["a", "b" * 100_000, "c"]), range_bytes=1000)
     assert sum(shard_sizes(by_id(sharded, "shard", "slot", "size").values())) == 100_005
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_repeated_a_third_of_the_time_is_spread_too(spark, doc_id):
+    numbers = [n if n % 3 else 0 for n in range(3000)]
+    docs = documents(spark, [prose(n, 5) for n in numbers], [n or doc_id for n in numbers])
+    sharded = shard_by_bytes(docs, range_bytes=5000)
+    rows = sorted_tuples(sharded.select("shard", "slot", "size", "doc_id", F.spark_partition_id()))
+    sizes = shard_sizes(row[:3] for row in rows)
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.01)
+    assert Counter(row[3] for row in rows) == Counter(n or doc_id for n in numbers)
+    assert max(Counter(row[4] for row in rows).values()) < 220

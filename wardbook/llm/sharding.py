@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm.arrays import let, number_array
+from wardbook.llm.repeated_rows import with_serials
 from wardbook.llm.tables import stored, unused_name, whole_text
 
 # Shards are cut into ranges, each sorted by one task. Beyond this many, the ranges grow instead.
@@ -35,6 +36,11 @@ class _Bin(NamedTuple):
     keys: tuple[int, int]
     ties: tuple[int, int]
 
+    @property
+    def is_one_place(self) -> bool:
+        """Whether no probe can fall between the bin's rows."""
+        return self.keys[0] == self.keys[1] and self.ties[0] == self.ties[1]
+
     def probes(self, count: int) -> set[Place]:
         """Evenly spaced places inside the bin, between keys as long as it has several."""
         one_key = self.keys[0] == self.keys[1]
@@ -52,11 +58,14 @@ class _Goal(NamedTuple):
 
     def needs_finer(self, around: _Bin) -> bool:
         """Whether both edges of the bin are too far off, and the bin can be divided."""
+        return self.would_part(around) and not around.is_one_place
+
+    def would_part(self, around: _Bin) -> bool:
+        """Whether both edges of the bin are too far off, and its rows need not stay together."""
         into = self.bytes_before - around.bytes_before
-        if min(into, around.size - into) <= self.tolerance:
+        if min(into, around.size - into) <= self.tolerance or around.rows == 1:
             return False
-        heavy_group = around.size > self.whole_group and around.ties[0] < around.ties[1]
-        return around.keys[0] < around.keys[1] or heavy_group
+        return around.keys[0] < around.keys[1] or around.size > self.whole_group
 
     def splitter(self, around: _Bin) -> tuple[Place | None, int]:
         """The nearer edge of the bin, and the number of rows before it."""
@@ -80,9 +89,10 @@ def shard_by_bytes(
     rows with equal keys share a shard unless they exceed ``whole_group_share`` of one, or a range.
     The result is partitioned into sorted ranges of about ``range_bytes``, ready to be written.
 
-    Ties are ordered by a hash of ``doc_id``; repeated rows get neighbouring slots. A null text
-    counts as empty, a null key comes first, and a text is never cut, however long. The added
-    columns replace their namesakes and the others are passed on. An empty table stays empty.
+    Ties are ordered by a hash of ``doc_id``. Repeated rows get neighbouring slots, unless they are
+    so many that they must be parted, which goes by their place in the input. A null text counts as
+    empty, a null key comes first, and a text is never cut, however long. The added columns replace
+    their namesakes and the others are passed on. An empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -104,8 +114,13 @@ def shard_by_bytes(
         else _Goal(cut * per_shard / parts, tolerance * per_shard, whole_group_share * per_shard)
         for cut in range(1, shards * parts if bins else 0)
     ]
-    splitters = _refine(sizes, bins, goals)
+    around = _refine(sizes, bins, goals)
+    if blocking := [one.size for goal, one in zip(goals, around) if goal.would_part(one)]:
+        placed = _with_repeats_parted(placed, place, sizes, min(blocking))
+        sizes = stored(placed.select(F.col(place).alias("place"), "size"))
+        around = _refine(sizes, _histogram(sizes, []), goals)
 
+    splitters = [goal.splitter(one) for goal, one in zip(goals, around)]
     before = [0, *(rows for _, rows in splitters)]
     first_slots = [rows - before[number - number % parts] for number, rows in enumerate(before)]
     in_range = F.row_number().over(Window.partitionBy(part).orderBy(place)) - 1
@@ -123,16 +138,24 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _refine(
-    sizes: DataFrame, bins: list[_Bin], goals: list[_Goal]
-) -> list[tuple[Place | None, int]]:
-    """Probe inside the bins that hold unmet goals, until each goal has its splitter."""
+def _with_repeats_parted(
+    placed: DataFrame, place: str, sizes: DataFrame, least_bytes: int
+) -> DataFrame:
+    """Give ties of their own to the rows that crowd ``least_bytes`` into one ``place``."""
+    serial = unused_name(placed, "serial")
+    parted = F.col(place).withField("tie", F.xxhash64("doc_id", serial))
+    numbered = with_serials(placed, F.col(place), sizes, least_bytes, serial)
+    return numbered.withColumn(place, parted).drop(serial)
+
+
+def _refine(sizes: DataFrame, bins: list[_Bin], goals: list[_Goal]) -> list[_Bin]:
+    """Probe inside the bins that hold unmet goals; return the last bin around each goal."""
     while True:
         edges = [one.bytes_before for one in bins]
         around = [bins[bisect_right(edges, goal.bytes_before) - 1] for goal in goals]
         coarse = {one for goal, one in zip(goals, around) if goal.needs_finer(one)}
         if not coarse:
-            return [goal.splitter(one) for goal, one in zip(goals, around)]
+            return around
         probes = {edge for one in around for edge in (one.lower, one.upper) if edge}
         for one in coarse:
             probes |= one.probes(max(4, PROBES_PER_ROUND // len(coarse)))
