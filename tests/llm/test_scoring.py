@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,10 @@ def test_scores_equal_the_ratios_of_weighted_probabilities(spark, little_is_broa
 def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     scores = score_texts(documents(spark, ["abc"]), F.lit(True)).first()
     assert (scores.n_known, scores.bits_per_byte) == (0, pytest.approx(8))
+
+
+def test_long_words_fit_a_broadcast_and_stay_distinct():
+    words = [b"x" * 65, b"short", b"x" * 64, b"x" * 65, b"x" * 64 + b"y", b"x" * 10_000]
+    units = unit_tables.shortened(pa.array(words)).to_pylist()
+    assert max(map(len, units)) <= unit_tables.LONGEST_BROADCAST_UNIT
+    assert [*map(units.index, units)] == [*map(words.index, words)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.batches import BETWEEN_SPACES, Words
 from wardbook.llm.context_tree import BOUNDARY, byte_grams, with_log_probabilities
-from wardbook.llm.unit_tables import Units, count_units, sum_units
+from wardbook.llm.unit_tables import Units, count_units, shortened, sum_units
 
 
 def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
@@ -50,4 +50,4 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
 
 def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     words = Words([text + b" " + BOUNDARY for text in texts], BETWEEN_SPACES)
-    return words.strings(), words.first
+    return shortened(words.strings()), words.first

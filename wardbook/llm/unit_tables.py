@@ -4,6 +4,7 @@ A table of units grows with the corpus, so only its most frequent rows are broad
 nearly all occurrences; the rare units of each document meet the rest of the table in a join.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -28,6 +29,18 @@ class Units(NamedTuple):
     of: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
 
 
+def shortened(words: pa.Array) -> pa.Array:
+    """The words, with a space and a digest in place of each that is too long to be broadcast.
+
+    A long address in every footer would otherwise be a hot key in the join of rare units.
+    """
+    too_long = pc.greater(pc.binary_length(words), LONGEST_BROADCAST_UNIT)
+    digests = [b" " + hashlib.sha256(word).digest() for word in words.filter(too_long).to_pylist()]
+    if not digests:
+        return words
+    return pc.replace_with_mask(words, too_long, pa.array(digests, words.type))
+
+
 def count_units(docs: DataFrame, units: Units) -> DataFrame:
     """``(unit, seen, trained)``: occurrences in all ``docs``, and in those not ``held_out``."""
 
