@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sorted_tuples, tuples
+from wardbook.operators import turns
 from wardbook.operators.components import component_roots
 from wardbook.operators.joins import KeySet, fill_grid, join_group_facts
 from wardbook.operators.ordering import running_totals
@@ -116,3 +117,11 @@ def test_batches_are_refused_as_if_they_took_turns(spark, shape):
             taken |= keys
     claims = [(batch, key) for batch, keys in batches.items() for key in keys]
     assert sorted_tuples(refused_batches(pairs(spark, claims, "batch", "key"))) == refused
+
+
+@pytest.mark.usefixtures("either_size")
+def test_many_batches_that_want_one_key_do_not_queue_in_one_task(spark, monkeypatch):
+    monkeypatch.delattr(turns, "_refused_in_turn")
+    claims = [(batch, 0) for batch in range(200)] + [(199, 1), (200, 1)]
+    refused = refused_batches(pairs(spark, claims, "batch", "key"))
+    assert sorted_tuples(refused) == [(batch,) for batch in range(1, 200)]

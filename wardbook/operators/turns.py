@@ -2,7 +2,8 @@
 
 A batch is refused when an earlier *accepted* batch holds one of its keys. A refused batch holds
 nothing, so one decision can depend on a chain of earlier ones. The claims are reduced to conflicts
-between batches, and each group of batches that conflicts connect takes its turns on an executor.
+between batches. Joins settle the rivals of batches that are first in line for all their keys,
+however many those rivals are. Each connected group of the rest takes its turns on an executor.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,20 @@ def refused_batches(claims: DataFrame) -> DataFrame:
     conflicts = checkpointed(_conflicts(claims))
     if conflicts.isEmpty():
         return conflicts.select("batch")
+    beaten = checkpointed(_beaten_outright(conflicts))
+    rest = checkpointed(_conflicts(join_group_facts(conflicts, beaten, ["batch"], "left_anti")))
+    return beaten if rest.isEmpty() else beaten.union(_refused_in_turn(rest))
+
+
+def _beaten_outright(conflicts: DataFrame) -> DataFrame:
+    """The batches that wait behind one that waits for nobody, and is therefore accepted."""
+    waiting = conflicts.where(F.col("first") < F.col("batch"))
+    uncertain = waiting.select(F.col("batch").alias("first")).distinct()
+    return join_group_facts(waiting, uncertain, ["first"], "left_anti").select("batch").distinct()
+
+
+def _refused_in_turn(conflicts: DataFrame) -> DataFrame:
+    """Stream each connected group of batches through one task, in the order of their turns."""
     roots = component_roots(conflicts.select("batch", "first")).toDF("batch", "root")
 
     def take_turns(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
