@@ -141,6 +141,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute the rows and add up a metric of their shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    assert plan.nodeName() != "AdaptiveSparkPlan"
+    return below(plan)
+
+
 def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

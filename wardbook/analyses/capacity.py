@@ -2,75 +2,116 @@
 
 A stay occupies a bed from its admission day up to, not including, its discharge day, or up to the
 report date while it is open. Stays are never expanded into days: each becomes one arrival and one
-departure, these are summed per day, and a running sum gives the level between such days.
+departure, these are summed per day, and a running sum gives the level between such days. The sums
+of consecutive days share a row, so that labels are hashed and sorted per block and not per day.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.operators.spellings import merge_keyed_spellings
 
+BLOCK_DAYS = 16
+
 
 def daily_bed_census(stays: DataFrame, report_date: date) -> DataFrame:
     """Beds in use per day and bed type, and how many of their patients arrived that day."""
-    nights = _occupied_spans(stays, "bed_occupancy", report_date).withColumn(
-        "night", F.explode(F.sequence(F.lit(0), F.col("nights") - 1))
+    by_day = Window.partitionBy("label_key").orderBy("first_day")
+    closing = F.sum(_total(F.col("changes"))).over(by_day)
+    until_next = F.lead("first_day").over(by_day) - F.col("first_day")
+    nights = (
+        _blocks_of_moves(stays, "bed_occupancy", report_date)
+        .withColumns({"closing": closing, "until_next": until_next})
+        .withColumn("days", F.when(F.col("closing") > 0, F.col("until_next")).otherwise(BLOCK_DAYS))
+        .withColumn("night", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
     )
+    still_to_come = _total(F.slice("changes", F.col("night") + 2, BLOCK_DAYS))
     return nights.select(
-        F.date_add("day", "night").alias("census_date"),
+        F.date_from_unix_date(F.col("first_day") + F.col("night")).alias("census_date"),
         "bed_occupancy",
-        F.col("patients").alias("beds_in_use"),
-        F.when(F.col("night") == 0, F.col("arrivals")).otherwise(0).alias("new_patients"),
-    )
+        (F.col("closing") - still_to_come).alias("beds_in_use"),
+        F.zeroifnull(F.get("arrivals", "night")).alias("new_patients"),
+    ).where(F.col("beds_in_use") > 0)
 
 
 def doctor_peak_caseload(stays: DataFrame, report_date: date) -> DataFrame:
     """Each doctor's most patients in bed at once, and longest stretch without an empty day."""
-    spans = _occupied_spans(stays, "doctor", report_date).dropna(subset="doctor")
-    was_empty = F.col("patients") == F.col("arrivals") - F.col("departures")
-    runs = (
-        spans.withColumn(
-            "run", F.count_if(was_empty).over(Window.partitionBy("label_key").orderBy("day"))
-        )
-        .groupBy("label_key", "doctor", "run")
-        .agg(
-            F.sum("nights").alias("nights"),
-            F.min(F.struct(-F.col("patients"), "day", "patients")).alias("peak"),
-        )
+    # A doctor has at most one block for each stretch of the calendar, however many the stays.
+    calendar = F.sort_array(F.collect_list(F.struct("first_day", "changes")))
+    doctors = (
+        _blocks_of_moves(stays, "doctor", report_date)
+        .dropna(subset="doctor")
+        .groupBy("label_key", "doctor")
+        .agg(_sweep(calendar).alias("swept"))
     )
-    doctors = runs.groupBy("label_key", "doctor").agg(
-        F.min("peak").getField("patients").alias("peak_patients"),
-        F.min("peak").getField("day").alias("peak_date"),
-        F.sum("nights").alias("busy_days"),
-        F.max("nights").alias("longest_busy_run"),
+    return doctors.select(
+        "doctor",
+        "swept.peak_patients",
+        F.date_from_unix_date(F.col("swept.peak_day").cast("int")).alias("peak_date"),
+        "swept.busy_days",
+        "swept.longest_busy_run",
     )
-    return doctors.drop("label_key")
 
 
-def _occupied_spans(stays: DataFrame, label: str, report_date: date) -> DataFrame:
-    """Per label, the spans of ``nights`` from ``day`` in which ``patients`` stays the same."""
+def _blocks_of_moves(stays: DataFrame, label: str, report_date: date) -> DataFrame:
+    """Per label, the ``arrivals`` and net ``changes`` of the days from ``first_day``, a Unix date.
+
+    Blocks in which nobody arrives or leaves have no row.
+    """
     end = F.least("discharge_date", F.lit(report_date + timedelta(days=1)))
-    moves = F.when(F.col("admit_date") < end, F.array("admit_date", end))
+    moves = F.when(F.col("admit_date") < end, F.array(F.unix_date("admit_date"), F.unix_date(end)))
+    place, arrives, places = F.pmod("day", F.lit(BLOCK_DAYS)), F.col("move") == 0, range(BLOCK_DAYS)
+    measures = {"changes": F.when(arrives, 1).otherwise(-1), "arrivals": arrives.cast("int")}
+    sums = (
+        F.sum(F.when(place == at, value).otherwise(0)).alias(f"{name}_{at}")
+        for name, value in measures.items()
+        for at in places
+    )
+    arrays = (F.array(*(f"{name}_{at}" for at in places)).alias(name) for name in measures)
     # The outer explode keeps the stays that occupy nothing, for their spellings.
     cells = (
         stays.select(label, F.posexplode_outer(moves).alias("move", "day"))
-        .groupBy(label, "day")
-        .agg(
-            F.count_if(F.col("move") == 0).alias("arrivals"),
-            F.count_if(F.col("move") == 1).alias("departures"),
-        )
+        .groupBy(label, (F.col("day") - place).alias("first_day"))
+        .agg(*sums)
     )
-    by_day = Window.partitionBy("label_key").orderBy("day")
     return (
-        merge_keyed_spellings(cells, label, "day")
-        .dropna(subset="day")
-        .withColumns(
-            {
-                "patients": F.sum(F.col("arrivals") - F.col("departures")).over(by_day),
-                "nights": F.datediff(F.lead("day").over(by_day), "day"),
-            }
-        )
-        .where(F.col("patients") > 0)
+        merge_keyed_spellings(cells, label, "first_day")
+        .dropna(subset="first_day")
+        .select("label_key", label, "first_day", *arrays)
     )
+
+
+def _sweep(blocks: Column) -> Column:
+    """The peak and the busy days of one label's ordered blocks, in one pass over their changes."""
+
+    def moves_of(block: Column) -> Column:
+        def dated(change: Column, at: Column) -> Column:
+            day = block.first_day.cast("long") + at
+            return F.struct(day.alias("day"), change.alias("change"))
+
+        return F.filter(F.transform(block.changes, dated), lambda move: move.change != 0)
+
+    def advance(so_far: Column, move: Column) -> Column:
+        was_busy, patients = so_far.patients > 0, so_far.patients + move.change
+        nights = F.when(was_busy, move.day - so_far.day).otherwise(0)
+        run = F.when(was_busy, so_far.run + nights).otherwise(0)
+        peak_day = F.when(patients > so_far.peak_patients, move.day).otherwise(so_far.peak_day)
+        return F.struct(
+            move.day.alias("day"),
+            patients.alias("patients"),
+            run.alias("run"),
+            F.greatest(so_far.peak_patients, patients).alias("peak_patients"),
+            peak_day.alias("peak_day"),
+            (so_far.busy_days + nights).alias("busy_days"),
+            F.greatest(so_far.longest_busy_run, run).alias("longest_busy_run"),
+        )
+
+    fields = "day patients run peak_patients peak_day busy_days longest_busy_run".split()
+    start = F.struct(*(F.lit(0).cast("long").alias(name) for name in fields))
+    return F.aggregate(F.flatten(F.transform(blocks, moves_of)), start, advance)
+
+
+def _total(changes: Column) -> Column:
+    return F.aggregate(changes, F.lit(0).cast("long"), lambda so_far, change: so_far + change)
