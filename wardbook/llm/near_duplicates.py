@@ -18,9 +18,9 @@ from wardbook.llm.neighbourhoods import (
     profiles,
     shingle_sets,
 )
-from wardbook.llm.tables import one_per_id, stored
+from wardbook.llm.tables import one_per_id, screened, stored
 from wardbook.operators.components import component_roots
-from wardbook.operators.joins import broadcast_if_small, join_group_facts
+from wardbook.operators.joins import is_small, join_group_facts
 
 
 def jaccard_components(
@@ -60,7 +60,12 @@ def jaccard_components(
     def packed_set(texts: pa.Array) -> pa.Array:
         return pa.array([own.tobytes() for _, sets in shingle_sets(texts, width) for own in sets])
 
-    items = docs.withColumnRenamed("doc_id", "node").join(broadcast_if_small(regions), "node")
+    texts = docs.withColumnRenamed("doc_id", "node")
+    if is_small(regions):
+        items = texts.join(F.broadcast(regions), "node")
+    else:
+        candidates, _ = screened(texts, regions, {"node": F.col("node")})
+        items = candidates.join(regions, "node")
     items = items.withColumn("shingles", packed_set("text"))
     links = stored(join_regions(items, prefixes, threshold, count_links, task_load))
 
@@ -85,4 +90,8 @@ def drop_near_duplicates(docs: DataFrame, **join) -> DataFrame:
     docs = one_per_id(docs)
     components = jaccard_components(docs, count_links=False, **join)
     later = stored(components.where("doc_id > component_id").select("doc_id"))
-    return docs.join(broadcast_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
+    if is_small(later):
+        return docs.join(F.broadcast(later), docs["doc_id"] == later["doc_id"], "left_anti")
+    candidates, others = screened(docs, later, {"doc_id": F.col("doc_id")})
+    firsts = candidates.join(later, candidates["doc_id"] == later["doc_id"], "left_anti")
+    return firsts.union(others)

@@ -51,8 +51,8 @@ def apply_quality_rules(
     keys = {"doc_id": F.col("doc_id"), "page": F.xxhash64(F.xxhash64(host), whole_text())}
     frequent = _frequent_lines(docs, host, keys, limits)
     measured, removed = unused_name(docs, "measured"), unused_name(docs, "removed")
-    docs = docs.withColumn(measured, once(_measures(whole_text())))
-    docs = with_facts(docs, frequent, keys, removed)
+    measures = {measured: once(_measures(whole_text()))}
+    docs = with_facts(docs, frequent, keys, removed, prepare=lambda own: own.withColumns(measures))
 
     of = F.col(measured)
     line_numbers = F.coalesce(F.col(removed).line_numbers, F.array())
